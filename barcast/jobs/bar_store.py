@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from barcast.operators.bars import BAR_KEY, HAS_KEY, current_messages, is_clean, roll_up_days
 from barcast.operators.joins import Lookup
 from barcast.operators.lines import DAY_KEY
-from barcast.runtime import materialize
 from barcast.sources.keyed_table import KeyedTable
 
 PERIOD_KEY = ("symbol", "period")
@@ -76,6 +75,6 @@ class DailyBarStore:
     def update(self, feed: DataFrame) -> None:
         """Roll the touched days up again; a day that has lost all its bars is deleted."""
         touched = self.bars.update(feed)
-        days = materialize(roll_up_days(self.bars.read_periods(touched).where(is_clean())))
+        days = roll_up_days(self.bars.read_periods(touched).where(is_clean()))
         touched_days = touched.table.selectExpr("symbol", "period AS date")
-        self.days.merge(days, deletes=touched_days.join(days, list(DAY_KEY), "left_anti"))
+        self.days.merge(touched_days.join(days, list(DAY_KEY), "left"), "n_bars IS NULL")

@@ -56,7 +56,7 @@ def fit_and_transform(
     bars = valid.withColumns(to_float).withColumn("raw_close", F.col("close"))
     scaler = Scaler.fit(bars.where("route = 0"), keys).stored()
     scaler.save(transform_folder)
-    scaled = scaler.standardize(bars).withColumns(to_float)
+    scaled = scaler.standardize(bars, precision="float")
 
     def publish(number: int) -> None:
         rows = scaled.where(f"route = {number} AND close IS NOT NULL").select(*SCALED_FEATURES)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from barcast.jobs.bar_store import PERIOD_KEY, BarStore
 from barcast.operators.bars import is_clean
 from barcast.operators.scaling import Scaler
-from barcast.runtime import materialize
 from barcast.schema import MEASURES
 from barcast.sources.keyed_table import KeyedTable
 
@@ -38,8 +37,7 @@ class ScalerStore:
         self.months.merge(Scaler.fit(bars, PERIOD_KEY).statistics)
         symbols = touched.table.select("symbol").distinct()
         months = self.months.read().join(symbols, "symbol", "left_semi")
-        pooled = materialize(_pool(Scaler(months, PERIOD_KEY).to_table()))
-        self.statistics.merge(pooled.where("n > 0"), deletes=pooled.where("n = 0"))
+        self.statistics.merge(_pool(Scaler(months, PERIOD_KEY).to_table()), delete_where="n = 0")
         return self.statistics.versions.get().number
 
     def compare(self, version: int) -> DataFrame:

@@ -1,8 +1,10 @@
 """Batch prediction: make instances from bars, and answer stored requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barcast.functions.instances import instance_fields
+from barcast.functions.instances import instance_fields, parse_instance
+from barcast.model.registry import Forecaster
+from barcast.model.scoring import prediction
 from barcast.operators.bars import current_bars
 from barcast.operators.forecasts import newest_inputs
 from barcast.operators.requests import answer_requests
@@ -21,6 +23,16 @@ def export_newest_instances(
     return instances
 
 
+def predict_instance_files(
+    spark: SparkSession, source: str, model: Forecaster, output: str
+) -> DataFrame:
+    """Publish each line of JSON Lines files with its ``prediction``, null for an invalid line."""
+    lines = spark.read.text(source, recursiveFileLookup=True).toDF("instance")
+    parsed = lines.withColumn("inputs", parse_instance("instance", model.history_length))
+    inputs = parsed.select("instance", "inputs.*")
+    return publish_json_lines(inputs.select("instance", prediction(model).alias("prediction")), output)
+
+
 def predict_requests(requests: DataFrame, models: DataFrame, output: str) -> DataFrame:
     """Answer each distinct request; publish ``predictions`` and ``errors`` as JSON Lines."""
     answered = answer_requests(requests, models).drop("requested_at")

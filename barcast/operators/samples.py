@@ -43,10 +43,15 @@ class SplitSeries:
         return cls(split, Scaler.fit(fitted_on, keys, measures).stored())
 
     def samples(
-        self, length: int = HISTORY_LENGTH, constant_to_nan: bool = False, ordered: bool = False
+        self,
+        length: int = HISTORY_LENGTH,
+        constant_to_nan: bool = False,
+        ordered: bool = False,
+        precision: str = "double",
     ) -> DataFrame:
         """Standardised bars with their histories, which run across subset borders."""
-        scaled = self.scaler.standardize(self.bars.drop("n_rows"), constant_to_nan)
+        bars = self.bars.drop("n_rows")
+        scaled = self.scaler.standardize(bars, constant_to_nan, precision=precision)
         return with_histories(scaled, length, self.scaler.keys, self.scaler.measures, ordered)
 
     def held_out_samples(self, first_subset: str, length: int = HISTORY_LENGTH) -> DataFrame:

@@ -17,19 +17,23 @@ def stats_column(measure: str) -> str:
     return f"{measure}_stats"
 
 
-def _divisor(measure: str) -> str:
+def _mean(measure: str) -> Column:
+    return F.expr(f"`{stats_column(measure)}`.mean")
+
+
+def _divisor(measure: str, if_constant: str = "1") -> Column:
     std = f"`{stats_column(measure)}`.std"
-    return f"if({std} = 0, 1D, {std})"
+    return F.expr(f"if({std} = 0, double('{if_constant}'), {std})")
 
 
-def standardized(value: Column, measure: str) -> Column:
-    """A value in a measure's standard units; only centred if the measure was constant."""
-    return (value - F.expr(f"`{stats_column(measure)}`.mean")) / F.expr(_divisor(measure))
+def standardized(value: Column, measure: str, constant_to_nan: bool = False) -> Column:
+    """A value in a measure's standard units; only centred, or NaN, if the measure was constant."""
+    return (value - _mean(measure)) / _divisor(measure, "NaN" if constant_to_nan else "1")
 
 
 def unstandardized(value: Column, measure: str) -> Column:
     """The inverse of ``standardized``."""
-    return value * F.expr(_divisor(measure)) + F.expr(f"`{stats_column(measure)}`.mean")
+    return value * _divisor(measure) + _mean(measure)
 
 
 def per_measure(fields: str, measures: Sequence[str] = MEASURES) -> Column:
@@ -114,9 +118,13 @@ class Scaler:
         return self.stored().lookup.attach(rows, how)
 
     def standardize(
-        self, rows: DataFrame, constant_to_nan: bool = False, keep: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        constant_to_nan: bool = False,
+        keep: Sequence[str] = (),
+        precision: str = "double",
     ) -> DataFrame:
-        """Replace each measure by its z-score.
+        """Replace each measure by its z-score, worked in doubles and given in ``precision``.
 
         A value that isn't finite, or whose key has no statistics, becomes null. A measure that was
         constant in the fit is only centred, or NaN with ``constant_to_nan``. The statistics of the
@@ -124,9 +132,8 @@ class Scaler:
         """
         scores = {}
         for measure in self.measures:
-            scores[measure] = standardized(finite_or_null(measure), measure)
-            if constant_to_nan:
-                scores[measure] += F.expr(f"if(`{stats_column(measure)}`.std = 0, double('NaN'), 0)")
+            score = standardized(finite_or_null(measure), measure, constant_to_nan)
+            scores[measure] = score.cast(precision)
         scaled = self.attach(rows).withColumns(scores)
         return scaled.select(*rows.columns, *map(stats_column, keep))
 

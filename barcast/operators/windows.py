@@ -45,18 +45,17 @@ def with_histories(
     )
     if ordered:
         blocks = checkpoint(blocks.sortWithinPartitions(*block))
+    slices = ", ".join(
+        f"slice(`_all_{name}`, _index - {length - 1}, {length}) AS `past_{name}`"
+        for name in measures
+    )
     return (
         blocks.selectExpr("*", *(f"_rows.`{name}` AS `_all_{name}`" for name in measures))
         .selectExpr("*", "posexplode(_rows) AS (_index, _row)")
         .where(f"_index >= {length}")
-        .selectExpr(
-            *(f"`{key}`" for key in keys),
-            "_row.*",
-            *(
-                f"slice(`_all_{name}`, _index - {length - 1}, {length}) AS `past_{name}`"
-                for name in measures
-            ),
-        )
+        # Slicing in a generator pins it here. As a projection it could be merged into a later
+        # step, and every row would then drag its whole block along.
+        .select(*keys, "_row.*", F.expr(f"inline(array(struct({slices})))"))
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.examples import decode_example, packed_floats
-from barcast.runtime import ship_package
+from barcast.runtime import ship_package, task_count
 from barcast.schema import HISTORIES, HISTORY_LENGTH
 from barcast.sources.record_frames import FrameReader
 from barcast.sources.task_files import open_location
@@ -234,6 +234,9 @@ def _map_entries(
     """Run ``columns``, which gives each output row's entry and the new columns, over all files."""
     ship_package(files.sparkSession)
     carried = files.drop("content").dtypes
+    if "content" not in files.columns:
+        # A listing puts files of like size together; dealing them out evens the tasks' loads.
+        files = files.repartition(task_count(files.sparkSession))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -80,6 +80,6 @@ def track_serving_loss(
             .groupBy(*_LOSS_KEY)
             .agg(F.count("error").alias("n_requests"), F.avg("error").alias("mse"))
         )
-        losses.merge(days.where("n_requests > 0"), deletes=days.where("n_requests = 0"))
+        losses.merge(days, delete_where="n_requests = 0")
 
     return for_each_batch(matched, handle, output, every, "update")
