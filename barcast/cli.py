@@ -21,8 +21,8 @@ from barcast.model.registry import Forecaster
 from barcast.reports.record_audit import audit_files, inspect_records
 from barcast.runtime import scratch_scope
 from barcast.schema import HISTORY_LENGTH, SERIES, SUBSETS
+from barcast.sources.record_listing import list_record_files
 from barcast.sources.record_sink import SUFFIX
-from barcast.sources.record_source import list_record_files
 from barcast.sources.tables import SCHEMAS
 from barcast.sources.versions import publish_table, published_path
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="barcast", description="Price bars to forecasts on Spark.")
+    parser = argparse.ArgumentParser("barcast", description="Price bars to forecasts on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(run, *paths: str, history: bool = False, strict: bool = False):

@@ -56,7 +56,7 @@ def encode_examples(batch: pa.RecordBatch) -> pa.BinaryArray:
     columns int64 lists, and text and binary columns bytes lists; a scalar is a list of one.
     """
     entries = [
-        _field(1, concat(_field(1, pa.array([name.encode()]))[0], _field(2, _feature(name, column))))
+        _field(1, concat(_key(name), _field(2, _feature(name, column))))
         for name, column in zip(batch.schema.names, batch.columns)
     ]
     return _field(1, concat(*entries))
@@ -67,6 +67,10 @@ def _field(number: int, content: pa.Array) -> pa.BinaryArray:
     return concat(bytes([number << 3 | 2]), varints(sizes_of(content)), content)
 
 
+def _key(name: str) -> bytes:
+    return _field(1, pa.array([name.encode()]))[0].as_py()
+
+
 def _feature(name: str, column: pa.Array) -> pa.BinaryArray:
     is_list = pa.types.is_list(column.type)
     values = column.flatten() if is_list else column

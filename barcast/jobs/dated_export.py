@@ -35,6 +35,7 @@ def export_dated_bars(
     """
     valid = checked_lines(read_csv_lines(spark, source), quarantine, strict=strict)
     bars = dated_bars(valid, span)
+    slim = bars.select(*SLIM_FEATURES)
     with (
         Versions(spark, json_output).draft() as lines,
         Versions(spark, record_output).draft() as records,
@@ -42,6 +43,6 @@ def export_dated_bars(
         together(
             spark,
             lambda: bars.select(*JSON_FIELDS).write.json(lines.path),
-            lambda: write_examples(bars.select(*SLIM_FEATURES), records.path, prefix, shards, suffix),
+            lambda: write_examples(slim, records.path, prefix, shards, suffix),
         )
     return bars

@@ -67,7 +67,10 @@ def fit_linear_baseline(
     weights = {"input_name": names, "step": steps, "weight": [*linear.weights, linear.intercept]}
     publish_table(train.sparkSession.createDataFrame(pa.table(weights)), weights_folder)
     return held_out.select(
-        *RECORD_KEY, "subset", F.expr("close AS label"), linear_prediction(linear).alias("prediction")
+        *RECORD_KEY,
+        "subset",
+        F.col("close").alias("label"),
+        linear_prediction(linear).alias("prediction"),
     )
 
 
@@ -104,7 +107,8 @@ def finetune_on_feedback(
     weights = fit(shards, options, start=model.weights).best_weights
     tuned = Forecaster(weights, new_id, model.history_length)
     tuned.save(requests.sparkSession, model_folder, parent=model.model_id, options=asdict(options))
-    return _before_and_after(balanced(samples, ["request_id"]), model, tuned, "request_id", "subset")
+    spread_out = balanced(samples, ["request_id"])
+    return _before_and_after(spread_out, model, tuned, "request_id", "subset")
 
 
 def _before_and_after(

@@ -25,12 +25,12 @@ def export_newest_instances(
 
 def predict_instance_files(
     spark: SparkSession, source: str, model: Forecaster, output: str
-) -> DataFrame:
+) -> None:
     """Publish each line of JSON Lines files with its ``prediction``, null for an invalid line."""
     lines = spark.read.text(source, recursiveFileLookup=True).toDF("instance")
     parsed = lines.withColumn("inputs", parse_instance("instance", model.history_length))
     inputs = parsed.select("instance", "inputs.*")
-    return publish_json_lines(inputs.select("instance", prediction(model).alias("prediction")), output)
+    publish_json_lines(inputs.select("instance", prediction(model).alias("prediction")), output)
 
 
 def predict_requests(requests: DataFrame, models: DataFrame, output: str) -> DataFrame:

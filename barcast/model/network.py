@@ -49,7 +49,7 @@ def tensors(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def fresh_weights(seed: int) -> np.ndarray:
-    """Glorot-uniform kernels, orthogonal recurrent kernels, and zero biases but for forget gates."""
+    """Glorot-uniform kernels, orthogonal recurrent kernels, and biases of 0, or 1 to forget."""
     random = np.random.default_rng(seed)
     weights = np.zeros(N_WEIGHTS, np.float32)
     for name, tensor in tensors(weights).items():

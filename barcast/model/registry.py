@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barcast.model import network
 from barcast.schema import HISTORY_LENGTH
-from barcast.sources.versions import Versions, publish_table, read_version
+from barcast.sources.versions import Versions, publish_table, read_versions
 
 # At 64 KiB of weights each, the models that travel to the executors together stay within 16 MiB.
 MODELS_PER_PAGE = 256
@@ -47,7 +47,7 @@ class Forecaster:
         saved = Versions(spark, folder).get(version)
         if saved.details.get("shapes") != _SHAPES:
             raise ValueError(f"{saved.path} holds a network with other shapes")
-        return cls.from_row(read_version(spark, saved).first().asDict())
+        return cls.from_row(read_versions(spark, saved).first().asDict())
 
     def save(self, spark: SparkSession, folder: str, **details) -> None:
         """Publish the model, its shapes and any further details as the folder's next version."""

@@ -19,7 +19,7 @@ def is_clean() -> Column:
 
 def current_messages(feed: DataFrame) -> DataFrame:
     """Per symbol and time, the whole row with the highest ``bar_id``."""
-    return latest_per_key(feed.where(HAS_KEY), BAR_KEY, ["bar_id"])
+    return latest_per_key(feed.where(HAS_KEY), BAR_KEY, "bar_id")
 
 
 def current_bars(feed: DataFrame) -> DataFrame:

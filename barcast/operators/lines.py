@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barcast.functions.csv_fields import header_layout, parse_date, parse_number
 from barcast.functions.timeline import DATE_SPAN, date_fraction
 from barcast.operators.joins import attach
-from barcast.operators.ranking import latest_per_key
 from barcast.schema import MEASURES
 
 LINE_KEY = ("file_id", "line_no")
@@ -77,8 +76,8 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 def daily_series(valid: DataFrame) -> DataFrame:
     """One bar per symbol and date: a later file, then a later line, restates an earlier one."""
-    bars = valid.select(*DAY_KEY, *MEASURES, *LINE_KEY)
-    return latest_per_key(bars, DAY_KEY, LINE_KEY).drop(*LINE_KEY)
+    latest = valid.groupBy(*DAY_KEY).agg(F.max(F.struct(*LINE_KEY, *MEASURES)).alias("line"))
+    return latest.select(*DAY_KEY, "line.*").drop(*LINE_KEY)
 
 
 def dated_bars(

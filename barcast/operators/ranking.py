@@ -11,14 +11,13 @@ from barcast.runtime import materialize
 RUNNING_BLOCK_ROWS = 4096
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``; rows equal in both must be copies.
 
     It is an aggregate, so repeats of a key collapse before the shuffle.
     """
-    order = ", ".join(f"`{column}`" for column in version)
     values = [column for column in rows.columns if column not in keys]
-    latest = [F.expr(f"max_by(`{column}`, ({order})) AS `{column}`") for column in values]
+    latest = [F.expr(f"max_by(`{column}`, `{version}`) AS `{column}`") for column in values]
     return rows.groupBy(*keys).agg(*latest)
 
 

@@ -1,7 +1,6 @@
 """Serving requests: validate them, answer them, and match them with the closes reported later."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.functions.instances import parse_instance
 from barcast.functions.numeric import all_finite
@@ -34,7 +33,7 @@ def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
 
 def realized_closes(reports: DataFrame) -> DataFrame:
     """Each request's last reported ``close``. A report that isn't finite withdraws the earlier."""
-    latest = latest_per_key(reports, ["request_id"], ["report_id"])
+    latest = latest_per_key(reports, ["request_id"], "report_id")
     return latest.where(all_finite("close")).select("request_id", "close")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barcast.functions.numeric import STATISTICS, describe, finite_or_null
 from barcast.operators.joins import Lookup
 from barcast.schema import MEASURES, SERIES
-from barcast.sources.versions import Versions, publish_table, read_version
+from barcast.sources.versions import Versions, publish_table, read_versions
 
 
 def stats_column(measure: str) -> str:
@@ -91,7 +91,7 @@ class Scaler:
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Scaler":
         """Load a saved scaler, by default the folder's newest."""
         saved = Versions(spark, folder).get(version)
-        table = read_version(spark, saved)
+        table = read_versions(spark, saved)
         return cls.from_table(table, saved.details["keys"], saved.details["measures"])
 
     def stored(self) -> "Scaler":

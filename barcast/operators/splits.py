@@ -62,7 +62,9 @@ def compare_split_rules(bars: DataFrame) -> DataFrame:
         attach(by_rank, extents, SERIES)
         .groupBy("symbol", F.expr("subset AS quantile_subset"), by_time.alias("elapsed_subset"))
         .agg(
-            F.expr("count(*) AS n_bars"), F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts")
+            F.expr("count(*) AS n_bars"),
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
         )
     )
 

@@ -22,7 +22,8 @@ from barcast.schema import MEASURES
 from barcast.sources import files
 from barcast.sources.archive import restore_csv_files
 from barcast.sources.csv_files import read_csv_lines, role_folder
-from barcast.sources.record_source import FixedFeature, list_record_files, read_strictly
+from barcast.sources.record_listing import list_record_files
+from barcast.sources.record_source import FixedFeature, read_strictly
 from barcast.sources.tables import load_table
 from barcast.sources.versions import published_path
 
@@ -34,23 +35,38 @@ def text_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Infer every file's column names and types, to find deliveries with an unexpected schema."""
+    """Each delivery's header fields with the type that their values suggest.
+
+    One row per file and column. A price column inferred as string, or an unfamiliar name, points to
+    a supplier that changed its format.
+    """
     return infer_schemas(inputs.line_table(spark, sf_dir))
 
 
 def csv_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantine and list every line that the strict seven-field parser rejects, with the reason."""
+    """The data lines that aren't a date and six numbers, as written to a quarantine.
+
+    Each keeps its text and says what is wrong with it, and in which field.
+    """
     parsed = parse_lines(data_lines(inputs.line_table(spark, sf_dir)))
     return quarantine_lines(parsed, scratch_folder(spark, "quarantine"))
 
 
 def csv_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check per file whether dates rise strictly, which windows taken in file order would need."""
+    """One row per file on how far its dates are from strictly rising.
+
+    Tools that trust file order would build wrong histories from files with backward steps or
+    repeated dates.
+    """
     return audit_date_order(inputs.line_table(spark, sf_dir))
 
 
 def elapsed_time_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Scale each valid line's date to [0, 1] within its symbol, and split at 0.8 and 0.9."""
+    """Split valid lines by the calendar instead of by row count.
+
+    Dates become epoch seconds and then a fraction of their symbol's span. The first 80% of that
+    span is train, the next 10% val and the rest test.
+    """
     valid = valid_lines(parse_lines(data_lines(inputs.line_table(spark, sf_dir))))
     times = valid.select(*LINE_KEY, "symbol", epoch_seconds("date").alias("epoch_seconds"))
     return split_by_elapsed_time(materialize(times), "epoch_seconds")
@@ -75,7 +91,11 @@ def daily_series_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dated_bars_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse all lines, add each date's place in the span, and write JSON Lines and four shards."""
+    """Typed bars from every valid line, with time as a feature between 0 and 1.
+
+    Whole bars are published as JSON Lines, and their open, close and ``date_range`` as four
+    TFRecord shards. Repeated days are all kept.
+    """
     return _export_dated(spark, sf_dir, scratch_folder(spark, "dated-bars"))
 
 
@@ -96,7 +116,11 @@ def tfrecord_sink_sharded(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fit_transform_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit z-scores on the train files, scale every role with them, and write records and scaler."""
+    """Scale every valid line with statistics learnt from its symbol's train files only.
+
+    Each file role gets its own TFRecord target, and the scaler is saved for later jobs. A symbol
+    that has no train lines comes back with null measures.
+    """
     return _fit_transform(spark, sf_dir, scratch_folder(spark, "scaled-bars"))
 
 

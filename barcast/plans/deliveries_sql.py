@@ -49,7 +49,8 @@ FROM checked WHERE len(f) != 7 OR bad_field IS NOT NULL"""
 
 CSV_ORDER_AUDIT = f"""
 WITH valid AS (
-    SELECT file_id, line_no, date, lag(date) OVER (PARTITION BY file_id ORDER BY line_no) AS previous
+    SELECT file_id, line_no, date,
+           lag(date) OVER (PARTITION BY file_id ORDER BY line_no) AS previous
     FROM {LINES_BY_POSITION})
 SELECT file_id, count(*) FILTER (line_no > 1) AS n_data_lines, count(date) AS n_valid,
        min(date) AS min_date, max(date) AS max_date,

@@ -6,13 +6,14 @@ from barcast.jobs.model_selection import promote_best_model, record_losses
 from barcast.model.registry import newest_model
 from barcast.operators.samples import RECORD_KEY
 from barcast.plans import inputs
+from barcast.plans.inputs import empty_without_samples
 from barcast.reports import errors
 from barcast.runtime import scratch_folder
 from barcast.sources.versions import publish_table
 
 
 def forecast_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predict every stored sample's standardised close with the newest model, into a table."""
+    """The newest model's prediction beside each stored sample's label, published as a table."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
     scored = errors.score_samples(inputs.samples(spark, sf_dir), model).selectExpr(
         *RECORD_KEY, "subset", f"bigint({model.model_id}) AS model_id", "label", "prediction"
@@ -21,14 +22,14 @@ def forecast_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def evaluate_mse(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compute and store every saved model's mean squared error on each subset."""
+    """A metrics table with the loss of each saved model on each subset, in standard units."""
     models = inputs.saved_models(spark, sf_dir)
     return record_losses(inputs.samples(spark, sf_dir), models, scratch_folder(spark, "metrics"))
 
 
-@inputs.empty_without_samples("model_id bigint, val_loss double, promoted boolean, test_loss double")
+@empty_without_samples("model_id bigint, val_loss double, promoted boolean, test_loss double")
 def model_promotion(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the saved model with the lowest val loss, reload it and report its test loss."""
+    """A contest on the val samples: the winner is published, and its reloaded copy is tested."""
     return promote_best_model(
         inputs.samples(spark, sf_dir, "val"),
         inputs.samples(spark, sf_dir, "test"),
@@ -38,29 +39,29 @@ def model_promotion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def worst_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the 100 samples per subset that the newest model predicts worst."""
+    """The newest model's 100 largest misses in each subset, to trace back to their records."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
     return errors.largest_errors(inputs.samples(spark, sf_dir), model)
 
 
 def input_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure how much the newest model's test loss depends on each of its seven inputs."""
+    """Which inputs matter: the newest model's test loss with each one blanked in turn."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
     return errors.ablation_losses(inputs.samples(spark, sf_dir, "test"), model)
 
 
 def forecast_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put a 90% error band, calibrated on the val samples, around every test forecast."""
+    """Test forecasts with bounds as wide as the error that 90% of val forecasts stay within."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
     return errors.calibrated_intervals(inputs.samples(spark, sf_dir, "val", "test"), model)
 
 
 def approx_error_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the median and tail of every saved model's absolute error per subset."""
+    """Typical and rare misses, sketched per model and subset, which a mean loss would hide."""
     return errors.error_quantiles(inputs.samples(spark, sf_dir), inputs.saved_models(spark, sf_dir))
 
 
 def sampled_loss_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the newest model's loss cheaply by scoring a random tenth of the samples."""
+    """The newest model's loss per subset from a seeded tenth of the samples, 100 at least."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
     return errors.estimate_loss(inputs.samples(spark, sf_dir), model)

@@ -14,44 +14,54 @@ from barcast.sources.versions import publish_table
 
 
 def price_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast each series' test period with the newest model, into a table of prices."""
+    """What the newest model would have predicted, in prices, for each symbol's test bars.
+
+    Scaling uses train bars only, and the forecasts are published as a table.
+    """
     model = newest_model(inputs.saved_models(spark, sf_dir))
     forecasts = backtest(clean_bars(inputs.feed(spark, sf_dir)), "ts", model)
     return publish_table(forecasts.drop("previous_close"), scratch_folder(spark, "forecasts"))
 
 
 def forecast_vs_naive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare the newest model's test error per series with guessing the open or the last close."""
+    """Whether the newest model earns its keep on each daily series' test bars.
+
+    Its squared error in prices stands beside that of answering with the day's open, and with the
+    day before's close.
+    """
     model = newest_model(inputs.saved_models(spark, sf_dir))
     return compare_with_naive(backtest(inputs.daily_series(spark, sf_dir), "date", model))
 
 
 def best_model_per_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pick for every series the saved model with the lowest val loss, and report its test loss."""
+    """Which saved model to serve for each symbol, judged on val, and how it then does on test."""
     bars = clean_bars(inputs.feed(spark, sf_dir))
     return best_models(bars, "ts", inputs.saved_models(spark, sf_dir))
 
 
 def recursive_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast five bars ahead for every series by feeding each prediction back as history."""
+    """A five-bar outlook past the end of each series, each step building on the one before."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
     return forecast_ahead(clean_bars(inputs.feed(spark, sf_dir)), model)
 
 
 def serving_batch_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate every JSON request and predict it with the model that it asks for."""
+    """One answer per stored request: a prediction from the model it names, or why there is none.
+
+    Predictions and errors are also published as JSON Lines.
+    """
     models = inputs.saved_models(spark, sf_dir)
     output = scratch_folder(spark, "answers")
     return predict_requests(inputs.requests(spark, sf_dir), models, output)
 
 
 def serving_model_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replay past requests through every saved model, and give monthly errors against the closes."""
+    """How each saved model would have done, month by month, on the requests with a known close."""
     reports = load_table(spark, sf_dir, "realized_closes")
     models = inputs.saved_models(spark, sf_dir)
     return replay_models(inputs.requests(spark, sf_dir), reports, models)
 
 
 def serving_input_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare each month's serving inputs with the training samples, input by input."""
+    """Whether live requests still resemble the train samples, per month and model input."""
     return input_drift(inputs.requests(spark, sf_dir), inputs.samples(spark, sf_dir, "train"))

@@ -54,7 +54,8 @@ def scaled(bars: str, fitted_on: str, constant: str = "1") -> str:
         SELECT bars.* REPLACE ({each_measure("({m} - mean_{m}) / by_{m} AS {m}")})
         FROM (SELECT * REPLACE ({finite}) FROM {bars}) bars
         LEFT JOIN (SELECT symbol, {statistics}
-                   FROM (SELECT symbol, {finite} FROM {fitted_on}) GROUP BY symbol) USING (symbol))"""
+                   FROM (SELECT symbol, {finite} FROM {fitted_on}) GROUP BY symbol)
+        USING (symbol))"""
 
 
 def windowed(bars: str, time: str, length: int = 30) -> str:
@@ -103,4 +104,5 @@ LINES_BY_HEADER = _valid_lines(
 )
 DAILY_SERIES = f"""(
     SELECT * FROM {LINES_BY_HEADER}
-    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY file_id DESC, line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY symbol, date
+                               ORDER BY file_id DESC, line_no DESC) = 1)"""

@@ -12,14 +12,15 @@ from barcast.reports.record_audit import audit_files, feature_census, inspect_re
 from barcast.runtime import scratch_folder
 from barcast.schema import SAMPLE_COLUMNS
 from barcast.sources.archive import with_archive_ids
-from barcast.sources.record_source import list_record_files, read_samples, sample_features
+from barcast.sources.record_listing import list_record_files
+from barcast.sources.record_source import read_samples, sample_features
 from barcast.sources.tables import load_table
 
 _FEATURE_COLUMNS = ("feature", "kind", "n_values", "float_values", "int_values", "hex_values")
 
 
 def record_files_inspect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show what every file holds by decoding its first record without a schema."""
+    """A glance into each file: the features of its first record, whatever they are."""
     first_records = inspect_records(_files_on_disk(spark, sf_dir), records_per_file=1)
     paths = load_table(spark, sf_dir, "record_files").select("file_id", "path")
     return first_records.join(paths, "file_id").select("file_id", "path", *_FEATURE_COLUMNS)
@@ -32,49 +33,60 @@ def tfrecord_inspect(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sample_records_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Read the files into a typed table of samples, and quarantine whatever doesn't fit."""
+    """Every sound training sample in the files, as typed columns.
+
+    Records of another shape and files with damage are listed in a quarantine. Records before a
+    file's damage are kept.
+    """
     quarantine = scratch_folder(spark, "quarantine")
     samples = checked_records(_files_on_disk(spark, sf_dir), sample_features(), quarantine)
     return samples.select(*RECORD_KEY, "subset", *SAMPLE_COLUMNS)
 
 
 def record_files_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Verify every file before training: framing, checksums and fit to the sample schema."""
+    """One health line per file: its first fault, the bytes lost, and its records by outcome."""
     return audit_files(inputs.record_files(spark, sf_dir))
 
 
 def record_feature_census(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Discover the schemas in the collection: each feature's kind, length, frequency and range."""
+    """An inventory of the features in all records, by subset, name, kind and length.
+
+    Several rows for one name mean that files of different schemas were mixed.
+    """
     return feature_census(inputs.record_files(spark, sf_dir))
 
 
 def record_files_reshard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compact the many small or damaged files into four sound shards per subset."""
+    """Salvage all readable records into four even shards per subset, and describe the shards."""
     return reshard(_files_on_disk(spark, sf_dir), scratch_folder(spark, "shards"))
 
 
 def records_to_serving_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the stored samples as label-free JSON instances, and parse two inputs back."""
+    """Stored samples as prediction requests, published as JSON Lines per subset.
+
+    The label stays outside the instance. Two inputs are parsed back from the text, to show that no
+    precision was lost.
+    """
     instances = export_instances(inputs.samples(spark, sf_dir), scratch_folder(spark, "instances"))
     parsed = F.from_json("instance", "past_close array<float>, open array<float>")
     return instances.select(*RECORD_KEY, "subset", "instance", F.inline(F.array(parsed)), "label")
 
 
 def model_inputs_stack(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split each sample into model inputs and label, with the histories as a 30 by 6 matrix."""
+    """Each sample as the network sees it: a 30 by 6 matrix and an open, apart from its label."""
     return inputs.samples(spark, sf_dir).select(
         *RECORD_KEY, "subset", stacked_histories().alias("past"), "open", F.expr("close AS label")
     )
 
 
 def batch_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group each subset's samples, in stored order, into consecutive batches of 32."""
+    """The batches of 32 that an unshuffled pass over each subset's files would meet."""
     files = inputs.record_files(spark, sf_dir)
     return consecutive_batches(read_samples(files, keep=["open", "close"]))
 
 
 def epoch_shuffle(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give the train samples a fresh, repeatable random order and batches for two epochs."""
+    """Where each train sample falls in two shuffled epochs; the seed alone decides the order."""
     train = read_samples(inputs.record_files(spark, sf_dir, "train"), keep=["close"])
     shuffled = shuffled_epochs(train.drop("subset"), epochs=2)
     return shuffled.selectExpr("epoch", *RECORD_KEY, "position", "batch_no", "close AS label")

@@ -38,7 +38,8 @@ FROM (VALUES ('train'), ('val'), ('test')) subsets(subset)
 LEFT JOIN ({TFRECORD_SINK_BY_SUBSET}) USING (subset) GROUP BY subset"""
 
 TRAIN_SCALED_SAMPLES = f"""
-SELECT symbol, ts, subset, {_NARROWED} FROM {windowed(scaled(SPLIT_CLEAN_BARS, TRAIN_BARS), "ts")}"""
+SELECT symbol, ts, subset, {_NARROWED}
+FROM {windowed(scaled(SPLIT_CLEAN_BARS, TRAIN_BARS), "ts")}"""
 
 ROLLING_HISTORY = f"SELECT symbol, ts, {PAST}, open, close FROM {windowed(CURRENT_BARS, 'ts', 5)}"
 
@@ -80,7 +81,8 @@ WITH steps AS (
            lag(subset, 30) OVER in_time AS oldest_subset
     FROM {ranked(DAILY_SERIES, "date")} WINDOW in_time AS (PARTITION BY symbol ORDER BY date)),
 gaps AS (
-    SELECT *, max(step) OVER (PARTITION BY symbol ORDER BY date ROWS 29 PRECEDING) AS gap FROM steps)
+    SELECT *, max(step) OVER (PARTITION BY symbol ORDER BY date ROWS 29 PRECEDING) AS gap
+    FROM steps)
 SELECT symbol, subset, count(*) AS n_bars, count(*) FILTER (r >= 30) AS n_samples,
        count(*) FILTER (oldest_subset != subset) AS n_crossing,
        max(span)::INT AS max_span_days, (max(gap) FILTER (r >= 30))::INT AS max_gap_days

@@ -13,25 +13,35 @@ from barcast.runtime import materialize, scratch_folder
 
 
 def series_zscore(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Standardise every measure over its whole series; a constant measure gives NaN."""
+    """Every current bar in z-scores of its own symbol.
+
+    Values that aren't finite are left out of the statistics and become null. A constant measure has
+    no z-score and becomes NaN.
+    """
     bars = materialize(current_bars(inputs.feed(spark, sf_dir)))
     return Scaler.fit(bars).standardize(bars, constant_to_nan=True)
 
 
 def minmax_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Scale every measure to [0, 1] over its whole series; a constant measure gives null."""
+    """Every current bar as a fraction of its symbol's range; a constant measure gives null."""
     bars = materialize(current_bars(inputs.feed(spark, sf_dir)))
     return Scaler.fit(bars).to_unit_range(bars)
 
 
 def scaler_fit_save(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit reusable statistics on each series' train bars, store them and load them back."""
+    """The saved scaler of the first 80% of each symbol's clean bars, as loaded back.
+
+    One row per symbol and measure; ``fitted_until`` records where the fit ended.
+    """
     train = split_by_rank(clean_bars(inputs.feed(spark, sf_dir)), ["ts"]).where("subset = 'train'")
     return Scaler.fit(train, fitted_until=F.max("ts")).save(scratch_folder(spark, "scaler"))
 
 
 def scaler_reload_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save statistics of the bars before 2020, and scale all later bars with the loaded copy."""
+    """Bars from 2020 on, scaled by a scaler that was fitted on earlier bars, saved and loaded.
+
+    Symbols that the scaler has never seen keep their rows, with null measures.
+    """
     bars = current_bars(inputs.feed(spark, sf_dir))
     folder = scratch_folder(spark, "scaler")
     Scaler.fit(bars.where(f"ts < {inputs.FIT_UNTIL}")).save(folder)
@@ -40,7 +50,11 @@ def scaler_reload_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scaler_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the statistics as of October 2020, take in all later messages, and show both."""
+    """Stored statistics before and after a later load of the feed, side by side.
+
+    The first version covers messages received before October 2020. The update refits only the
+    months that the rest touch, yet equals a fresh fit.
+    """
     earlier, later = inputs.feed_in_two_loads(spark, sf_dir)
     store = ScalerStore(spark, scratch_folder(spark, "scaler"))
     old_version = store.update(earlier)
@@ -49,10 +63,18 @@ def scaler_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scaling_leak_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measure how far scaling before the split, which leaks held-out bars, moves the z-scores."""
+    """What it costs to fit the scaler on whole series rather than on train bars.
+
+    Per symbol and varying measure: the shift of the mean, the ratio of the deviations, and the
+    largest change in any bar's z-score.
+    """
     return scaling_leak(clean_bars(inputs.feed(spark, sf_dir)))
 
 
 def heldout_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show how far val and test bars lie from the range on which the scaler was fitted."""
+    """Whether val and test bars still look like the train bars that the scaler knows.
+
+    Per symbol, subset and measure: their mean and largest z-score, and how many leave the train
+    range.
+    """
     return held_out_drift(clean_bars(inputs.feed(spark, sf_dir)))

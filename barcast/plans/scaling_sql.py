@@ -35,7 +35,8 @@ later AS (SELECT *, close AS raw_close FROM {CURRENT_BARS} WHERE ts >= TIMESTAMP
 SELECT symbol, ts, {COLUMNS}, raw_close FROM {scaled("later", "earlier")}"""
 
 SCALER_INCREMENTAL_UPDATE = f"""
-WITH stored AS (SELECT symbol, measure, {STATISTICS} FROM {by_measure(OLD_CLEAN_BARS)} GROUP BY ALL),
+WITH stored AS (
+    SELECT symbol, measure, {STATISTICS} FROM {by_measure(OLD_CLEAN_BARS)} GROUP BY ALL),
 refitted AS (SELECT symbol, measure, {STATISTICS} FROM {by_measure(CLEAN_BARS)} GROUP BY ALL)
 SELECT symbol, measure, coalesce(stored.n, 0) AS n_old, stored.mean AS mean_old,
        stored.std AS std_old, coalesce(refitted.n, 0) AS n, refitted.mean, refitted.std

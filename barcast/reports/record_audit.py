@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barcast.schema import HISTORY_LENGTH
 from barcast.sources.record_source import (
     RECORD_FAULTS,
+    origin_columns,
     parse_records,
     read_features,
     sample_features,
@@ -17,7 +18,7 @@ _N_VALUES = "bigint(size(float_values) + size(int_values) + size(bytes_values))
 def inspect_records(files: DataFrame, records_per_file: int | None = None) -> DataFrame:
     """One row per feature of each record, or of each file's first few, with bytes shown as hex."""
     return read_features(files, records_per_file).selectExpr(
-        *files.drop("content").columns,
+        *origin_columns(files),
         "record_no",
         "feature",
         "kind",
@@ -29,9 +30,9 @@ def inspect_records(files: DataFrame, records_per_file: int | None = None) -> Da
 
 
 def audit_files(files: DataFrame, history_length: int = HISTORY_LENGTH) -> DataFrame:
-    """Per file: its first fault, the bytes lost to it, and how its records fit the sample schema."""
+    """Per file: its first fault, the bytes lost to it, and how its records fit the schema."""
     parsed = parse_records(files, sample_features(history_length), keep=[])
-    return parsed.groupBy(files.drop("content").columns).agg(
+    return parsed.groupBy(origin_columns(files)).agg(
         F.expr("max(status) FILTER (WHERE record_no IS NULL) AS status"),
         F.expr("count(record_no) AS n_readable"),
         F.expr("max(unread_bytes) AS unread_bytes"),
@@ -43,12 +44,12 @@ def audit_files(files: DataFrame, history_length: int = HISTORY_LENGTH) -> DataF
 def feature_census(files: DataFrame) -> DataFrame:
     """Per subset, how often each feature occurs with each kind and length, and its finite range."""
     shape = ["subset", "feature", "kind", "n_values"]
-    features = read_features(files.select("file_id", "subset", "content")).selectExpr(
+    features = read_features(files).selectExpr(
         "*", _N_VALUES, "filter(float_values, value -> abs(value) < float('Infinity')) AS finite"
     )
     return features.groupBy(shape).agg(
         F.expr("count(*) AS n_records"),
-        F.expr("count(DISTINCT file_id) AS n_files"),
+        F.count_distinct(*origin_columns(files)).alias("n_files"),
         F.expr("sum(size(float_values) - size(finite)) AS n_not_finite"),
         F.expr("min(array_min(finite)) AS min_value"),
         F.expr("max(array_max(finite)) AS max_value"),

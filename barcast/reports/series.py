@@ -32,7 +32,7 @@ def preview(bars: DataFrame, size: int = 5) -> DataFrame:
 
 
 def extent_bands(bars: DataFrame) -> DataFrame:
-    """The rectangles behind a price chart: each subset's share of the axis, by the close's range."""
+    """The rectangles behind a price chart: each subset's share of time, by the close's range."""
     bands = ", ".join(
         f"struct('{band}' AS band, {start}D AS band_from, {end}D AS band_to)"
         for band, (start, end) in zip(SUBSETS, pairwise((0, *SPLIT_EDGES, 1)))

@@ -42,7 +42,9 @@ def input_drift(requests: DataFrame, train_samples: DataFrame) -> DataFrame:
         .agg(describe("value").alias("train"))
     )
     served = (
-        valid_requests(requests).dropDuplicates(["request_id"]).select(F.expr(_MONTH), _input_lists())
+        valid_requests(requests)
+        .dropDuplicates(["request_id"])
+        .select(F.expr(_MONTH), _input_lists())
     )
     return (
         attach(served, trained_on, ["input_name"], "left")

@@ -10,7 +10,7 @@ from barcast.operators.ranking import latest_per_key, with_positions, with_runni
 
 def logged_epochs(logs: DataFrame) -> DataFrame:
     """One row per run and epoch: an entry made after a restart replaces the earlier one."""
-    return latest_per_key(logs, ["run_id", "epoch"], ["log_id"])
+    return latest_per_key(logs, ["run_id", "epoch"], "log_id")
 
 
 def replay_early_stopping(logs: DataFrame, patience: int = TrainingOptions.patience) -> DataFrame:

@@ -1,5 +1,6 @@
 """TFRecord framing: length, checksum of the length, payload, checksum of the payload."""
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import BinaryIO
@@ -19,6 +20,9 @@ _CHECKSUM_OFFSET = np.uint32(0xA282EAD8)
 
 _VERIFY_BYTES = 1 << 18
 
+# Twelve bytes whose length part is below 4 GiB.
+_PLAUSIBLE_HEADER = re.compile(rb"(?=(.{4}\x00{4}.{4}))", re.DOTALL)
+
 
 def frame(payloads: pa.Array) -> pa.Buffer:
     """The bytes that store a column of payloads in a file."""
@@ -38,6 +42,17 @@ def _header(size: int) -> bytes:
     return length + _checksums([length]).tobytes()
 
 
+def find_frame(stream: BinaryIO, start: int, end: int) -> int | None:
+    """The first offset from ``start`` and before ``end`` that holds a sound header."""
+    for offset in range(start, end, _VERIFY_BYTES):
+        stream.seek(offset)
+        data = stream.read(min(_VERIFY_BYTES, end - offset) + _HEADER_BYTES - 1)
+        for match in _PLAUSIBLE_HEADER.finditer(data):
+            if match[1] == _header(int.from_bytes(match[1][:8], "little")):
+                return offset + match.start()
+    return None
+
+
 class FrameReader:
     """Iterates over a file's payloads up to its first fault, holding only a few at a time.
 

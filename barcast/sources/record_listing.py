@@ -1,0 +1,102 @@
+"""List TFRecord files for reading, and split large ones so that many tasks share them.
+
+The format has no sync marks, but a frame's header carries its own checksum. So a task can find the
+first frame in its byte range and verify the frames from there. A range counts only if it starts
+exactly where the one before it ended. The last range that does is read on to the file's end or
+first fault, so damage, or a payload that imitates a header, costs speed but never correctness.
+"""
+
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from barcast.runtime import materialize, ship_package, task_count
+from barcast.sources.record_frames import FRAME_OVERHEAD, FrameReader, find_frame
+from barcast.sources.task_files import open_location
+
+# Spark's file sources skip zero-byte files, so a note named <file>.empty announces one.
+EMPTY_NOTE = ".empty"
+
+MIN_SPLIT_BYTES = 4 << 20
+MAX_SPLIT_BYTES = 256 << 20
+
+_SPAN_TYPE = "struct<start: bigint, end: bigint, records_before: bigint>"
+_EXTENT = pa.schema(
+    {"uri": pa.string(), "start": pa.int64(), "end": pa.int64(), "n_records": pa.int64()}
+)
+
+
+def file_uris(binary_files: DataFrame) -> DataFrame:
+    """Reduce a ``binaryFile`` scan or stream to the files' locations, so that it loads none."""
+    return binary_files.select(F.regexp_replace("path", rf"\{EMPTY_NOTE}$", "").alias("uri"))
+
+
+def list_record_files(
+    spark: SparkSession, pattern: str, split_bytes: int | None = None
+) -> DataFrame:
+    """The ``uri`` of every file that matches a pattern or lies below a folder.
+
+    A file above ``split_bytes``, by default one task's share of all bytes, has several rows. Their
+    ``span`` tells the readers which frames to take; it is null for a whole file.
+    """
+    listing = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    whole = F.lit(None).cast(_SPAN_TYPE)
+    if listing.where(f"_metadata.file_size > {split_bytes or MIN_SPLIT_BYTES}").isEmpty():
+        return file_uris(listing).withColumn("span", whole)
+    if split_bytes is None:
+        (total,) = listing.agg(F.sum("length")).first()
+        split_bytes = min(max(total // task_count(spark), MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+    # Splitting reads a file twice, which only pays for one that is well above the split size.
+    large = F.expr(f"length > {2 * split_bytes}")
+    small_files = file_uris(listing.where(~large)).withColumn("span", whole)
+    return small_files.unionByName(_spans(listing.where(large), split_bytes))
+
+
+def _spans(large_files: DataFrame, split_bytes: int) -> DataFrame:
+    spark = large_files.sparkSession
+    ship_package(spark)
+
+    def find_extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (_extent(**byte_range, size=split_bytes) for byte_range in batch.to_pylist())
+            yield pa.RecordBatch.from_pylist(list(filter(None, found)), _EXTENT)
+
+    in_file = Window.partitionBy("uri").orderBy("start")
+    follows = F.lag("end", 1, 0).over(in_file) == F.col("start")
+    is_followed = F.lead("start").over(in_file) == F.col("end")
+    span = F.struct(
+        "start",
+        F.when(is_followed, F.col("end")).alias("end"),
+        (F.sum("n_records").over(in_file) - F.col("n_records")).alias("records_before"),
+    )
+    return materialize(
+        large_files.selectExpr(
+            "path AS uri", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS offset"
+        )
+        .repartition(task_count(spark))
+        .mapInArrow(find_extents, "uri string, start bigint, end bigint, n_records bigint")
+        .withColumns({"follows": follows, "span": span})
+        .withColumn("linked", F.every("follows").over(in_file))
+        .where("linked")
+        .select("uri", "span")
+    )
+
+
+def _extent(uri: str, offset: int, size: int) -> dict | None:
+    """The extent and the number of the sound frames that start within a byte range."""
+    filesystem, path = open_location(uri)
+    with filesystem.open_input_file(path) as source:
+        stream = io.BufferedReader(source, 1 << 20)
+        start = find_frame(stream, offset, offset + size) if offset else 0
+        if start is None:
+            return None
+        stream.seek(start)
+        end, n_records = start, 0
+        for payload in FrameReader(stream, source.size() - start):
+            end, n_records = end + len(payload) + FRAME_OVERHEAD, n_records + 1
+            if end >= offset + size:
+                break
+    return {"uri": uri, "start": start, "end": end, "n_records": n_records}

@@ -1,9 +1,9 @@
 """Read TFRecord files into tables.
 
-The readers take a table of files. It has either a ``content`` column with each file's bytes, or a
-``uri`` column, in which case tasks stream the files, whatever their size. Its other columns are
-repeated on every row that comes from the file. Both checksums of every record are verified, and a
-file is read up to its first fault.
+The readers take a table of files. Either it has a ``content`` column with each file's bytes, or it
+comes from ``list_record_files``, and tasks stream the files whatever their size. Its other columns
+are repeated on every row that comes from the file. Both checksums of every record are verified,
+and a file is read up to its first fault.
 """
 
 import io
@@ -14,8 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from barcast.functions.examples import decode_example, packed_floats
 from barcast.runtime import ship_package, task_count
@@ -25,9 +24,7 @@ from barcast.sources.task_files import open_location
 
 RECORD_FAULTS = ("not_example", "missing_feature", "wrong_shape", "not_finite")
 
-# Spark's file sources skip zero-byte files, so a note named <file>.empty announces one.
-EMPTY_NOTE = ".empty"
-
+_WHOLE_FILE = {"start": 0, "end": None, "records_before": 0}
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 10_000
 _SQL_TYPES = {"float": "float", "int64": "bigint", "bytes": "binary"}
@@ -70,14 +67,9 @@ def sample_features(history_length: int = HISTORY_LENGTH) -> dict[str, FixedFeat
     return {**histories, "open": FixedFeature("float"), "close": FixedFeature("float")}
 
 
-def list_record_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``uri`` of every file that matches a pattern or lies below a folder."""
-    return file_uris(spark.read.load(pattern, "binaryFile", recursiveFileLookup=True))
-
-
-def file_uris(binary_files: DataFrame) -> DataFrame:
-    """Reduce a ``binaryFile`` scan or stream to the files' locations, so that it loads none."""
-    return binary_files.select(F.regexp_replace("path", rf"\{EMPTY_NOTE}$", "").alias("uri"))
+def origin_columns(files: DataFrame) -> list[str]:
+    """The columns of a table of files that the readers repeat on their rows."""
+    return [name for name in files.columns if name not in ("content", "span")]
 
 
 def read_payloads(files: DataFrame) -> DataFrame:
@@ -134,9 +126,9 @@ def read_strictly(
     files: DataFrame, features: Mapping[str, FixedFeature], keep: Sequence[str] | None = None
 ) -> DataFrame:
     """All records of files that must be sound: any fault in a file or a record fails the query."""
-    origin = ", ".join(files.drop("content").columns)
+    origin = ", ".join(origin_columns(files))
     fault = f"status || ' in ' || to_json(struct({origin}, record_no))"
-    checked = f"CASE status WHEN 'valid' THEN true WHEN 'ok' THEN false ELSE raise_error({fault}) END"
+    checked = f"if(status IN ('valid', 'ok'), status = 'valid', raise_error({fault}))"
     return parse_records(files, features, keep).where(checked).drop("status", "unread_bytes")
 
 
@@ -233,7 +225,7 @@ def _map_entries(
 ) -> DataFrame:
     """Run ``columns``, which gives each output row's entry and the new columns, over all files."""
     ship_package(files.sparkSession)
-    carried = files.drop("content").dtypes
+    carried = files.select(origin_columns(files)).dtypes
     if "content" not in files.columns:
         # A listing puts files of like size together; dealing them out evens the tasks' loads.
         files = files.repartition(task_count(files.sparkSession))
@@ -253,21 +245,25 @@ def _map_entries(
 
 def _entries(batch: pa.RecordBatch, records_per_file: int | None) -> Iterator[_Entry]:
     for file in range(batch.num_rows):
-        with _open(batch, file) as reader:
-            for record_no, payload in enumerate(islice(reader, records_per_file), 1):
+        (row,) = batch[file : file + 1].to_pylist()
+        start, end, records_before = (row.get("span") or _WHOLE_FILE).values()
+        wanted = None if records_per_file is None else max(records_per_file - records_before, 0)
+        with _open(row, start, end) as reader:
+            for record_no, payload in enumerate(islice(reader, wanted), records_before + 1):
                 yield _Entry(file, record_no, payload)
-            yield _Entry(file, None, None, reader.status, reader.unread_bytes)
+            if end is None:
+                yield _Entry(file, None, None, reader.status, reader.unread_bytes)
 
 
 @contextmanager
-def _open(batch: pa.RecordBatch, file: int) -> Iterator[FrameReader]:
-    if "content" in batch.schema.names:
-        content = batch["content"][file].as_py()
-        yield FrameReader(io.BytesIO(content), len(content))
+def _open(file: dict, start: int, end: int | None) -> Iterator[FrameReader]:
+    if "content" in file:
+        yield FrameReader(io.BytesIO(file["content"]), len(file["content"]))
     else:
-        filesystem, path = open_location(batch["uri"][file].as_py())
+        filesystem, path = open_location(file["uri"])
         with filesystem.open_input_file(path) as source:
-            yield FrameReader(io.BufferedReader(source, 1 << 20), source.size())
+            source.seek(start)
+            yield FrameReader(io.BufferedReader(source, 1 << 20), (end or source.size()) - start)
 
 
 def _bundles(entries: Iterator[_Entry]) -> Iterator[list[_Entry]]:

@@ -28,19 +28,20 @@ class Version:
     details: dict
 
 
-@dataclass(frozen=True)
 class Versions:
     """The versions of one output. It may have many readers, but one writer at a time."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._highest_seen = 0
 
     def path(self, number: int) -> str:
         return f"{self.folder}/v{number:06d}"
 
     def newest_first(self) -> Iterator[Version]:
         """The published versions."""
-        return filter(None, map(self._published, reversed(self._numbers())))
+        return filter(None, map(self._published, range(self._highest(), 0, -1)))
 
     def latest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -58,7 +59,7 @@ class Versions:
 
         With ``resume``, the version that a stopped run left unpublished is taken up instead.
         """
-        number = max(self._numbers(), default=0)
+        number = self._highest()
         if not (resume and number and self._published(number) is None):
             number += 1
         version = Version(number, self.path(number), details)
@@ -66,9 +67,29 @@ class Versions:
         marker = json.dumps(version.details).encode()
         files.write_bytes(self.spark, f"{version.path}/{MARKER}", marker)
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.folder)
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d+", name))
+    def publish_table(self, rows: DataFrame, **details) -> Version:
+        """Publish ``rows`` as Parquet in the next version."""
+        with self.draft(schema=rows.schema.jsonValue(), **details) as version:
+            rows.write.parquet(version.path)
+        return version
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish a stream's batch as a version of its own; a replayed batch is skipped."""
+        latest = self.latest()
+        if latest is None or latest.details["batch_id"] < batch_id:
+            self.publish_table(rows, batch_id=batch_id)
+
+    def _highest(self) -> int:
+        """The folder is listed only once, because a long-running stream fills it with versions."""
+        number = self._highest_seen
+        if not number:
+            names = files.list_names(self.spark, self.folder)
+            versions = [name for name in names if re.fullmatch(r"v\d+", name)]
+            number = max((int(name[1:]) for name in versions), default=0)
+        while files.exists(self.spark, self.path(number + 1)):
+            number += 1
+        self._highest_seen = number
+        return number
 
     def _published(self, number: int) -> Version | None:
         marker = f"{self.path(number)}/{MARKER}"
@@ -85,37 +106,29 @@ def published_path(spark: SparkSession, folder: str) -> str:
 def publish_table(rows: DataFrame, folder: str, **details) -> DataFrame:
     """Publish ``rows`` as the folder's next Parquet version and return them as read back."""
     spark = rows.sparkSession
-    with Versions(spark, folder).draft(schema=rows.schema.jsonValue(), **details) as version:
-        rows.write.parquet(version.path)
-    return read_version(spark, version)
+    return read_versions(spark, Versions(spark, folder).publish_table(rows, **details))
 
 
-def read_table(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
-    """Read a table written by ``publish_table``, by default its newest version."""
-    return read_version(spark, Versions(spark, folder).get(version))
-
-
-def read_version(spark: SparkSession, version: Version) -> DataFrame:
-    return spark.read.schema(StructType.fromJson(version.details["schema"])).parquet(version.path)
+def publish_json_lines(rows: DataFrame, folder: str) -> None:
+    """Publish ``rows`` as the folder's next version in JSON Lines, nulls included."""
+    with Versions(rows.sparkSession, folder).draft() as version:
+        rows.write.json(version.path, ignoreNullFields=False)
 
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Publish a stream's batch as a version of its own; a batch that is replayed is skipped."""
-    latest = Versions(rows.sparkSession, folder).latest()
-    if latest is None or latest.details["batch_id"] < batch_id:
-        publish_table(rows, folder, batch_id=batch_id)
+def read_table(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """Read a table written by ``publish_table``, by default its newest version."""
+    return read_versions(spark, Versions(spark, folder).get(version))
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows written by ``append_batch``."""
-    versions = Versions(spark, folder)
-    schema = StructType.fromJson(versions.get().details["schema"])
-    return spark.read.schema(schema).parquet(*(batch.path for batch in versions.newest_first()))
+    """All rows written by ``Versions.append_batch``."""
+    batches = list(Versions(spark, folder).newest_first())
+    if not batches:
+        raise FileNotFoundError(f"no batch has been published in {folder}")
+    return read_versions(spark, *batches)
 
 
-def publish_json_lines(rows: DataFrame, folder: str) -> DataFrame:
-    """Publish ``rows`` as JSON Lines, nulls included, and return them as read back."""
-    spark = rows.sparkSession
-    with Versions(spark, folder).draft() as version:
-        rows.write.json(version.path, ignoreNullFields=False)
-    return spark.read.schema(rows.schema).json(version.path, mode="FAILFAST")
+def read_versions(spark: SparkSession, *versions: Version) -> DataFrame:
+    """Scan Parquet versions with the schema recorded for the first."""
+    schema = StructType.fromJson(versions[0].details["schema"])
+    return spark.read.schema(schema).parquet(*(version.path for version in versions))

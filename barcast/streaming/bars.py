@@ -17,21 +17,21 @@ from barcast.operators.windows import last_bars
 from barcast.runtime import materialize, together
 from barcast.schema import HISTORY_LENGTH, MEASURES, SERIES
 from barcast.sources.keyed_table import KeyedTable
-from barcast.sources.versions import append_batch
+from barcast.sources.versions import Versions
 from barcast.streaming.runner import for_each_batch
 
 
 def upsert_bars(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep a ``BarStore`` in ``<output>/bars``; rows without a key go to ``quarantine``."""
     spark = feed.sparkSession
-    store = BarStore(spark, f"{output}/bars")
+    store, quarantine = BarStore(spark, f"{output}/bars"), Versions(spark, f"{output}/quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyless = batch.where(f"NOT ({HAS_KEY})")
         together(
             spark,
             lambda: store.update(batch),
-            lambda: append_batch(keyless, f"{output}/quarantine", batch_id),
+            lambda: quarantine.append_batch(keyless, batch_id),
         )
 
     return for_each_batch(feed, handle, output, every)
@@ -56,6 +56,7 @@ def append_scaled_bars(
 ) -> StreamingQuery:
     """Append each message once to ``<output>/bars``, scaled with saved statistics."""
     scaler = Scaler.load(feed.sparkSession, scaler_folder).stored()
+    scaled_bars = Versions(feed.sparkSession, f"{output}/bars")
     messages = (
         feed.where(HAS_KEY)
         .selectExpr("bar_id", *BAR_KEY, *MEASURES, "close AS raw_close")
@@ -63,7 +64,7 @@ def append_scaled_bars(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(scaler.standardize(materialize(batch)), f"{output}/bars", batch_id)
+        scaled_bars.append_batch(scaler.standardize(materialize(batch)), batch_id)
 
     return for_each_batch(messages, handle, output, every)
 

@@ -12,7 +12,8 @@ from barcast.operators.scaling import Scaler
 from barcast.sources.keyed_table import KeyedTable
 from barcast.streaming.runner import for_each_batch, start
 
-_DATED_SCHEMA = """file_id bigint, line_no bigint, symbol string, date date, high double, low double,
+_DATED_SCHEMA = """
+    file_id bigint, line_no bigint, symbol string, date date, high double, low double,
     open double, close double, volume double, adj_close double, date_range double"""
 
 
@@ -44,7 +45,7 @@ def read_dated_bars(spark: SparkSession, output: str) -> DataFrame:
 
 
 def running_statistics(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``fit_running_scaler`` keeps; ``Scaler.from_table`` loads any version of it."""
+    """The table that ``fit_running_scaler`` keeps; ``Scaler.from_table`` loads its versions."""
     return KeyedTable(spark, f"{output}/statistics", STATISTICS_KEY)
 
 

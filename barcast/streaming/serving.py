@@ -9,7 +9,7 @@ from barcast.operators.joins import Lookup
 from barcast.operators.requests import answer_requests
 from barcast.runtime import materialize, together
 from barcast.sources.keyed_table import KeyedTable
-from barcast.sources.versions import append_batch
+from barcast.sources.versions import Versions
 from barcast.streaming.runner import for_each_batch
 
 _LOSS_KEY = ("model_id", "date")
@@ -19,15 +19,16 @@ def answer_live_requests(
     requests: DataFrame, models: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each request once: to ``<output>/predictions``, or with its reason to ``errors``."""
+    spark = requests.sparkSession
+    predictions = Versions(spark, f"{output}/predictions")
+    errors = Versions(spark, f"{output}/errors")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answers = materialize(batch)
-        predictions = answers.where("status = 'ok'").drop("status")
-        errors = answers.where("status != 'ok'").drop("prediction")
+        answers, is_ok = materialize(batch), F.expr("status = 'ok'")
         together(
-            requests.sparkSession,
-            lambda: append_batch(predictions, f"{output}/predictions", batch_id),
-            lambda: append_batch(errors, f"{output}/errors", batch_id),
+            spark,
+            lambda: predictions.append_batch(answers.where(is_ok).drop("status"), batch_id),
+            lambda: errors.append_batch(answers.where(~is_ok).drop("prediction"), batch_id),
         )
 
     distinct = answer_requests(requests, models).dropDuplicates(["request_id"])
@@ -40,7 +41,11 @@ def daily_losses(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def track_serving_loss(
-    requests: DataFrame, reports: DataFrame, models: DataFrame, output: str, every: str | None = None
+    requests: DataFrame,
+    reports: DataFrame,
+    models: DataFrame,
+    output: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each model's daily loss against the closes reported so far.
 
@@ -63,7 +68,8 @@ def track_serving_loss(
             F.expr("max_by(close, report_id) AS close"),
         )
         .where("model_id IS NOT NULL AND report_id IS NOT NULL")
-        .select(*_LOSS_KEY, "request_id", F.when(all_finite("close"), squared_error()).alias("error"))
+        .withColumn("error", F.when(all_finite("close"), squared_error()))
+        .select(*_LOSS_KEY, "request_id", "error")
     )
 
     def handle(batch: DataFrame, _: int) -> None:

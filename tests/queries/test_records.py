@@ -83,7 +83,8 @@ def test_resharding_keeps_every_readable_record(spark, tables):
     shards = grouped(rows_of(records.record_files_reshard(spark, tables.folder)), "subset")
     assert shards.keys() == set(SUBSETS)
     for subset, rows in shards.items():
-        payloads = [p for file in tables.files if file["subset"] == subset for p in file["payloads"]]
+        files = [file for file in tables.files if file["subset"] == subset]
+        payloads = [payload for file in files for payload in file["payloads"]]
         assert {row["shard"]: row["file_name"] for row in rows} == {
             shard: f"{subset}-0000{shard}-of-00004.tfrecord" for shard in range(4)
         }

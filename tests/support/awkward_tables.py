@@ -134,7 +134,8 @@ def csv_lines(rng: random.Random) -> list[dict]:
 
     fields = ["1.", ".5", "+3", " 4 ", "5E1", "-6e-1"]
     bad_dates = ["2020-02-30", "0000-01-01", " 2020-01-01", "2020-01-01 00:00", "20-1-1", ""]
-    bad_numbers = ["", "NaN", "inf", "1d", "1e38", "1e999", '"1"', "\t1", "1\u2028", "\u0663", "N/A"]
+    bad_numbers = ["", "NaN", "inf", "1d", "1e38", "1e999", '"1"']
+    bad_numbers += ["\t1", "1\u2028", "\u0663", "N/A"]
     odd_lines = [
         *("", "   ", "\t", HEADER, "x" * 5000, "2020-01-01,1,2,3,4,5", "2020-01-01,1,2,3,4,5,6,"),
         *(",".join([date, *fields]) for date in ["2019-3-4", "2019-03-04", *bad_dates]),

@@ -45,7 +45,8 @@ def joined_values(model: dict, samples: list[dict]) -> np.ndarray:
     def sigmoid(x):
         return 1 / (1 + np.exp(-np.clip(x, -700, 700)))
 
-    steps = np.array([[sample[name] for name in HISTORIES] for sample in samples]).transpose(2, 0, 1)
+    histories = np.array([[sample[name] for name in HISTORIES] for sample in samples])
+    steps = histories.transpose(2, 0, 1)
     for layer, units in (("past_1", 32), ("past_2", 16)):
         kernel = np.reshape(model[f"{layer}_kernel"], (-1, 4 * units))
         recurrent = np.reshape(model[f"{layer}_recurrent"], (units, 4 * units))
@@ -131,7 +132,8 @@ class Tables:
             result = database.sql(query)
             return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
-    def series(self, messages: list[dict]) -> dict[str, list[dict]]:
+    @staticmethod
+    def series(messages: list[dict]) -> dict[str, list[dict]]:
         """Per symbol, the highest message of each time, in time order."""
         keyed = [row for row in messages if row["symbol"] is not None and row["ts"] is not None]
         in_order = sorted(keyed, key=lambda row: (row["ts"], row["bar_id"]))

@@ -125,7 +125,7 @@ def _fields(data: bytes) -> list[tuple[int, int, bytes | int]]:
         if wire_type == 0:
             value, at = _read_varint(data, at)
         else:
-            size, at = _read_varint(data, at) if wire_type == 2 else (8 if wire_type == 1 else 4, at)
+            size, at = _read_varint(data, at) if wire_type == 2 else ({1: 8, 5: 4}[wire_type], at)
             if at + size > len(data):
                 raise ValueError("cut off")
             value, at = data[at : at + size], at + size
