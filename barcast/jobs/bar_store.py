@@ -5,7 +5,7 @@ step recomputes from stored bars rather than adding differences, so an update th
 or that comes twice, is simply run again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.bars import BAR_KEY, HAS_KEY, current_messages, is_clean, roll_up_days
@@ -16,23 +16,11 @@ from barcast.sources.keyed_table import KeyedTable
 PERIOD_KEY = ("symbol", "period")
 
 
-def period_lookup(periods: DataFrame) -> Lookup:
-    """Prepare rows keyed by symbol and period for ``BarStore.read_periods``."""
-    first, last = F.expr("unix_date(min(period))"), F.expr("unix_date(max(period))")
-    return Lookup.of(periods, PERIOD_KEY, first=first, last=last)
-
-
-def period_range(periods: Lookup) -> Column:
-    """A filter on ``period`` that reaches the Parquet scan and skips older and newer data."""
-    first, last = (periods.metrics[end] or 0 for end in ("first", "last"))
-    return F.expr(f"period BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})")
-
-
 class BarStore:
     """The current message of every symbol and time, grouped into days, weeks or months."""
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
-        self.table = KeyedTable(spark, folder, ["period", *BAR_KEY])
+        self.table = KeyedTable(spark, folder, ["period", *BAR_KEY], clustered=True)
         start = "date(ts)" if period == "day" else f"trunc(date(ts), '{period}')"
         self._period = f"{start} AS period"
 
@@ -41,18 +29,19 @@ class BarStore:
 
     def read_periods(self, periods: Lookup) -> DataFrame:
         """The stored messages of some periods, with the lookup's own columns."""
-        return periods.attach(self.table.read().where(period_range(periods)))
+        return periods.attach(self.table.read())
 
     def update(self, feed: DataFrame) -> Lookup:
         """Merge in the messages that outrank the stored ones.
 
         Returns the periods that the feed touches, with the ``first_ts`` and ``last_ts`` touched.
         """
-        touched = period_lookup(
+        periods = (
             feed.where(HAS_KEY)
             .groupBy("symbol", F.expr(self._period))
             .agg(F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"))
         )
+        touched = Lookup.of(periods, PERIOD_KEY)
         arrived = current_messages(feed).selectExpr("*", self._period)
         if self.table.exists():
             outranked = "new.symbol = old.symbol AND new.ts = old.ts AND new.bar_id <= old.bar_id"

@@ -1,28 +1,20 @@
 """History windows that follow a bar feed."""
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.jobs.bar_store import PERIOD_KEY, BarStore, period_lookup, period_range
+from barcast.jobs.bar_store import PERIOD_KEY, BarStore
 from barcast.operators.bars import BAR_KEY, is_clean
 from barcast.operators.joins import Lookup
 from barcast.operators.ranking import with_positions
 from barcast.operators.windows import with_histories
+from barcast.runtime import together
 from barcast.schema import HISTORY_LENGTH, MEASURES, SAMPLE_COLUMNS, SERIES
 from barcast.sources.keyed_table import KeyedTable
 
 _WINDOW_KEY = ("period", *BAR_KEY)
 
 
-class Refresh(NamedTuple):
-    """The version that an update started from, and the periods outside which it changed nothing."""
-
-    since: int
-    within: Column
-
-
 class WindowStore:
     """The unscaled sample of every clean bar with a full history, equal to a full rebuild.
 
@@ -40,22 +32,21 @@ class WindowStore:
     def read(self) -> DataFrame:
         return self.windows.read().drop("period")
 
-    def changes(self, refresh: Refresh) -> DataFrame:
-        """The windows that the latest update inserted, updated or deleted."""
-        return self.windows.changes_since(*refresh).drop("period")
+    def changes_since(self, version: int) -> DataFrame:
+        """The windows that have been inserted, updated or deleted since a version."""
+        return self.windows.changes_since(version).drop("period")
 
-    def update(self, feed: DataFrame) -> Refresh | None:
-        """Take in newly received messages. The first call builds the table and returns None."""
+    def update(self, feed: DataFrame) -> int:
+        """Take in newly received messages and return the number of the resulting version."""
         touched = self.bars.update(feed)
         weeks = self.bars.read_periods(touched).groupBy(*PERIOD_KEY)
-        self.weeks.merge(weeks.agg(F.count_if(is_clean()).alias("n_bars")))
-        previous = self.windows.versions.latest()
-        if previous is None:
-            self._build()
-            return None
-        nearby = self._weeks_near(touched)
-        self._repair(nearby)
-        return Refresh(previous.number, period_range(nearby))
+        counts = weeks.agg(F.count_if(is_clean()).alias("n_bars"))
+        if self.windows.exists():
+            self.weeks.merge(counts)
+            self._repair(self._weeks_near(touched))
+        else:
+            together(feed.sparkSession, lambda: self.weeks.merge(counts), self._build)
+        return self.windows.versions.get().number
 
     def _build(self) -> None:
         bars = self.bars.table.read().where(is_clean()).select(*_WINDOW_KEY, *MEASURES)
@@ -71,7 +62,7 @@ class WindowStore:
         start, end = F.expr("bars_so_far - n_bars"), F.col("bars_so_far")
         bars_since = start - F.max(F.when(is_touched, end)).over(forward)
         bars_until = F.min(F.when(is_touched, start)).over(backward) - end
-        return period_lookup(
+        nearby = (
             self.weeks.read()
             .join(touched.table, list(PERIOD_KEY), "left")
             .withColumn("bars_so_far", F.sum("n_bars").over(forward))
@@ -80,6 +71,7 @@ class WindowStore:
             .where(f"distance < {self.length}")
             .select(*PERIOD_KEY, "first_ts", "last_ts", "touched_before")
         )
+        return Lookup.of(nearby, PERIOD_KEY)
 
     def _repair(self, nearby: Lookup) -> None:
         """Rewrite the windows whose span holds a touched time, and delete those that are gone.

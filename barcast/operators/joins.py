@@ -1,9 +1,10 @@
 """Join rows with values that exist once per key, however skewed the keys are."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -18,26 +19,39 @@ _SALTS = "_salts"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, and its measured size."""
+    """A stored table with one row per key, its measured size, and the range of its date keys."""
 
     table: DataFrame
     keys: Sequence[str]
     n_bytes: int
-    metrics: dict = field(default_factory=dict)
+    date_range: str
 
     @classmethod
-    def of(cls, per_key: DataFrame, keys: Sequence[str], **metrics: Column) -> "Lookup":
-        """Compute ``per_key`` once, measuring it and taking any further ``metrics`` on the way."""
-        size = F.expr(f"coalesce(sum({_row_bytes(per_key.schema)}), 0)")
-        table, observed = materialize_observed(per_key, n_bytes=size, **metrics)
-        return cls(table, keys, observed.pop("n_bytes"), observed)
+    def of(cls, per_key: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """Compute ``per_key`` once, measuring it on the way."""
+        metrics = {"n_bytes": f"coalesce(sum({_row_bytes(per_key.schema)}), 0)"}
+        dates = [name for name, kind in per_key.dtypes if name in keys and kind == "date"]
+        for key, end in product(dates, ("min", "max")):
+            metrics[f"{end}_{key}"] = f"coalesce(unix_date({end}(`{key}`)), 0)"
+        table, seen = materialize_observed(
+            per_key, **{name: F.expr(metric) for name, metric in metrics.items()}
+        )
+        ranges = [
+            f"(`{key}` IS NULL OR `{key}` BETWEEN date_from_unix_date({seen[f'min_{key}']})"
+            f" AND date_from_unix_date({seen[f'max_{key}']}))"
+            for key in dates
+        ]
+        return cls(table, keys, seen["n_bytes"], " AND ".join(ranges))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add each key's columns to its rows, by an inner or left join. Null keys match.
 
         A table within ``BROADCAST_BYTES`` is broadcast. A larger one is shuffled, with the rows of
         frequent keys salted over many tasks. Without keys, its one row is added as constants.
+        An inner join also filters by the range of dates, so that a scan can skip other periods.
         """
+        if self.date_range and how == "inner":
+            rows = rows.where(self.date_range)
         if not self.keys:
             only_row = self.table.select(F.struct("*")).scalar()
             return rows.withColumn("_only", only_row).select("*", "_only.*").drop("_only")

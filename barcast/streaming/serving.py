@@ -53,7 +53,7 @@ def track_serving_loss(
     newest report. A stream-stream join could not take a match back when a correction arrives.
     """
     spark = requests.sparkSession
-    matches = KeyedTable(spark, f"{output}/matches", [*_LOSS_KEY, "request_id"])
+    matches = KeyedTable(spark, f"{output}/matches", ["date", "model_id", "request_id"])
     losses = daily_losses(spark, output)
     answers = (
         answer_requests(requests, models)
@@ -74,15 +74,13 @@ def track_serving_loss(
 
     def handle(batch: DataFrame, _: int) -> None:
         revised = materialize(batch)
-        first_day = F.expr("coalesce(unix_date(min(date)), 0)")
         touched, _ = together(
             spark,
-            lambda: Lookup.of(revised.select(*_LOSS_KEY).distinct(), _LOSS_KEY, first=first_day),
+            lambda: Lookup.of(revised.select(*_LOSS_KEY).distinct(), _LOSS_KEY),
             lambda: matches.merge(revised),
         )
-        recent = matches.read().where(f"date >= date_from_unix_date({touched.metrics['first']})")
         days = (
-            touched.attach(recent)
+            touched.attach(matches.read())
             .groupBy(*_LOSS_KEY)
             .agg(F.count("error").alias("n_requests"), F.avg("error").alias("mse"))
         )

@@ -20,6 +20,7 @@ from barcast.plans.deliveries_sql import CSV_ORDER_AUDIT
 from barcast.plans.training_sql import EARLY_STOPPING_REPLAY
 from barcast.reports import csv_audit
 from barcast.reports.training_logs import replay_early_stopping
+from barcast.runtime import materialize
 from barcast.sources.tables import load_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import bar, plan_of, table
@@ -74,6 +75,13 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch, h
     assert _largest_share(salted) < 0.4
 
 
+def test_a_lookup_by_date_pushes_its_range_into_the_scan(spark):
+    days = spark.range(90).selectExpr("date_add('2020-01-01', int(id)) AS date")
+    found = attach(materialize(days), days.where("month(date) = 2"), ["date"])
+    assert "GreaterThanOrEqual(date,2020-02-01)" in plan_of(found)
+    assert found.count() == 29
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_first_rows_per_key(skewed, limit):
     ranked = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id) AS rank")

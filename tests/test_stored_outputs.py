@@ -41,13 +41,15 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
 
 
 def test_merges_hold_through_folding_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(keyed_table, "FOLD_FACTOR", 2)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     merges = [dict(a=1, b=1, z=0), dict(a=0, c=2), dict(b=3, y=0), dict(c=0), dict(d=5), dict(c=6)]
     for changes in merges:
         table.merge(_pairs(spark, **changes), delete_where="value = 0")
         expected = {key: value for key, value in {**expected, **changes}.items() if value}
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert [generation for _, generation in table.versions.get().details["changes"]] == [2, 0]
+    assert sorted(table.changes_since(3).collect()) == [("c", "update", 6), ("d", "insert", 5)]
     table.compact()
     assert sorted(table.read().collect()) == sorted(expected.items())
     assert dict(table.read(version=2).collect()) == {"b": 1, "c": 2}
