@@ -33,10 +33,6 @@ N_WEIGHTS = _ENDS[-1]
 
 _BLOCK_ROWS = 128
 
-# glibc returns freed memory to the system until it has seen a larger block freed. Showing it one
-# spares every batch the page faults of getting its work arrays back, a third of the running time.
-np.empty(30 << 20, np.uint8)
-
 
 class _Trace(NamedTuple):
     """A recurrent layer's values by step, with samples along the last axis."""

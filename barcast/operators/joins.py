@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from barcast.runtime import materialize_observed
 
 BROADCAST_BYTES = 64 << 20
-MAX_HOT_KEYS = 4096
+MAX_HOT_KEYS = 65_536
 
 _SALT = "_salt"
 _SALTS = "_salts"

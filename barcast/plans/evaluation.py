@@ -64,4 +64,4 @@ def approx_error_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sampled_loss_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest model's loss per subset from a seeded tenth of the samples, 100 at least."""
     model = newest_model(inputs.saved_models(spark, sf_dir))
-    return errors.estimate_loss(inputs.samples(spark, sf_dir), model)
+    return errors.estimate_loss(inputs.record_files(spark, sf_dir), model)

@@ -16,6 +16,7 @@ from barcast.operators.samples import RECORD_KEY, random_draw, with_random_posit
 from barcast.operators.splits import QUANTILE_ACCURACY
 from barcast.runtime import materialize
 from barcast.schema import HISTORIES, INPUTS
+from barcast.sources.record_source import read_samples
 
 _ABS_ERROR = "abs(prediction - label) AS abs_error"
 
@@ -115,20 +116,22 @@ def calibrated_intervals(samples: DataFrame, model: Forecaster, coverage: float
 
 
 def estimate_loss(
-    samples: DataFrame, model: Forecaster, one_in: int = 10, at_least: int = 100, seed: int = 0
+    files: DataFrame, model: Forecaster, one_in: int = 10, at_least: int = 100, seed: int = 0
 ) -> DataFrame:
-    """Each subset's loss on an exact, repeatable random share of its samples.
+    """Each subset's loss on an exact, repeatable random share of the samples in its files.
 
     Only the keys are ranked, to find each subset's last draw. Samples beyond it are dropped where
     they are read, before any shuffle and before the network.
     """
     wanted = f"least(n_rows, greatest({at_least}, (n_rows + {one_in - 1}) div {one_in}))"
     draw = F.struct(random_draw(["subset"], RECORD_KEY, seed).alias("draw"), *RECORD_KEY)
+    keys = read_samples(files, model.history_length, keep=[])
     last_draws = (
-        with_random_positions(samples.select("subset", *RECORD_KEY), ["subset"], RECORD_KEY, seed)
+        with_random_positions(keys, ["subset"], RECORD_KEY, seed)
         .where(f"position + 1 = {wanted}")
         .select("subset", F.col("n_rows").alias("n_samples"), draw.alias("last_draw"))
     )
+    samples = read_samples(files, model.history_length)
     drawn = attach(samples, last_draws, ["subset"]).where(draw <= F.col("last_draw"))
     return (
         balanced(drawn, RECORD_KEY)

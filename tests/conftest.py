@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.brute_force import Tables
 
+# The tests run thousands of tiny jobs, none of which lives long enough to repay deep optimisation.
+_QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -28,6 +31,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

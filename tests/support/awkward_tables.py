@@ -14,6 +14,7 @@ from barcast.model.network import SHAPES
 from barcast.schema import CSV_NAMES, HISTORIES, MEASURES
 from barcast.sources.tables import SCHEMAS
 from tests.support import wire
+from tests.support.brute_force import parse_body
 
 NAN, INF = math.nan, math.inf
 LONG_SYMBOL = "Ø+~/" * 60
@@ -36,14 +37,17 @@ def as_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
-def write_awkward_tables(folder: Path, empty: bool = False) -> None:
-    """Write every source table. With ``empty``, only the models have rows."""
+def write_awkward_tables(folder: Path, plenty: bool = False, empty: bool = False) -> None:
+    """Write every source table.
+
+    ``plenty`` adds enough sound rows to learn from. With ``empty``, only the models have rows.
+    """
     rng = random.Random(7)
-    requests = serving_requests(rng)
+    requests = serving_requests(rng, plenty)
     tables = {
         "price_bars": price_bars(rng),
-        "csv_lines": csv_lines(rng),
-        "record_files": record_files(rng),
+        "csv_lines": csv_lines(rng, plenty),
+        "record_files": record_files(rng, plenty),
         "saved_models": saved_models(rng),
         "serving_requests": requests,
         "realized_closes": realized_closes(rng, requests),
@@ -118,7 +122,7 @@ def price_bars(rng: random.Random) -> list[dict]:
     return rows + rng.sample(rows, 40) + [rows[5]] * 100 + [rows[-1]]
 
 
-def csv_lines(rng: random.Random) -> list[dict]:
+def csv_lines(rng: random.Random, plenty: bool) -> list[dict]:
     rows, ids = [], itertools.count(-1)
 
     def prices(start: dt.date, count: int, days: int = 1) -> list[str]:
@@ -164,6 +168,8 @@ def csv_lines(rng: random.Random) -> list[dict]:
     patchy[7]["symbol"], patchy[8]["file_role"] = "ONE", "test"
     patchy[9]["delivered_at"] = dt.datetime(2015, 1, 1)
     patchy[10]["delivered_at"] = dt.datetime(2022, 1, 1)
+    if plenty:
+        deliver("LONG", "train", [HEADER, *prices(dt.date(2016, 1, 1), 1600)])
     return rows
 
 
@@ -173,7 +179,7 @@ def sample_values(rng: random.Random) -> dict[str, list[float]]:
     return {name: [rng.gauss(level, 0.1) for _ in range(n)] for name, n in lengths.items()}
 
 
-def record_files(rng: random.Random) -> list[dict]:
+def record_files(rng: random.Random, plenty: bool) -> list[dict]:
     def features(**changes: bytes | None) -> list[tuple[str, bytes]]:
         sound = {name: wire.floats(*values) for name, values in sample_values(rng).items()}
         return [item for item in {**sound, **changes}.items() if item[1] is not None]
@@ -202,7 +208,7 @@ def record_files(rng: random.Random) -> list[dict]:
     ]
     copied = samples(9)
     contents = [
-        ("train", samples(120)),
+        ("train", samples(1000 if plenty else 120)),
         ("train", copied),
         ("train", copied),
         ("train", wire.framed(*oddities) + samples(3)),
@@ -242,7 +248,7 @@ def saved_models(rng: random.Random) -> list[dict]:
     return [{"model_id": n, **w} for n, w in ((3, first), (5, second), (8, first), (13, second))]
 
 
-def serving_requests(rng: random.Random) -> list[dict]:
+def serving_requests(rng: random.Random, plenty: bool) -> list[dict]:
     def body(indent: int | None = None, **changes) -> str:
         instance = {**sample_values(rng), **changes}
         return json.dumps({k: v for k, v in instance.items() if v is not ...}, indent=indent)
@@ -260,7 +266,7 @@ def serving_requests(rng: random.Random) -> list[dict]:
         f" \n{body(indent=2, open=[1], note={'open': []})}\t",
     ]
     asked = [(13, text) for text in odd_bodies] + [(None, body()), (4, body()), (4, None)]
-    asked += [(rng.choice([3, 5, 13, 13]), body()) for _ in range(40)]
+    asked += [(rng.choice([3, 5, 13, 13]), body()) for _ in range(400 if plenty else 40)]
     rows = [
         {"request_id": number, "model_id": model_id, "requested_at": _some_time(rng), "body": text}
         for number, (model_id, text) in enumerate(asked)
@@ -269,8 +275,10 @@ def serving_requests(rng: random.Random) -> list[dict]:
 
 
 def realized_closes(rng: random.Random, requests: list[dict]) -> list[dict]:
-    ids = sorted({request["request_id"] for request in requests})
-    reported = [(request_id, rng.gauss(0, 1)) for request_id in [*ids[:-4], ids[-1], 999]]
+    """A close lies near its request's open, so that there is something to learn."""
+    opens = {row["request_id"]: (parse_body(row["body"]) or {}).get("open") for row in requests}
+    ids = sorted(opens)
+    reported = [(n, rng.gauss(opens.get(n) or 0, 0.1)) for n in [*ids[:-4], ids[-1], 999]]
     reported += zip(rng.sample(ids, 24), itertools.cycle([None, NAN, 0.5]))
     rows = [
         {"report_id": n, "request_id": request_id, "reported_at": _some_time(rng), "close": close}
