@@ -13,7 +13,12 @@ from barcast.jobs.dated_export import export_dated_bars
 from barcast.jobs.fit_transform import Route, fit_and_transform
 from barcast.jobs.quarantine import InvalidInput, validate_feed
 from barcast.jobs.record_files import reshard
-from barcast.jobs.sample_export import export_feed_samples, export_window_samples, verify_export
+from barcast.jobs.sample_export import (
+    export_feed_samples,
+    export_window_samples,
+    exported_folder,
+    verify_export,
+)
 from barcast.jobs.serving import export_newest_instances, predict_instance_files, predict_requests
 from barcast.jobs.training import NoSamples, TrainingFolders, subset_files, train_from_files
 from barcast.model.optimizer import TrainingOptions
@@ -21,8 +26,8 @@ from barcast.model.registry import Forecaster
 from barcast.reports.record_audit import audit_files, inspect_records
 from barcast.runtime import scratch_scope
 from barcast.schema import HISTORY_LENGTH, SERIES, SUBSETS
-from barcast.sources.record_listing import list_record_files
 from barcast.sources.record_sink import SUFFIX
+from barcast.sources.record_source import list_record_files
 from barcast.sources.tables import SCHEMAS
 from barcast.sources.versions import publish_table, published_path
 
@@ -79,7 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--prefix", default="bars")
     sub.add_argument("--suffix", default=SUFFIX)
 
-    sub = command(_train, *SUBSETS, "model-dir", "log-dir", history=True, strict=True)
+    sub = command(_train, "model-dir", "log-dir", history=True, strict=True)
+    sub.add_argument("--export", metavar="PATH", help="a sample export that holds all subsets")
+    for subset in SUBSETS:
+        sub.add_argument(f"--{subset}", metavar="PATTERN", help="instead of an export's files")
     sub.add_argument("--checkpoint-dir", metavar="PATH", help="makes the run resumable")
     sub.add_argument("--workers", type=int, help="by default chosen from the number of samples")
     trainer_options(sub, TrainingOptions())
@@ -157,10 +165,11 @@ def _export_dated(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train the forecaster on TFRecord samples, save it and report its test loss."""
+    if not (args.export or args.train and args.val and args.test):
+        raise SystemExit("barcast train: give --export, or all of --train, --val and --test")
+    sources = [getattr(args, name) or exported_folder(spark, args.export, name) for name in SUBSETS]
     folders = TrainingFolders(args.model_dir, args.log_dir, args.checkpoint_dir)
-    result = train_from_files(
-        spark, args.train, args.val, args.test, folders, _options(args), args.workers, args.strict
-    )
+    result = train_from_files(spark, *sources, folders, _options(args), args.workers, args.strict)
     run = result.progress
     print(f"best epoch {run.best_epoch} of {run.epoch}, test loss {result.test_loss}")
 

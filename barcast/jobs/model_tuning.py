@@ -25,7 +25,7 @@ from barcast.sources.versions import publish_table
 
 def weight_gradients(train: DataFrame, model: Forecaster) -> DataFrame:
     """One row per weight, with the partial derivative of the loss over all train samples."""
-    evaluation = FullBatch.of(train, RECORD_KEY).evaluate(model)
+    evaluation = FullBatch.of(train).evaluate(model)
     if evaluation is None:
         raise NoSamples("there are no train samples")
     named = network.tensors(model.weights)
@@ -45,7 +45,7 @@ def continue_full_batch(
     """Take whole-data Adam steps, save the result, and return the losses after each step."""
     spark = samples.sparkSession
     curve, trained = [], None
-    for step, evaluation in enumerate(FullBatch.of(samples, RECORD_KEY).descend(model, steps)):
+    for step, evaluation in enumerate(FullBatch.of(samples).descend(model, steps)):
         curve.append((step, evaluation.loss, evaluation.val_loss))
         trained = evaluation.model
     if trained is None:
@@ -58,7 +58,7 @@ def fit_linear_baseline(
     train: DataFrame, held_out: DataFrame, weights_folder: str, penalty: float = PENALTY
 ) -> DataFrame:
     """Fit a ridge regression on the network's inputs, save it, and predict the held-out samples."""
-    linear = fit_ridge(train, RECORD_KEY, penalty)
+    linear = fit_ridge(train, penalty)
     if linear is None:
         raise NoSamples("there are no train samples")
     length = len(linear.weights) // len(HISTORIES)
@@ -78,11 +78,11 @@ def adapt_output_layer(
     train: DataFrame, test: DataFrame, model: Forecaster, new_id: int, model_folder: str
 ) -> DataFrame:
     """Refit only the output layer, save the result, and predict the test samples with both."""
-    refitted = refit_output_layer(model, train, RECORD_KEY)
+    refitted = refit_output_layer(model, train)
     if refitted is None:
         raise NoSamples("there are no train samples")
     replace(refitted, model_id=new_id).save(train.sparkSession, model_folder, parent=model.model_id)
-    return _before_and_after(balanced(test, RECORD_KEY), model, refitted, *RECORD_KEY)
+    return _before_and_after(test, model, refitted, *RECORD_KEY)
 
 
 def finetune_on_feedback(

@@ -10,15 +10,18 @@ from barcast.operators.forecasts import newest_inputs
 from barcast.operators.requests import answer_requests
 from barcast.runtime import materialize, together
 from barcast.schema import HISTORY_LENGTH
-from barcast.sources.versions import publish_json_lines
+from barcast.sources.versions import publish_json_lines, publish_table
 
 
 def export_newest_instances(
     feed: DataFrame, output: str, history_length: int = HISTORY_LENGTH
 ) -> DataFrame:
-    """Publish one JSON instance per symbol, for its newest bar; return them with symbol and ts."""
+    """Publish one JSON instance per symbol, for its newest bar.
+
+    An instance doesn't name its bar, so ``<output>/table`` holds them with their symbol and time.
+    """
     inputs = newest_inputs(current_bars(feed), history_length)
-    instances = materialize(inputs.select("symbol", "ts", *instance_fields()))
+    instances = publish_table(inputs.select("symbol", "ts", *instance_fields()), f"{output}/table")
     publish_json_lines(instances.drop("symbol", "ts"), output)
     return instances
 

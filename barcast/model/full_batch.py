@@ -1,6 +1,6 @@
 """Exact whole-data gradients, in double precision. They don't depend on how data is divided."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -12,8 +12,7 @@ from barcast.model import network
 from barcast.model.matrices import sample_matrix, sum_over
 from barcast.model.optimizer import Adam, TrainingOptions, summed_error
 from barcast.model.registry import Forecaster
-from barcast.model.scoring import balanced
-from barcast.runtime import checkpoint, task_count
+from barcast.runtime import checkpoint
 from barcast.schema import SAMPLE_COLUMNS
 
 
@@ -28,13 +27,13 @@ class Evaluation(NamedTuple):
 
 @dataclass(frozen=True)
 class FullBatch:
-    """Train and val samples, spread evenly for passes over all of them."""
+    """Train and val samples, for passes over all of them."""
 
     rows: DataFrame
 
     @classmethod
-    def of(cls, samples: DataFrame, identity: Sequence[str]) -> "FullBatch":
-        used = balanced(samples.where("subset IN ('train', 'val')"), identity)
+    def of(cls, samples: DataFrame) -> "FullBatch":
+        used = samples.where("subset IN ('train', 'val')")
         return cls(used.selectExpr("subset = 'train' AS is_train", *SAMPLE_COLUMNS))
 
     def evaluate(self, model: Forecaster) -> Evaluation | None:
@@ -50,7 +49,7 @@ class FullBatch:
             val_error = summed_error(weights, val, model.history_length)
             return np.concatenate([[len(train), error, len(val), val_error], gradient])
 
-        total = sum_over(self.rows, sums, task_count(self.rows.sparkSession))
+        total = sum_over(self.rows, sums)
         if total is None or not total[0]:
             return None
         n_train, error, n_val, val_error = total[:4].tolist()

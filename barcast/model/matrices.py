@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.runtime import ship_package
+from barcast.runtime import ship_package, task_count
 from barcast.schema import SAMPLE_COLUMNS
 
 # No task, nor the application's main process, adds up more partial results than this.
@@ -38,14 +38,15 @@ def sample_matrix(samples: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def sum_over(
-    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], partitions: int
+    rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], partitions: int | None = None
 ) -> np.ndarray | None:
     """Add up a vector of fixed size over all batches of ``rows``; None if there are no rows.
 
-    ``partitions`` is an upper bound on those of ``rows``. Their sums are combined in a tree, and
-    in partition order, so that a repeated run gives the same bits.
+    At most ``partitions`` tasks make partial sums. These are combined in a tree, and in partition
+    order, so that a repeated run gives the same bits.
     """
     ship_package(rows.sparkSession)
+    partitions = partitions or task_count(rows.sparkSession)
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(summand(batch).astype(np.float64) for batch in batches if batch.num_rows)
@@ -57,7 +58,7 @@ def sum_over(
         total = _add(partials.to_pylist())
         return pa.table({"part": [key[0].as_py()], "total": [total.tobytes()]})
 
-    partials = rows.mapInArrow(add_batches, _PARTIAL_SCHEMA)
+    partials = rows.coalesce(partitions).mapInArrow(add_batches, _PARTIAL_SCHEMA)
     while partitions > FAN_IN:
         groups = partials.withColumn("parent", F.expr(f"part div {FAN_IN}")).groupBy("parent")
         partials = groups.applyInArrow(add_group, _PARTIAL_SCHEMA)

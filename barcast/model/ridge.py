@@ -1,6 +1,6 @@
 """Ridge regression in one pass: tasks add up the normal equations, whose size is fixed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from barcast.model import network
 from barcast.model.matrices import sample_matrix, sum_over
 from barcast.model.registry import Forecaster
-from barcast.model.scoring import balanced
-from barcast.runtime import task_count
 from barcast.schema import HISTORIES, SAMPLE_COLUMNS
 
 PENALTY = 0.001
@@ -26,7 +24,6 @@ class LinearFit(NamedTuple):
 
 def fit_ridge(
     samples: DataFrame,
-    identity: Sequence[str],
     penalty: float = PENALTY,
     features: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> LinearFit | None:
@@ -41,8 +38,7 @@ def fit_ridge(
         columns = np.column_stack([np.ones(len(matrix)), features(matrix[:, :-1]), matrix[:, -1]])
         return (columns.T @ columns).ravel()
 
-    rows = balanced(samples, identity).select(*SAMPLE_COLUMNS)
-    total = sum_over(rows, products, task_count(samples.sparkSession))
+    total = sum_over(samples.select(*SAMPLE_COLUMNS), products)
     if total is None:
         return None
     moments = total.reshape(round(len(total) ** 0.5), -1) / total[0]
@@ -62,7 +58,7 @@ def linear_prediction(fit: LinearFit) -> Column:
 
 
 def refit_output_layer(
-    model: Forecaster, samples: DataFrame, identity: Sequence[str], penalty: float = PENALTY
+    model: Forecaster, samples: DataFrame, penalty: float = PENALTY
 ) -> Forecaster | None:
     """A copy of the model whose output layer is the ridge fit on what the other layers give."""
     weights = model.weights.astype(np.float64)
@@ -70,7 +66,7 @@ def refit_output_layer(
     def joined(inputs: np.ndarray) -> np.ndarray:
         return network.joined_values(weights, network.newest_steps(inputs, model.history_length))
 
-    fit = fit_ridge(samples, identity, penalty, joined)
+    fit = fit_ridge(samples, penalty, joined)
     if fit is None:
         return None
     refitted = weights.copy()

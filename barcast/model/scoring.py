@@ -16,10 +16,7 @@ from barcast.schema import INPUTS
 
 
 def balanced(samples: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Spread samples evenly before the network runs, so that one large file can't hold it up.
-
-    Moving a sample costs far less than scoring it.
-    """
+    """Spread stored samples evenly before the network runs; moving costs less than scoring."""
     return samples.repartition(task_count(samples.sparkSession), *identity)
 
 

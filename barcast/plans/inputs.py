@@ -57,12 +57,13 @@ def csv_folder(spark: SparkSession, sf_dir: str) -> str:
 def record_files(spark: SparkSession, sf_dir: str, *subsets: str) -> DataFrame:
     """The TFRecord files of the given subsets, by default of all."""
     archive = load_table(spark, sf_dir, "record_files").select("file_id", "subset", "content")
-    return spread(archive.where(F.col("subset").isin(*subsets)) if subsets else archive)
+    return archive.where(F.col("subset").isin(*subsets)) if subsets else archive
 
 
 def record_folder(spark: SparkSession, sf_dir: str) -> str:
     """A folder with the delivered TFRecord files, restored from their contents."""
-    return restore_record_files(record_files(spark, sf_dir), scratch_folder(spark, "records"))
+    archive = spread(record_files(spark, sf_dir))
+    return restore_record_files(archive, scratch_folder(spark, "records"))
 
 
 def samples(spark: SparkSession, sf_dir: str, *subsets: str) -> DataFrame:

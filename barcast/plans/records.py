@@ -12,8 +12,7 @@ from barcast.reports.record_audit import audit_files, feature_census, inspect_re
 from barcast.runtime import scratch_folder
 from barcast.schema import SAMPLE_COLUMNS
 from barcast.sources.archive import with_archive_ids
-from barcast.sources.record_listing import list_record_files
-from barcast.sources.record_source import read_samples, sample_features
+from barcast.sources.record_source import list_record_files, read_samples, sample_features
 from barcast.sources.tables import load_table
 
 _FEATURE_COLUMNS = ("feature", "kind", "n_values", "float_values", "int_values", "hex_values")
@@ -93,5 +92,4 @@ def epoch_shuffle(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _files_on_disk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    pattern = f"{inputs.record_folder(spark, sf_dir)}/subset=*"
-    return with_archive_ids(list_record_files(spark, pattern))
+    return with_archive_ids(list_record_files(spark, inputs.record_folder(spark, sf_dir)))

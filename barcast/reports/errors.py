@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barcast.functions.numeric import squared_error
 from barcast.model import network
 from barcast.model.registry import Forecaster
-from barcast.model.scoring import balanced, prediction, predictions, score_with_each
+from barcast.model.scoring import prediction, predictions, score_with_each
 from barcast.operators.joins import attach
 from barcast.operators.ranking import first_per_key, with_positions
 from barcast.operators.samples import RECORD_KEY, random_draw, with_random_positions
@@ -23,7 +23,7 @@ _ABS_ERROR = "abs(prediction - label) AS abs_error"
 
 def score_samples(samples: DataFrame, model: Forecaster) -> DataFrame:
     """Each sample's key, ``subset``, ``label`` and ``prediction``."""
-    return balanced(samples, RECORD_KEY).select(
+    return samples.select(
         *RECORD_KEY, "subset", F.col("close").alias("label"), prediction(model).alias("prediction")
     )
 
@@ -31,7 +31,7 @@ def score_samples(samples: DataFrame, model: Forecaster) -> DataFrame:
 def losses_by_subset(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Every model's mean squared error on every subset, from one pass over the samples."""
     return (
-        score_with_each(balanced(samples, RECORD_KEY), models)
+        score_with_each(samples, models)
         .groupBy("model_id", "subset")
         .agg(F.count("*").alias("n_samples"), F.avg(squared_error()).alias("mse"))
     )
@@ -41,7 +41,7 @@ def error_quantiles(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Sketched quantiles and the exact maximum of every model's absolute error, per subset."""
     error = F.expr("abs(prediction - close)")
     return (
-        score_with_each(balanced(samples, RECORD_KEY), models)
+        score_with_each(samples, models)
         .groupBy("model_id", "subset")
         .agg(
             F.count("*").alias("n_samples"),
@@ -74,8 +74,7 @@ def ablation_losses(samples: DataFrame, model: Forecaster) -> DataFrame:
     variants = [model, *(_without_input(model, name) for name in INPUTS)]
     losses = ", ".join(f"avg(pow(predicted[{index}] - close, 2))" for index in range(len(variants)))
     return (
-        balanced(samples, RECORD_KEY)
-        .select("close", predictions(variants).alias("predicted"))
+        samples.select("close", predictions(variants).alias("predicted"))
         .agg(F.expr("count(*) AS n_samples"), F.expr(f"array({losses}) AS losses"))
         .where("n_samples > 0")
         .select("*", F.posexplode(F.lit(list(INPUTS))).alias("index", "input_name"))
@@ -121,7 +120,7 @@ def estimate_loss(
     """Each subset's loss on an exact, repeatable random share of the samples in its files.
 
     Only the keys are ranked, to find each subset's last draw. Samples beyond it are dropped where
-    they are read, before any shuffle and before the network.
+    they are decoded, before the network runs.
     """
     wanted = f"least(n_rows, greatest({at_least}, (n_rows + {one_in - 1}) div {one_in}))"
     draw = F.struct(random_draw(["subset"], RECORD_KEY, seed).alias("draw"), *RECORD_KEY)
@@ -131,10 +130,9 @@ def estimate_loss(
         .where(f"position + 1 = {wanted}")
         .select("subset", F.col("n_rows").alias("n_samples"), draw.alias("last_draw"))
     )
-    samples = read_samples(files, model.history_length)
-    drawn = attach(samples, last_draws, ["subset"]).where(draw <= F.col("last_draw"))
     return (
-        balanced(drawn, RECORD_KEY)
+        attach(read_samples(files, model.history_length), last_draws, ["subset"])
+        .where(draw <= F.col("last_draw"))
         .withColumn("prediction", prediction(model))
         .groupBy("subset", "n_samples")
         .agg(F.count("*").alias("n_scored"), F.avg(squared_error()).alias("mse_estimate"))

@@ -9,11 +9,11 @@ from barcast.runtime import task_count
 from barcast.schema import SUBSETS
 from barcast.sources import files
 from barcast.sources.csv_files import role_folder, symbol_stem
-from barcast.sources.record_listing import EMPTY_NOTE
 from barcast.sources.record_sink import SUFFIX
+from barcast.sources.record_source import EMPTY_NOTE
 from barcast.sources.task_files import escape_name, write_files
 
-PART_LINES = 100_000
+PART_LINES = 10_000
 
 
 def restore_csv_files(lines: DataFrame, folder: str, part_lines: int = PART_LINES) -> str:

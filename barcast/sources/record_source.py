@@ -3,28 +3,29 @@
 The readers take a table of files. Either it has a ``content`` column with each file's bytes, or it
 comes from ``list_record_files``, and tasks stream the files whatever their size. Its other columns
 are repeated on every row that comes from the file. Both checksums of every record are verified,
-and a file is read up to its first fault.
+and a file is read up to its first fault. The records come out evenly spread over the tasks.
 """
 
-import io
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.functions.examples import decode_example, packed_floats
 from barcast.runtime import ship_package, task_count
 from barcast.schema import HISTORIES, HISTORY_LENGTH
 from barcast.sources.record_frames import FrameReader
-from barcast.sources.task_files import open_location
+from barcast.sources.record_pieces import in_pieces, open_file, uncut
 
 RECORD_FAULTS = ("not_example", "missing_feature", "wrong_shape", "not_finite")
 
-_WHOLE_FILE = {"start": 0, "end": None, "records_before": 0}
+# Spark's file sources skip zero-byte files, so a note named <file>.empty announces one.
+EMPTY_NOTE = ".empty"
+
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 10_000
 _SQL_TYPES = {"float": "float", "int64": "bigint", "bytes": "binary"}
@@ -54,7 +55,7 @@ class FixedFeature(NamedTuple):
 class _Entry(NamedTuple):
     """A readable record, or the end of a file, which has a status but no number or payload."""
 
-    file: int
+    piece: int
     record_no: int | None
     payload: bytes | None
     status: str | None = None
@@ -67,9 +68,20 @@ def sample_features(history_length: int = HISTORY_LENGTH) -> dict[str, FixedFeat
     return {**histories, "open": FixedFeature("float"), "close": FixedFeature("float")}
 
 
+def list_record_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``uri`` and ``length`` of every file that matches a pattern or lies below a folder."""
+    return file_uris(spark.read.load(pattern, "binaryFile", recursiveFileLookup=True))
+
+
+def file_uris(binary_files: DataFrame) -> DataFrame:
+    """Reduce a ``binaryFile`` scan or stream to a listing, so that it loads no file."""
+    uri = F.regexp_replace("path", rf"\{EMPTY_NOTE}$", "")
+    return binary_files.select(uri.alias("uri"), "length")
+
+
 def origin_columns(files: DataFrame) -> list[str]:
     """The columns of a table of files that the readers repeat on their rows."""
-    return [name for name in files.columns if name not in ("content", "span")]
+    return [name for name in files.columns if name not in ("content", "length")]
 
 
 def read_payloads(files: DataFrame) -> DataFrame:
@@ -226,44 +238,35 @@ def _map_entries(
     """Run ``columns``, which gives each output row's entry and the new columns, over all files."""
     ship_package(files.sparkSession)
     carried = files.select(origin_columns(files)).dtypes
-    if "content" not in files.columns:
-        # A listing puts files of like size together; dealing them out evens the tasks' loads.
-        files = files.repartition(task_count(files.sparkSession))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entries in _bundles(_entries(batch, records_per_file)):
                 owners, values = columns(entries)
-                sources = pa.array([entry.file for entry in owners], pa.int32())
+                sources = pa.array([entry.piece for entry in owners], pa.int32())
                 numbers = pa.array([entry.record_no for entry in owners], pa.int64())
                 origin = {name: batch[name].take(sources) for name, _ in carried}
                 yield pa.record_batch({**origin, "record_no": numbers, **values})
 
     origin_types = "".join(f"`{name}` {sql_type}, " for name, sql_type in carried)
-    return files.mapInArrow(read, f"{origin_types}record_no bigint, {added}")
-
-
-def _entries(batch: pa.RecordBatch, records_per_file: int | None) -> Iterator[_Entry]:
-    for file in range(batch.num_rows):
-        (row,) = batch[file : file + 1].to_pylist()
-        start, end, records_before = (row.get("span") or _WHOLE_FILE).values()
-        wanted = None if records_per_file is None else max(records_per_file - records_before, 0)
-        with _open(row, start, end) as reader:
-            for record_no, payload in enumerate(islice(reader, wanted), records_before + 1):
-                yield _Entry(file, record_no, payload)
-            if end is None:
-                yield _Entry(file, None, None, reader.status, reader.unread_bytes)
-
-
-@contextmanager
-def _open(file: dict, start: int, end: int | None) -> Iterator[FrameReader]:
-    if "content" in file:
-        yield FrameReader(io.BytesIO(file["content"]), len(file["content"]))
+    if records_per_file is None:
+        pieces = in_pieces(files)
     else:
-        filesystem, path = open_location(file["uri"])
-        with filesystem.open_input_file(path) as source:
-            source.seek(start)
-            yield FrameReader(io.BufferedReader(source, 1 << 20), (end or source.size()) - start)
+        pieces = uncut(files).coalesce(task_count(files.sparkSession))
+    return pieces.mapInArrow(read, f"{origin_types}record_no bigint, {added}")
+
+
+def _entries(pieces: pa.RecordBatch, records_per_file: int | None) -> Iterator[_Entry]:
+    for index, piece in enumerate(pieces.to_pylist()):
+        start, end, records_before = piece["span"].values()
+        with open_file(piece) as (stream, length):
+            stream.seek(start)
+            reader = FrameReader(stream, (end or length) - start)
+            payloads = islice(reader, records_per_file)
+            for record_no, payload in enumerate(payloads, records_before + 1):
+                yield _Entry(index, record_no, payload)
+            if end is None:
+                yield _Entry(index, None, None, reader.status, reader.unread_bytes)
 
 
 def _bundles(entries: Iterator[_Entry]) -> Iterator[list[_Entry]]:

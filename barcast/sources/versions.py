@@ -33,7 +33,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder.rstrip("/")
         self._highest_seen = 0
 
     def path(self, number: int) -> str:

@@ -20,12 +20,12 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """Partitions aren't merged, so even small series are cut into pieces.
+    """Partitions aren't merged, so even small series are cut into pieces, and tasks are retried.
 
     The time zone has daylight saving, which timestamps without a zone must not notice.
     """
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")

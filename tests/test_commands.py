@@ -90,10 +90,13 @@ def test_a_stopped_rerun_stays_invisible_and_is_finished_on_resume(spark, tmp_pa
 def test_train_then_predict_from_exported_files(spark, exported, tmp_path):
     folders = {subset: exported_folder(spark, exported[1], subset) for subset in SUBSETS}
     patterns = " ".join(f"--{subset} {folder}/*.tfrecord" for subset, folder in folders.items())
-    command = f"train {patterns} --model-dir {tmp_path}/model --log-dir {tmp_path}/logs"
+    command = f"train --model-dir {tmp_path}/model --log-dir {tmp_path}/logs"
+    with pytest.raises(SystemExit, match="give --export"):
+        _run(command)
     with pytest.raises(SystemExit, match="no train samples"):
-        _run(f"{command} --history-length 3")
-    _run(f"{command} --history-length 2 --epochs 2 --batch-size 8")
+        _run(f"{command} --export {exported[1]} --history-length 3")
+    assert read_table(spark, f"{tmp_path}/logs/quarantine").count() == 199
+    _run(f"{command} {patterns} --history-length 2 --epochs 2 --batch-size 8")
 
     log = MetricLog(spark, f"{tmp_path}/logs").read().collect()
     (test_loss,) = [row.value for row in log if row.metric == "test_loss"]

@@ -120,7 +120,7 @@ def test_a_run_resumes_exactly_and_ignores_a_half_written_checkpoint(spark, tmp_
 def test_whole_data_gradient_does_not_depend_on_how_samples_are_divided(spark):
     samples = wave_samples(spark, 200)
     model = Forecaster(network.fresh_weights(0), history_length=4)
-    one, other = (FullBatch.of(samples, [by]).evaluate(model) for by in RECORD_KEY)
+    one, other = (FullBatch.of(samples.repartition(n)).evaluate(model) for n in (1, 7))
     assert one.gradient == pytest.approx(other.gradient, abs=1e-14)
 
 
