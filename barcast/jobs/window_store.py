@@ -87,4 +87,5 @@ class WindowStore:
         withdrawn = bars.where(~is_clean()).where("last_touch = ts")
         too_early = numbered.where(f"position < {self.length} AND last_touch IS NOT NULL")
         gone = withdrawn.select(*_WINDOW_KEY).unionByName(too_early.select(*_WINDOW_KEY))
-        self.windows.merge(rewritten.unionByName(gone, True), delete_where="close IS NULL")
+        changes = rewritten.unionByName(gone, allowMissingColumns=True)
+        self.windows.merge(changes, delete_where="close IS NULL")

@@ -34,7 +34,7 @@ def forecast_vs_naive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def best_model_per_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which saved model to serve for each symbol, judged on val, and how it then does on test."""
+    """Which saved model to serve for each symbol, chosen on val, and how it then does on test."""
     bars = clean_bars(inputs.feed(spark, sf_dir))
     return best_models(bars, "ts", inputs.saved_models(spark, sf_dir))
 

@@ -5,7 +5,7 @@ _LOGGED_EPOCHS = """(
     QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY log_id DESC) = 1)"""
 
 EARLY_STOPPING_REPLAY = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT *, coalesce(isfinite(val_loss) AND val_loss < coalesce(
         min(val_loss) FILTER (isfinite(val_loss)) OVER (
             PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
@@ -14,7 +14,7 @@ WITH judged AS (
 streaks AS (
     SELECT *, count(*) FILTER (NOT improves) OVER (
         PARTITION BY run_id ORDER BY epoch ROWS 9 PRECEDING) = 10 AS stale
-    FROM judged),
+    FROM marked),
 ends AS (
     SELECT *, coalesce(min(epoch) FILTER (stale) OVER run, max(epoch) OVER run) AS last_epoch
     FROM streaks WINDOW run AS (PARTITION BY run_id))

@@ -1,4 +1,4 @@
-"""The command-line jobs, judged by the files that they leave. Bad lines are made up."""
+"""The command-line jobs, checked by the files that they leave. Bad lines are made up."""
 
 import json
 from pathlib import Path
