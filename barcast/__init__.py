@@ -1,7 +1,3 @@
 """Forecasting datasets and models from price bars, as Spark jobs."""
 
-from barcast.worker import tune_if_worker
-
 __version__ = "0.1.0"
-
-tune_if_worker()

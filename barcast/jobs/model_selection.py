@@ -69,9 +69,9 @@ def search_options(
     spark = samples.sparkSession
     stored = materialize(samples)
     counts = required_counts(stored, "train", "val", "test")
-    shards = SampleShards.deal(stored, RECORD_KEY, counts)
+    shards = SampleShards.deal(stored, RECORD_KEY, counts, base)
     trials = [
-        replace(base, batch_size=batch_size, history_length=length)
+        replace(shards.settle(base), batch_size=batch_size, history_length=length)
         for batch_size, length in product(sorted(batch_sizes), sorted(history_lengths))
     ]
 

@@ -102,8 +102,8 @@ def finetune_on_feedback(
     samples = split_by_rank(
         labelled, ["requested_at", "request_id"], [], [train_share], ["train", "test"]
     )
-    shards = SampleShards.deal(samples, ["request_id"], required_counts(samples, "train"))
-    options = replace(options, history_length=model.history_length)
+    shards = SampleShards.deal(samples, ["request_id"], required_counts(samples, "train"), options)
+    options = replace(shards.settle(options), history_length=model.history_length)
     weights = fit(shards, options, start=model.weights).best_weights
     tuned = Forecaster(weights, new_id, model.history_length)
     tuned.save(requests.sparkSession, model_folder, parent=model.model_id, options=asdict(options))

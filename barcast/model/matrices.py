@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.runtime import ship_package, task_count
 from barcast.schema import SAMPLE_COLUMNS
+from barcast.worker import tune_worker
 
 # No task, nor the application's main process, adds up more partial results than this.
 FAN_IN = 64
@@ -49,6 +50,7 @@ def sum_over(
     partitions = partitions or task_count(rows.sparkSession)
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tune_worker()
         total = sum(summand(batch).astype(np.float64) for batch in batches if batch.num_rows)
         if np.ndim(total):
             part = TaskContext.get().partitionId()

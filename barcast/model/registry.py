@@ -16,6 +16,8 @@ from barcast.sources.versions import Versions, publish_table, read_versions
 
 # At 64 KiB of weights each, the models that travel to the executors together stay within 16 MiB.
 MODELS_PER_PAGE = 256
+# A plan holds all its pages, so this bounds the memory that the application itself needs for them.
+MAX_MODELS = 4096
 
 TENSOR_COLUMNS = ", ".join(f"{name} array<float>" for name in network.SHAPES)
 
@@ -91,6 +93,8 @@ def model_pages(models: DataFrame) -> Iterator[list[Forecaster]]:
     """All models by rising id, in lists of at most ``MODELS_PER_PAGE``."""
     for start in count(0, MODELS_PER_PAGE):
         rows = models.orderBy("model_id").offset(start).limit(MODELS_PER_PAGE).collect()
+        if start + len(rows) > MAX_MODELS:
+            raise ValueError(f"more than {MAX_MODELS} models; pass only those that are needed")
         if rows:
             yield [Forecaster.from_row(row.asDict()) for row in rows]
         elif start == 0:

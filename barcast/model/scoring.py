@@ -13,6 +13,7 @@ from barcast.model.matrices import to_matrix
 from barcast.model.registry import Forecaster, model_pages
 from barcast.runtime import ship_package, task_count
 from barcast.schema import INPUTS
+from barcast.worker import tune_worker
 
 
 def balanced(samples: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -26,6 +27,7 @@ def prediction(model: Forecaster) -> Column:
 
     @F.arrow_udf("double")
     def predict(*inputs: pa.Array) -> pa.Array:
+        tune_worker()
         present = inputs[-1].is_valid().to_numpy(zero_copy_only=False)
         values = np.zeros(len(present))
         if present.any():
@@ -41,6 +43,7 @@ def predictions(models: Sequence[Forecaster]) -> Column:
 
     @F.arrow_udf("array<double>")
     def predict(*inputs: pa.Array) -> pa.Array:
+        tune_worker()
         matrix = to_matrix(inputs)
         values = np.column_stack([model.predict(matrix) for model in models])
         offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(models)
@@ -80,6 +83,7 @@ def _requested_prediction(models: Sequence[Forecaster]) -> Column:
 
     @F.arrow_udf("double")
     def predict(model_ids: pa.Array, instances: pa.Array) -> pa.Array:
+        tune_worker()
         values, answered = np.zeros(len(instances)), np.zeros(len(instances), bool)
         for model in models:
             asks = pc.and_(pc.equal(model_ids, model.model_id), instances.is_valid())

@@ -1,16 +1,15 @@
-"""Process-wide tuning that a Spark Python worker gets when it first imports barcast."""
+"""Process-wide tuning that task functions ask for when they start."""
 
 import gc
+from functools import cache
 from importlib import import_module
 
 import numpy as np
-from pyspark import TaskContext
 
 
-def tune_if_worker() -> None:
-    """Remove two costs that otherwise rival the work itself in short tasks."""
-    if TaskContext.get() is None:
-        return
+@cache
+def tune_worker() -> None:
+    """Remove, once per Python worker, two costs that rival the work itself in short tasks."""
     # Spark collects garbage after every task. Freezing the loaded libraries keeps that pass from
     # walking all their objects each time.
     import_module("pandas")

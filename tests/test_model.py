@@ -4,11 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from barcast.model import matrices, network, registry, shards
+from barcast.model import matrices, network, per_series, registry
 from barcast.model.full_batch import FullBatch
-from barcast.model.optimizer import TrainingOptions
+from barcast.model.matrices import sample_matrix
+from barcast.model.optimizer import Adam, TrainingOptions, shuffled_pass, summed_error
 from barcast.model.per_series import fit_per_series, score_per_series
 from barcast.model.progress import EpochLoss, Progress
 from barcast.model.registry import Forecaster
@@ -24,8 +24,9 @@ from tests.support.frames import wave_samples
 QUICK = TrainingOptions(epochs=4, patience=None, history_length=4, learning_rate=0.01)
 
 
-def _deal(samples, workers):
-    return SampleShards.deal(samples, RECORD_KEY, subset_counts(samples), workers)
+def _deal(samples, **settings):
+    options = replace(QUICK, **settings)
+    return SampleShards.deal(samples, RECORD_KEY, subset_counts(samples), options)
 
 
 def test_fresh_weights_follow_the_usual_initialisers():
@@ -83,10 +84,9 @@ def test_partial_sums_are_combined_in_a_tree(spark, monkeypatch):
     assert total.tolist() == [100, 4950]
 
 
-def test_bounded_shards_hold_every_sample_once_and_train_in_waves(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_SAMPLES", 100)
+def test_bounded_shards_hold_every_sample_once_and_train_in_waves(spark):
     samples = wave_samples(spark, 600)
-    dealt = _deal(samples, workers=2)
+    dealt = _deal(samples, workers=2, averaging_interval=100)
     assert dealt.waves == 3
     stored = [
         label
@@ -110,13 +110,21 @@ def test_a_run_resumes_exactly_and_ignores_a_half_written_checkpoint(spark, tmp_
     dealt = _deal(samples.repartition(5), workers=3)
     resumed = fit(dealt, QUICK, checkpoint_folder=folder, on_epoch=lambda p: seen.append(p.epoch))
 
-    assert seen == [3, 4]
+    assert seen == [3, 4] and (resumed.attempt, unbroken.attempt) == (2, 1)
     assert np.array(resumed.curve) == pytest.approx(np.array(unbroken.curve), rel=1e-12)
     assert (resumed.best_weights == unbroken.best_weights).all()
     with pytest.raises(ValueError, match="holds a run with"):
         fit(dealt, replace(QUICK, batch_size=8), checkpoint_folder=folder)
 
 
+def test_a_checkpoint_of_other_samples_is_refused_although_they_are_as_many(spark, tmp_path):
+    samples, once = wave_samples(spark, 100), replace(QUICK, epochs=1)
+    fit(_deal(samples), once, checkpoint_folder=str(tmp_path))
+    restated = samples.selectExpr("* EXCEPT (close)", "if(record_no = 7, 0.5, close) AS close")
+    with pytest.raises(ValueError, match="holds a run with"):
+        fit(_deal(restated), once, checkpoint_folder=str(tmp_path))
+
+
 def test_whole_data_gradient_does_not_depend_on_how_samples_are_divided(spark):
     samples = wave_samples(spark, 200)
     model = Forecaster(network.fresh_weights(0), history_length=4)
@@ -124,16 +132,32 @@ def test_whole_data_gradient_does_not_depend_on_how_samples_are_divided(spark):
     assert one.gradient == pytest.approx(other.gradient, abs=1e-14)
 
 
-def test_a_series_too_long_for_one_task_is_trained_in_shards(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_SAMPLES", 250)
-    samples = wave_samples(spark, 600).selectExpr(
-        "*", "if(record_no < 200, 'short', 'long') AS symbol", "record_no AS position"
+def test_symbols_of_any_length_take_the_steps_of_sequential_adam(spark, monkeypatch):
+    monkeypatch.setattr(per_series, "CHUNK_SAMPLES", 400)
+    options, lengths = replace(QUICK, epochs=2), {"at_the_limit": 400, "above": 401, "far": 900}
+    sizes = spark.createDataFrame(
+        [(symbol, n - 40, 40) for symbol, n in lengths.items()], ["symbol", "n_train", "n_val"]
+    )
+    numbered = wave_samples(spark, 900).drop("subset").selectExpr("*", "record_no + 4 AS position")
+    samples = numbered.join(sizes, numbered.record_no < sizes.n_train + sizes.n_val).selectExpr(
+        "* EXCEPT (n_train, n_val)", "if(record_no < n_train, 'train', 'val') AS subset"
     )
-    sizes = spark.sql("VALUES ('short', 160, 20), ('long', 320, 40) AS t(symbol, n_train, n_val)")
-    scored = score_per_series(samples, fit_per_series(samples, sizes, QUICK))
-    has_learnt = F.expr("avg(pow(prediction - close, 2)) < 0.1")
-    losses = scored.groupBy("symbol").agg(F.count("*"), has_learnt)
-    assert sorted(losses.collect()) == [("long", 400, True), ("short", 200, True)]
+    models = fit_per_series(samples, sizes, options)
+    assert dict(score_per_series(samples, models).groupBy("symbol").count().collect()) == lengths
+
+    matrix = sample_matrix(numbered.toArrow()).astype(np.float32)
+    for model in models.collect():
+        n_samples = lengths[model.symbol]
+        n_chunks = -(-n_samples // 400)
+        train, val = np.split(matrix[:n_samples], [-40])
+        adam, losses = Adam.starting_at(network.fresh_weights(0).astype(np.float32)), []
+        for epoch in (1, 2):
+            for chunk in range(n_chunks):
+                own = train[np.arange(len(train)) // 32 % n_chunks == chunk]
+                adam, _ = shuffled_pass(adam, own, options, epoch, chunk)
+            losses.append(summed_error(adam.weights, val, 4) / len(val))
+        assert adam.steps == 2 * -(-len(train) // 32)
+        assert model.val_loss == pytest.approx(min(losses), rel=1e-4) and model.val_loss < 0.05
 
 
 def test_a_saved_model_comes_back_unchanged_and_wrong_shapes_are_refused(spark, awkward, tmp_path):
