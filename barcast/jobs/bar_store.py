@@ -1,8 +1,8 @@
 """Stored tables that follow a bar feed through new, late, corrected and withdrawn bars.
 
-Each update costs in proportion to the periods that it touches, not to the stored history. Every
-step recomputes from stored bars rather than adding differences, so an update that stopped midway,
-or that comes twice, is simply run again.
+An update reads the stored bars of the periods that it touches, for all symbols, and no others but
+those on the same Parquet pages. Every step recomputes from stored bars rather than adding
+differences, so an update that stopped midway, or that comes twice, is simply run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ class BarStore:
     """The current message of every symbol and time, grouped into days, weeks or months."""
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
-        self.table = KeyedTable(spark, folder, ["period", *BAR_KEY], clustered=True)
+        self.table = KeyedTable(spark, folder, ["period", *BAR_KEY], by_date=True)
         start = "date(ts)" if period == "day" else f"trunc(date(ts), '{period}')"
         self._period = f"{start} AS period"
 
@@ -29,7 +29,7 @@ class BarStore:
 
     def read_periods(self, periods: Lookup) -> DataFrame:
         """The stored messages of some periods, with the lookup's own columns."""
-        return periods.attach(self.table.read())
+        return self.table.read_matching(periods)
 
     def update(self, feed: DataFrame) -> Lookup:
         """Merge in the messages that outrank the stored ones.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.jobs.bar_store import PERIOD_KEY, BarStore
 from barcast.operators.bars import BAR_KEY, is_clean
-from barcast.operators.joins import Lookup
+from barcast.operators.joins import Lookup, attach
 from barcast.operators.ranking import with_positions
 from barcast.operators.windows import with_histories
 from barcast.runtime import together
@@ -27,7 +27,7 @@ class WindowStore:
         self.length = history_length
         self.bars = BarStore(spark, f"{folder}/bars", "week")
         self.weeks = KeyedTable(spark, f"{folder}/weeks", PERIOD_KEY)
-        self.windows = KeyedTable(spark, f"{folder}/windows", _WINDOW_KEY)
+        self.windows = KeyedTable(spark, f"{folder}/windows", _WINDOW_KEY, by_date=True)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("period")
@@ -63,7 +63,7 @@ class WindowStore:
         bars_since = start - F.max(F.when(is_touched, end)).over(forward)
         bars_until = F.min(F.when(is_touched, start)).over(backward) - end
         nearby = (
-            self.weeks.read()
+            attach(self.weeks.read(), touched.table.select(*SERIES).distinct(), SERIES)
             .join(touched.table, list(PERIOD_KEY), "left")
             .withColumn("bars_so_far", F.sum("n_bars").over(forward))
             .withColumn("touched_before", F.max("last_ts").over(before))

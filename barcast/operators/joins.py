@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -12,6 +11,7 @@ from barcast.runtime import materialize_observed
 
 BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 65_536
+MAX_DATE_SPANS = 16
 
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -19,39 +19,45 @@ _SALTS = "_salts"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, its measured size, and the range of its date keys."""
+    """A stored table with one row per key, and its measured size.
+
+    ``days`` has the distinct values of each date key, which the calendar bounds, as sorted days
+    since 1970. A null date counts as day 0.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     n_bytes: int
-    date_range: str
+    days: dict[str, list[int]]
 
     @classmethod
     def of(cls, per_key: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute ``per_key`` once, measuring it on the way."""
-        metrics = {"n_bytes": f"coalesce(sum({_row_bytes(per_key.schema)}), 0)"}
         dates = [name for name, kind in per_key.dtypes if name in keys and kind == "date"]
-        for key, end in product(dates, ("min", "max")):
-            metrics[f"{end}_{key}"] = f"coalesce(unix_date({end}(`{key}`)), 0)"
         table, seen = materialize_observed(
-            per_key, **{name: F.expr(metric) for name, metric in metrics.items()}
+            per_key,
+            n_bytes=F.expr(f"coalesce(sum({_row_bytes(per_key.schema)}), 0)"),
+            **{f"days_{key}": F.collect_set(day_number(key)) for key in dates},
         )
-        ranges = [
-            f"(`{key}` IS NULL OR `{key}` BETWEEN date_from_unix_date({seen[f'min_{key}']})"
-            f" AND date_from_unix_date({seen[f'max_{key}']}))"
-            for key in dates
-        ]
-        return cls(table, keys, seen["n_bytes"], " AND ".join(ranges))
+        return cls(table, keys, seen["n_bytes"], {k: sorted(seen[f"days_{k}"]) for k in dates})
+
+    def on_its_days(self, rows: DataFrame) -> DataFrame:
+        """Filter rows by the date keys, in a form that lets a scan skip the other days."""
+        for key, days in self.days.items():
+            day = f"`{key}` BETWEEN date_from_unix_date({{}}) AND date_from_unix_date({{}})"
+            spans = [day.format(*span) for span in _spans(days)]
+            rows = rows.where(" OR ".join([f"`{key}` IS NULL", *spans]))
+        return rows
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add each key's columns to its rows, by an inner or left join. Null keys match.
 
         A table within ``BROADCAST_BYTES`` is broadcast. A larger one is shuffled, with the rows of
         frequent keys salted over many tasks. Without keys, its one row is added as constants.
-        An inner join also filters by the range of dates, so that a scan can skip other periods.
+        An inner join also filters by the dates, so that a scan can skip other periods.
         """
-        if self.date_range and how == "inner":
-            rows = rows.where(self.date_range)
+        if how == "inner":
+            rows = self.on_its_days(rows)
         if not self.keys:
             only_row = self.table.select(F.struct("*")).scalar()
             return rows.withColumn("_only", only_row).select("*", "_only.*").drop("_only")
@@ -85,6 +91,19 @@ def attach(
     return Lookup.of(per_key, keys).attach(rows, how)
 
 
+def day_number(date: str) -> Column:
+    """The days since 1970, and 0 for null."""
+    return F.expr(f"coalesce(unix_date(`{date}`), 0)")
+
+
+def _spans(days: list[int]) -> list[tuple[int, int]]:
+    """Cover sorted days with at most ``MAX_DATE_SPANS`` spans, leaving out the widest gaps."""
+    gaps = [place for place in range(1, len(days)) if days[place] > days[place - 1] + 1]
+    cuts = sorted(sorted(gaps, key=lambda at: days[at - 1] - days[at])[: MAX_DATE_SPANS - 1])
+    runs = zip([0, *cuts], [*cuts, len(days)])
+    return [(days[start], days[end - 1]) for start, end in runs if end]
+
+
 def _row_bytes(schema: StructType, parent: str = "") -> str:
     """SQL for a row's size in memory: eight bytes per field, plus whatever varies in length."""
     terms = [str(8 * len(schema) + 32)]

@@ -13,6 +13,7 @@ from barcast.sources.versions import Versions
 from barcast.streaming.runner import for_each_batch
 
 _LOSS_KEY = ("model_id", "date")
+_MATCH_KEY = ("date", "model_id", "request_id")
 
 
 def answer_live_requests(
@@ -53,7 +54,7 @@ def track_serving_loss(
     newest report. A stream-stream join could not take a match back when a correction arrives.
     """
     spark = requests.sparkSession
-    matches = KeyedTable(spark, f"{output}/matches", ["date", "model_id", "request_id"])
+    matches = KeyedTable(spark, f"{output}/matches", _MATCH_KEY, by_date=True)
     losses = daily_losses(spark, output)
     answers = (
         answer_requests(requests, models)
@@ -80,7 +81,7 @@ def track_serving_loss(
             lambda: matches.merge(revised),
         )
         days = (
-            touched.attach(matches.read())
+            matches.read_matching(touched)
             .groupBy(*_LOSS_KEY)
             .agg(F.count("error").alias("n_requests"), F.avg("error").alias("mse"))
         )
