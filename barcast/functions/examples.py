@@ -39,12 +39,19 @@ _BYTES_LIST, _FLOAT_LIST, _INT64_LIST = 1, 2, 3
 
 
 def to_example(*columns: Column | str) -> Column:
-    """One Example per row, with a feature per column; see ``encode_examples``."""
+    """One Example per row, with a feature per column; see ``encode_examples``.
+
+    An empty string is refused, because readers take it for a missing value.
+    """
     ship_package(SparkSession.active())
 
     @F.arrow_udf("binary")
     def encode(rows: pa.Array) -> pa.Array:
-        return encode_examples(pa.RecordBatch.from_struct_array(rows))
+        batch = pa.RecordBatch.from_struct_array(rows)
+        for name, column in zip(batch.schema.names, batch.columns):
+            if pa.types.is_string(column.type) and not sizes_of(column.drop_null()).all():
+                raise ValueError(f"feature {name} holds an empty string")
+        return encode_examples(batch)
 
     return encode(F.struct(*columns))
 

@@ -12,7 +12,7 @@ from barcast.operators.scaling import Scaler
 from barcast.operators.splits import split_by_rank
 from barcast.operators.windows import with_histories
 from barcast.runtime import materialize
-from barcast.schema import HISTORY_LENGTH, MEASURES, SERIES, SUBSETS
+from barcast.schema import HISTORY_LENGTH, INPUTS, MEASURES, SERIES, SUBSETS
 
 BATCH_SIZE = 32
 RECORD_KEY = ("file_id", "record_no")
@@ -66,10 +66,15 @@ class SplitSeries:
         return with_histories(scaled, length, self.scaler.keys, [*MEASURES, "raw_close"])
 
 
-def consecutive_batches(samples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Cut each subset's samples, in stored order, into batches. The short last one is kept."""
-    narrow = materialize(samples.select("subset", *RECORD_KEY, "open", "close"))
-    members = F.sort_array(F.collect_list(F.struct(*RECORD_KEY, "open", "close")))
+def consecutive_batches(
+    samples: DataFrame, batch_size: int = BATCH_SIZE, inputs: Sequence[str] = INPUTS
+) -> DataFrame:
+    """Cut each subset's samples, in stored order, into batches. The short last one is kept.
+
+    A batch has a list for each of the ``inputs``, and one of its ``labels``.
+    """
+    narrow = materialize(samples.select("subset", *RECORD_KEY, *inputs, "close"))
+    members = F.sort_array(F.collect_list(F.struct(*RECORD_KEY, *inputs, "close")))
     return (
         with_positions(narrow, ["subset"], RECORD_KEY)
         .groupBy("subset", F.expr(f"position div {batch_size} AS batch_no"))
@@ -80,7 +85,7 @@ def consecutive_batches(samples: DataFrame, batch_size: int = BATCH_SIZE) -> Dat
             "size(members) AS n_samples",
             "members[0].file_id AS first_file_id",
             "members[0].record_no AS first_record_no",
-            "members.open AS opens",
+            *(f"members.{name} AS {name}" for name in inputs),
             "members.close AS labels",
         )
     )

@@ -81,7 +81,8 @@ def model_inputs_stack(spark: SparkSession, sf_dir: str) -> DataFrame:
 def batch_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batches of 32 that an unshuffled pass over each subset's files would meet."""
     files = inputs.record_files(spark, sf_dir)
-    return consecutive_batches(read_samples(files, keep=["open", "close"]))
+    batches = consecutive_batches(read_samples(files, keep=["open", "close"]), inputs=["open"])
+    return batches.withColumnRenamed("open", "opens")
 
 
 def epoch_shuffle(spark: SparkSession, sf_dir: str) -> DataFrame:

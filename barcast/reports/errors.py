@@ -3,22 +3,23 @@
 from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import squared_error
 from barcast.model import network
 from barcast.model.registry import Forecaster
 from barcast.model.scoring import prediction, predictions, score_with_each
-from barcast.operators.joins import attach
+from barcast.operators.joins import Lookup
 from barcast.operators.ranking import first_per_key, with_positions
-from barcast.operators.samples import RECORD_KEY, random_draw, with_random_positions
+from barcast.operators.samples import RECORD_KEY, random_draw
 from barcast.operators.splits import QUANTILE_ACCURACY
-from barcast.runtime import materialize
+from barcast.runtime import materialize, materialize_observed
 from barcast.schema import HISTORIES, INPUTS
 from barcast.sources.record_source import read_samples
 
 _ABS_ERROR = "abs(prediction - label) AS abs_error"
+_DRAW_MARGIN = 1.3
 
 
 def score_samples(samples: DataFrame, model: Forecaster) -> DataFrame:
@@ -119,21 +120,34 @@ def estimate_loss(
 ) -> DataFrame:
     """Each subset's loss on an exact, repeatable random share of the samples in its files.
 
-    Only the keys are ranked, to find each subset's last draw. Samples beyond it are dropped where
-    they are decoded, before the network runs.
+    Files are decoded once. Samples whose draw lies a little within the share are scored on the
+    spot, and the lowest of those draws make the estimate. Only a subset so small that they don't
+    suffice is read again.
     """
-    wanted = f"least(n_rows, greatest({at_least}, (n_rows + {one_in - 1}) div {one_in}))"
-    draw = F.struct(random_draw(["subset"], RECORD_KEY, seed).alias("draw"), *RECORD_KEY)
-    keys = read_samples(files, model.history_length, keep=[])
-    last_draws = (
-        with_random_positions(keys, ["subset"], RECORD_KEY, seed)
-        .where(f"position + 1 = {wanted}")
-        .select("subset", F.col("n_rows").alias("n_samples"), draw.alias("last_draw"))
+    wanted = f"least(n_samples, greatest({at_least}, (n_samples + {one_in - 1}) div {one_in}))"
+    draw = random_draw(["subset"], RECORD_KEY, seed)
+
+    def scored(source: DataFrame, share: Column) -> DataFrame:
+        samples = read_samples(source, model.history_length)
+        drawn = samples.withColumn("open", F.when(draw / 2.0**64 + 0.5 <= share, F.col("open")))
+        errors = drawn.withColumn("prediction", prediction(model))
+        return errors.select("subset", draw.alias("draw"), squared_error().alias("error"))
+
+    candidates = materialize(scored(files, F.lit(_DRAW_MARGIN / one_in)))
+    subsets, seen = materialize_observed(
+        candidates.groupBy("subset")
+        .agg(F.count("*").alias("n_samples"), F.count("error").alias("n_drawn"))
+        .selectExpr("subset", "n_samples", f"{wanted} AS n_scored", "n_drawn < n_scored AS short"),
+        any_short=F.some("short"),
     )
+    if seen["any_short"]:
+        short = Lookup.of(subsets.where("short").select("subset"), ["subset"])
+        others = candidates.join(short.table, "subset", "anti")
+        candidates = others.unionByName(materialize(scored(short.attach(files), F.lit(1))))
+    ranked = with_positions(candidates.where("error IS NOT NULL"), ["subset"], ["draw", "error"])
     return (
-        attach(read_samples(files, model.history_length), last_draws, ["subset"])
-        .where(draw <= F.col("last_draw"))
-        .withColumn("prediction", prediction(model))
-        .groupBy("subset", "n_samples")
-        .agg(F.count("*").alias("n_scored"), F.avg(squared_error()).alias("mse_estimate"))
+        ranked.join(subsets, "subset")
+        .where("position < n_scored")
+        .groupBy("subset", "n_samples", "n_scored")
+        .agg(F.avg("error").alias("mse_estimate"))
     )

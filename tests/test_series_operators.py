@@ -12,7 +12,7 @@ from barcast.operators import joins, ranking
 from barcast.operators.bars import current_bars
 from barcast.operators.joins import attach
 from barcast.operators.ranking import first_per_key, with_positions
-from barcast.operators.samples import SplitSeries, shuffled_epochs
+from barcast.operators.samples import SplitSeries, consecutive_batches, shuffled_epochs
 from barcast.operators.scaling import Scaler
 from barcast.operators.splits import split_by_elapsed_time, split_by_rank
 from barcast.operators.windows import last_bars, with_histories
@@ -23,7 +23,7 @@ from barcast.reports.training_logs import replay_early_stopping
 from barcast.runtime import materialize
 from barcast.sources.tables import load_table
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import bar, plan_of, table
+from tests.support.frames import bar, plan_of, table, wave_samples
 
 
 @pytest.fixture
@@ -190,3 +190,11 @@ def test_date_order_is_checked_across_chunks(spark, awkward, monkeypatch):
     monkeypatch.setattr(csv_audit, "CHUNK_LINES", 3)
     audit = csv_audit.audit_date_order(load_table(spark, awkward.folder, "csv_lines"))
     assert_same_rows(audit, awkward.sql(CSV_ORDER_AUDIT))
+
+
+def test_batches_hold_all_inputs_in_stored_order(spark):
+    samples = wave_samples(spark, 50).where("subset = 'val'")
+    batches = sorted(consecutive_batches(samples.repartition(3), batch_size=2).collect())
+    assert [batch.n_samples for batch in batches] == [2, 2, 1]
+    batched = [row for batch in batches for row in zip(batch.past_low, batch.open, batch.labels)]
+    assert batched == samples.select("past_low", "open", "close").collect()
