@@ -29,7 +29,7 @@ from barcast.schema import HISTORY_LENGTH, SERIES, SUBSETS
 from barcast.sources.record_sink import SUFFIX
 from barcast.sources.record_source import list_record_files
 from barcast.sources.tables import SCHEMAS
-from barcast.sources.versions import publish_table, published_path
+from barcast.sources.versions import ChangedRecipe, publish_table, published_path
 
 Arguments = argparse.Namespace
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (InvalidInput, NoSamples) as problem:
+    except (ChangedRecipe, InvalidInput, NoSamples) as problem:
         raise SystemExit(f"barcast {args.command}: {problem}") from problem
 
 
@@ -66,10 +66,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--epochs", type=int, default=defaults.epochs)
         sub.add_argument("--patience", type=int, default=defaults.patience)
         sub.add_argument("--seed", type=int, default=defaults.seed)
+        sub.add_argument("--workers", type=int, help="by default chosen from the number of samples")
+        sub.add_argument(
+            "--averaging-interval",
+            type=int,
+            default=defaults.averaging_interval,
+            help="samples per worker between two averagings of the weights",
+        )
 
     sub = command(_export_samples, "input", "output", history=True, strict=True)
     sub.add_argument("--train-only", action="store_true", help="fit the scaler on train bars only")
     sub.add_argument("--resume", action="store_true", help="finish an export that was stopped")
+    sub.add_argument("--quoted", action="store_true", help="accept quoted fields and more columns")
 
     sub = command(_fit_transform, "transform-dir", "quarantine", strict=True)
     route = {"nargs": 2, "required": True, "metavar": ("SOURCE", "TARGET")}
@@ -89,7 +97,6 @@ def _parser() -> argparse.ArgumentParser:
     for subset in SUBSETS:
         sub.add_argument(f"--{subset}", metavar="PATTERN", help="instead of an export's files")
     sub.add_argument("--checkpoint-dir", metavar="PATH", help="makes the run resumable")
-    sub.add_argument("--workers", type=int, help="by default chosen from the number of samples")
     trainer_options(sub, TrainingOptions())
 
     trainer_options(command(_forecast, "input", "output", history=True, strict=True), CHAIN_OPTIONS)
@@ -112,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _options(args: Arguments) -> TrainingOptions:
-    names = ("batch_size", "epochs", "patience", "history_length", "seed")
+    names = vars(TrainingOptions()).keys() & vars(args).keys()
     return TrainingOptions(**{name: getattr(args, name) for name in names})
 
 
@@ -130,6 +137,7 @@ def _export_samples(spark: SparkSession, args: Arguments) -> None:
         train_only=args.train_only,
         strict=args.strict,
         resume=args.resume,
+        quoted=args.quoted,
     )
     print(published_path(spark, args.output))
 
@@ -169,7 +177,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit("barcast train: give --export, or all of --train, --val and --test")
     sources = [getattr(args, name) or exported_folder(spark, args.export, name) for name in SUBSETS]
     folders = TrainingFolders(args.model_dir, args.log_dir, args.checkpoint_dir)
-    result = train_from_files(spark, *sources, folders, _options(args), args.workers, args.strict)
+    result = train_from_files(spark, *sources, folders, _options(args), args.strict)
     run = result.progress
     print(f"best epoch {run.best_epoch} of {run.epoch}, test loss {result.test_loss}")
 

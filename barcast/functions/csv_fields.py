@@ -13,25 +13,48 @@ MISSING_MARKS = ("", "null", "NaN", "N/A")
 # Numbers must fit float32, the type that records store.
 NUMBER_LIMIT = 1e38
 
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"({_QUOTED}|[^,]*+),"
+
 
 def parse_date(text: Column) -> Column:
     """A real year-month-day date, padded or not; otherwise null."""
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number, perhaps between spaces, as a double; otherwise null."""
+def parse_number(text: Column, limit: float = NUMBER_LIMIT) -> Column:
+    """A decimal number below ``limit``, perhaps between spaces, as a double; otherwise null."""
     value = text.try_cast("double")
-    return F.when((F.abs(value) < NUMBER_LIMIT) & text.rlike(NUMBER_PATTERN), value)
+    return F.when((F.abs(value) < limit) & text.rlike(NUMBER_PATTERN), value)
+
+
+def quoted_fields(line: Column | str) -> Column:
+    """A line's fields, where double quotes may enclose commas and doubled quotes."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(
+        fields,
+        lambda field: F.when(
+            field.rlike(rf"\A{_QUOTED}\z"),
+            F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"'),
+        ).otherwise(field),
+    )
+
+
+def without_mark(first_line: Column | str) -> Column:
+    """A file's first line, less one leading byte order mark."""
+    return F.regexp_replace(first_line, r"\A\x{FEFF}", "")
+
 
+def header_names(first_line: Column | str) -> Column:
+    """The column names in a file's first line."""
+    return F.split(without_mark(first_line), ",")
 
-def header_names(header: Column | str) -> Column:
-    """The column names of a header line, less a leading byte order mark."""
-    return F.split(F.regexp_replace(header, r"\A\x{FEFF}", ""), ",")
 
+def header_layout(names: Column, others: bool = False) -> Column:
+    """The places, from 1, of the date and the six measures among a header's ``names``.
 
-def header_layout(header: Column | str) -> Column:
-    """The places, from 1, of the date and the six measures; null unless each is named once."""
-    names = header_names(header)
+    It is null unless each is named once, and unless that is all or ``others`` are allowed.
+    """
     places = F.array(*(F.array_position(names, name) for name in CSV_NAMES)).cast("array<int>")
-    return F.when((F.size(names) == len(CSV_NAMES)) & (F.array_min(places) > 0), places)
+    counted = F.filter(names, lambda name: name.isin(*CSV_NAMES)) if others else names
+    return F.when((F.size(counted) == len(CSV_NAMES)) & (F.array_min(places) > 0), places)

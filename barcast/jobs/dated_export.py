@@ -1,6 +1,7 @@
 """Export parsed price lines with the place of each date within a span."""
 
 import datetime
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,6 @@ from barcast.functions.timeline import DATE_SPAN
 from barcast.jobs.quarantine import checked_lines
 from barcast.operators.lines import FIELDS, dated_bars
 from barcast.runtime import together
-from barcast.sources.csv_files import read_csv_lines
 from barcast.sources.record_sink import SUFFIX, write_examples
 from barcast.sources.versions import Versions
 
@@ -20,7 +20,7 @@ def export_dated_bars(
     spark: SparkSession,
     source: str,
     json_output: str,
-    record_output: str,
+    record_output: str | None,
     quarantine: str,
     span: tuple[datetime.date, datetime.date] = DATE_SPAN,
     shards: int | None = 4,
@@ -30,19 +30,18 @@ def export_dated_bars(
 ) -> DataFrame:
     """Publish every valid line as JSON Lines and as a slim TFRecord, and return the bars.
 
-    Fields are read by position, and the first line of each file is skipped. One task writes each
-    shard, so raise ``shards`` with the data, or pass None for one file per partition.
+    Fields are read by position, and the first line of each file is skipped. All tasks encode, but
+    one appends to each shard, so raise ``shards`` with the data, or pass None for one file per
+    partition. Without a ``record_output``, only JSON Lines are written.
     """
-    valid = checked_lines(read_csv_lines(spark, source), quarantine, strict=strict)
+    valid = checked_lines(spark, [source], quarantine, strict)
     bars = dated_bars(valid, span)
     slim = bars.select(*SLIM_FEATURES)
-    with (
-        Versions(spark, json_output).draft() as lines,
-        Versions(spark, record_output).draft() as records,
-    ):
-        together(
-            spark,
-            lambda: bars.select(*JSON_FIELDS).write.json(lines.path),
-            lambda: write_examples(slim, records.path, prefix, shards, suffix),
-        )
+    with ExitStack() as drafts:
+        lines = drafts.enter_context(Versions(spark, json_output).draft())
+        writes = [lambda: bars.select(*JSON_FIELDS).write.json(lines.path)]
+        if record_output:
+            records = drafts.enter_context(Versions(spark, record_output).draft())
+            writes.append(lambda: write_examples(slim, records.path, prefix, shards, suffix))
+        together(spark, *writes)
     return bars

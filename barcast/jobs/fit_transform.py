@@ -1,7 +1,6 @@
 """Fit z-scores on training files and apply them, unchanged, to held-out files."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from barcast.operators.lines import LINE_KEY
 from barcast.operators.scaling import Scaler
 from barcast.runtime import in_parallel
 from barcast.schema import MEASURES, SERIES
-from barcast.sources.csv_files import read_csv_lines
 from barcast.sources.record_sink import write_examples
 from barcast.sources.versions import Versions
 
@@ -47,19 +45,15 @@ def fit_and_transform(
     if len({route.target for route in routes}) < len(routes):
         raise ValueError("every source needs a target of its own")
 
-    sources = (
-        read_csv_lines(spark, route.source).withColumn("route", F.lit(number))
-        for number, route in enumerate(routes)
-    )
-    valid = checked_lines(reduce(DataFrame.unionByName, sources), quarantine, strict=strict)
+    valid = checked_lines(spark, [route.source for route in routes], quarantine, strict)
     to_float = {measure: F.col(measure).cast("float") for measure in MEASURES}
     bars = valid.withColumns(to_float).withColumn("raw_close", F.col("close"))
-    scaler = Scaler.fit(bars.where("route = 0"), keys).stored()
+    scaler = Scaler.fit(bars.where("source = 0"), keys).stored()
     scaler.save(transform_folder)
     scaled = scaler.standardize(bars, precision="float")
 
     def publish(number: int) -> None:
-        rows = scaled.where(f"route = {number} AND close IS NOT NULL").select(*SCALED_FEATURES)
+        rows = scaled.where(f"source = {number} AND close IS NOT NULL").select(*SCALED_FEATURES)
         with Versions(spark, routes[number].target).draft() as version:
             write_examples(rows, version.path)
 

@@ -9,12 +9,13 @@ from barcast.functions.instances import instance_json
 from barcast.operators.samples import RECORD_KEY
 from barcast.runtime import checkpoint, materialize, task_count
 from barcast.schema import SUBSETS
-from barcast.sources import files as storage
 from barcast.sources.record_frames import FRAME_OVERHEAD
-from barcast.sources.record_sink import shard_name, write_payloads
-from barcast.sources.record_source import read_payloads
+from barcast.sources.record_sink import write_payloads
+from barcast.sources.record_source import list_record_files, read_payloads
 from barcast.sources.versions import Versions
 
+_SHARD_NAME = r"(.*)-(\d+)-of-\d+"
+
 
 def reshard(
     files: DataFrame, output: str, shards: int = 4, subsets: Sequence[str] = SUBSETS
@@ -29,9 +30,11 @@ def reshard(
     with Versions(spark, output).draft() as version:
         write_payloads(records, version.path, "subset", subsets, shards)
 
-    names = [(name, n, shard_name(name, n, shards)) for name in subsets for n in range(shards)]
-    written = spark.createDataFrame(names, "subset string, shard int, file_name string").withColumn(
-        "uri", F.concat(F.lit(f"{storage.qualified(spark, version.path)}/"), "file_name")
+    written = list_record_files(spark, version.path).selectExpr(
+        "*",
+        "substring_index(uri, '/', -1) AS file_name",
+        f"regexp_extract(file_name, r'{_SHARD_NAME}', 1) AS subset",
+        f"int(regexp_extract(file_name, r'{_SHARD_NAME}', 2)) AS shard",
     )
     return (
         read_payloads(written)

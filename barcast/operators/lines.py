@@ -5,7 +5,13 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.csv_fields import header_layout, parse_date, parse_number
+from barcast.functions.csv_fields import (
+    header_layout,
+    header_names,
+    parse_date,
+    parse_number,
+    quoted_fields,
+)
 from barcast.functions.timeline import DATE_SPAN, date_fraction
 from barcast.operators.joins import attach
 from barcast.schema import MEASURES
@@ -22,34 +28,40 @@ def data_lines(table: DataFrame) -> DataFrame:
 
 def data_lines_with_headers(table: DataFrame) -> DataFrame:
     """The data lines, each with its file's ``header`` and column ``layout``."""
-    headers = table.where("line_no = 1").select(
-        "file_id", F.col("line").alias("header"), header_layout("line").alias("layout")
-    )
+    layout = header_layout(header_names("line")).alias("layout")
+    headers = table.where("line_no = 1").select("file_id", F.col("line").alias("header"), layout)
     return attach(data_lines(table), headers, ["file_id"], "left")
 
 
-def parse_lines(lines: DataFrame, by_header: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame, by_header: bool = False, quoted: bool = False) -> DataFrame:
     """Split data lines at every comma into a date and six numbers.
 
     The fields lie in their usual order, or with ``by_header`` where the file's ``layout`` puts
     them. An invalid line keeps its text and gets a ``reason``: bad_header, blank, field_count,
     bad_date or bad_number. For the last two, ``bad_field`` is the offending field's place, from 1.
+
+    ``quoted`` reads ordinary CSV by header: fields may be quoted, and other columns are ignored.
     """
+    fields, width = F.split("line", ","), F.lit(len(FIELDS))
+    if quoted:
+        fields, names = quoted_fields("line"), quoted_fields("header")
+        lines = lines.withColumn("layout", header_layout(names, others=True))
+        by_header, width = True, F.size(names)
     places = [f"layout[{index}]" if by_header else f"{index + 1}" for index in range(len(FIELDS))]
     date, *numbers = (F.expr(f"try_element_at(_fields, {place})") for place in places)
     values = F.struct(
         parse_date(date).alias("date"),
         *(parse_number(text).alias(measure) for text, measure in zip(numbers, MEASURES)),
-        F.size("_fields").alias("_width"),
+        (F.size("_fields") != width).alias("_miscounted"),
     )
     first_bad = " ".join(f"WHEN {name} IS NULL THEN {at}" for name, at in zip(FIELDS, places))
     reason = f"""CASE WHEN {"layout IS NULL" if by_header else "false"} THEN 'bad_header'
                       WHEN trim(line) = '' THEN 'blank'
-                      WHEN _width != {len(FIELDS)} THEN 'field_count'
+                      WHEN _miscounted THEN 'field_count'
                       WHEN date IS NULL THEN 'bad_date'
                       WHEN {" + ".join(MEASURES)} IS NULL THEN 'bad_number' END"""
     return (
-        lines.withColumn("_fields", F.split("line", ","))
+        lines.withColumn("_fields", fields)
         # Filters don't move below a generator, so each field is parsed once whatever follows.
         .select("*", F.inline(F.array(values)))
         .withColumn("reason", F.expr(reason))
@@ -61,7 +73,7 @@ def parse_lines(lines: DataFrame, by_header: bool = False) -> DataFrame:
                 "line": F.expr("if(reason IS NULL, NULL, line)"),
             }
         )
-        .drop("_fields", "_width", "header", "layout")
+        .drop("_fields", "_miscounted", "header", "layout")
     )
 
 

@@ -11,6 +11,7 @@ from barcast.operators.lines import (
     LINE_KEY,
     data_lines,
     data_lines_with_headers,
+    invalid_lines,
     parse_lines,
     valid_lines,
 )
@@ -48,7 +49,7 @@ def csv_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each keeps its text and says what is wrong with it, and in which field.
     """
     parsed = parse_lines(data_lines(inputs.line_table(spark, sf_dir)))
-    return quarantine_lines(parsed, scratch_folder(spark, "quarantine"))
+    return quarantine_lines(invalid_lines(parsed), scratch_folder(spark, "quarantine"))
 
 
 def csv_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def dated_bars_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def jsonl_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dated bars as a reader of the exported JSON Lines gets them."""
     output = scratch_folder(spark, "dated-bars")
-    _export_dated(spark, sf_dir, output)
+    source = inputs.csv_folder(spark, sf_dir)
+    export_dated_bars(spark, source, f"{output}/json", None, f"{output}/quarantine")
     numbers = ", ".join(f"{name} double" for name in (*MEASURES, "date_range"))
     folder = published_path(spark, f"{output}/json")
     return spark.read.json(folder, f"date date, {numbers}", mode="FAILFAST")

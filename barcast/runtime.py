@@ -104,6 +104,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(configured or 0), spark.sparkContext.defaultParallelism)
 
 
+def fills_the_cores(scan: DataFrame) -> bool:
+    """Whether a scan has a split for every core."""
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with fewer splits than cores out to all cores; leave larger ones unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -111,7 +116,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application."""
+    """Make this package, less the SQL that checks it, importable in Python workers."""
     context = spark.sparkContext
     with _shipping:
         if context in _shipped_contexts:
@@ -120,7 +125,7 @@ def ship_package(spark: SparkSession) -> None:
         if package.is_dir():
             content = io.BytesIO()
             with zipfile.ZipFile(content, "w") as archive:
-                for module in sorted(package.rglob("*.py")):
+                for module in sorted({*package.rglob("*.py")} - {*package.rglob("*_sql.py")}):
                     name = module.relative_to(package.parent).as_posix()
                     archive.writestr(name, module.read_bytes())
             target = f"{shared_folder(spark)}/barcast-code-{uuid4().hex}.zip"

@@ -10,7 +10,6 @@ from barcast.schema import SUBSETS
 from barcast.sources import files
 from barcast.sources.csv_files import role_folder, symbol_stem
 from barcast.sources.record_sink import SUFFIX
-from barcast.sources.record_source import EMPTY_NOTE
 from barcast.sources.task_files import escape_name, write_files
 
 PART_LINES = 10_000
@@ -54,16 +53,12 @@ def subset_folder(folder: str, subset: str) -> str:
 
 def restore_record_files(archive: DataFrame, folder: str) -> str:
     """Write each row's ``content`` to ``subset=<subset>/<file_id>.tfrecord``; return the folder."""
-    with_notes = f"""inline(slice(
-        array(struct('' AS note, content AS data),
-              struct('{EMPTY_NOTE}' AS note, binary('empty') AS data)),
-        1, if(length(content) = 0, 2, 1)))"""
 
     def name(key: dict, _: int) -> str:
-        return f"subset={escape_name(key['subset'])}/{key['file_id']}{SUFFIX}{key['note']}"
+        return f"subset={escape_name(key['subset'])}/{key['file_id']}{SUFFIX}"
 
-    contents = archive.selectExpr("file_id", "subset", with_notes)
-    write_files(contents, folder, ["file_id", "subset", "note"], name, _data)
+    contents = archive.selectExpr("file_id", "subset", "content AS data")
+    write_files(contents, folder, ["file_id", "subset"], name, _data)
     for subset in SUBSETS:
         files.make_folder(archive.sparkSession, subset_folder(folder, subset))
     return folder

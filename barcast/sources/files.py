@@ -1,5 +1,7 @@
 """Small control files (markers, logs, checkpoints) on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +30,19 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, location: str) -> Iterator[None]:
+    """Make a folder that didn't exist, for the length of the block."""
+    filesystem, path = locate(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    filesystem.mkdirs(path)
+    try:
+        yield
+    finally:
+        filesystem.delete(path, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     filesystem, path = locate(spark, folder)

@@ -24,11 +24,16 @@ _VERIFY_BYTES = 1 << 18
 _PLAUSIBLE_HEADER = re.compile(rb"(?=(.{4}\x00{4}.{4}))", re.DOTALL)
 
 
-def frame(payloads: pa.Array) -> pa.Buffer:
-    """The bytes that store a column of payloads in a file."""
+def frames(payloads: pa.Array) -> pa.BinaryArray:
+    """Each payload as it is stored in a file."""
     payloads = payloads.cast(pa.binary())
     headers = pa.array([_header(size) for size in sizes_of(payloads).tolist()], pa.binary())
-    return run_together(concat(headers, payloads, fixed_width(_checksums(payloads.to_pylist()))))
+    return concat(headers, payloads, fixed_width(_checksums(payloads.to_pylist())))
+
+
+def frame(payloads: pa.Array) -> pa.Buffer:
+    """The bytes that store a column of payloads in a file."""
+    return run_together(frames(payloads))
 
 
 def _checksums(messages: Sequence[bytes]) -> np.ndarray:

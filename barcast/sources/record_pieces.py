@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.runtime import materialize, task_count
+from barcast.runtime import fills_the_cores, materialize, materialize_observed, task_count
 from barcast.sources.record_frames import FRAME_OVERHEAD, FrameReader, find_frame
 from barcast.sources.task_files import open_location
 
 MIN_PIECE_BYTES = 1 << 20
 MAX_PIECE_BYTES = 256 << 20
+MAX_UNMOVED_BYTES = 32 << 20
 
 _WHOLE_FILE = "struct(0L AS start, bigint(NULL) AS end, 0L AS records_before)"
 _EXTENT = pa.schema(
@@ -45,13 +46,23 @@ def uncut(files: DataFrame) -> DataFrame:
 
 
 def in_pieces(files: DataFrame) -> DataFrame:
-    """The pieces of a table or stream of files, dealt evenly to the tasks."""
-    whole = uncut(files)
-    if "length" in files.columns and "content" not in files.columns and not files.isStreaming:
-        pieces = _cut_in_parallel(whole)
-    else:
-        pieces = whole.mapInArrow(partial(_cut_each, size=MIN_PIECE_BYTES), whole.schema)
-    return pieces.repartition(task_count(files.sparkSession))
+    """The pieces of a table of files, spread over the tasks.
+
+    Contents that a scan already spreads over all cores stay where they are read; only those above
+    ``MAX_UNMOVED_BYTES`` are cut and moved. Listings are narrow, so they are always dealt anew.
+    """
+    spark, whole = files.sparkSession, uncut(files)
+
+    def cut_and_deal(chosen: DataFrame) -> DataFrame:
+        cut = chosen.mapInArrow(partial(_cut_each, size=MIN_PIECE_BYTES), whole.schema)
+        return cut.repartition(task_count(spark))
+
+    if "content" not in files.columns and "length" in files.columns:
+        return _cut_in_parallel(whole).repartition(task_count(spark))
+    if "content" in files.columns and fills_the_cores(files):
+        oversized = F.length("content") > MAX_UNMOVED_BYTES
+        return whole.where(~oversized).unionByName(cut_and_deal(whole.where(oversized)))
+    return cut_and_deal(whole)
 
 
 def _cut_each(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -90,9 +101,9 @@ def _cut_in_parallel(whole: DataFrame) -> DataFrame:
     makes the last piece longer but never changes what is read.
     """
     tasks = task_count(whole.sparkSession)
-    total, largest = whole.agg(F.sum("length"), F.max("length")).fillna(0).first()
-    size = min(max(total // tasks, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
-    if largest <= 2 * size:
+    whole, seen = materialize_observed(whole, total=F.sum("length"), largest=F.max("length"))
+    size = min(max((seen["total"] or 0) // tasks, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
+    if (seen["largest"] or 0) <= 2 * size:
         return whole
 
     def find_extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

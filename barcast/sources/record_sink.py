@@ -1,14 +1,16 @@
 """Write tables as TFRecord shards."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barcast.functions.binary import run_together
 from barcast.functions.examples import encode_examples
-from barcast.sources import files
-from barcast.sources.record_frames import frame
-from barcast.sources.task_files import write_files
+from barcast.runtime import ship_package
+from barcast.sources.record_frames import frame, frames
+from barcast.sources.task_files import TaskFiles, write_files, write_in_tasks
 
 SUFFIX = ".tfrecord"
 
@@ -31,11 +33,20 @@ def write_examples(
     By default each partition becomes a file, which keeps the rows' order and needs no shuffle.
     With ``shards``, rows are dealt evenly to exactly that many files, empty ones included.
     """
+    if shards is None:
+        return write_files(
+            rows,
+            folder,
+            by=[],
+            name=lambda _, partition: shard_name(prefix, partition, None, suffix),
+            encode=lambda batch: frame(encode_examples(batch)),
+        )
 
-    def encode(batch: pa.RecordBatch) -> pa.Buffer:
-        return frame(encode_examples(batch))
+    def encode(records: pa.Array) -> pa.Array:
+        return encode_examples(pa.RecordBatch.from_struct_array(records))
 
-    return _write(rows, folder, None, [prefix], shards, suffix, encode)
+    records = rows.select(F.lit(0).alias("group"), F.struct("*").alias("record"))
+    return _write_shards(_framed(records, encode), folder, [prefix], shards, suffix)
 
 
 def write_payloads(
@@ -45,38 +56,41 @@ def write_payloads(
 
     The column ``by`` names each row's prefix.
     """
+    group = (F.array_position(F.lit(list(prefixes)), F.col(by)) - 1).cast("int")
+    records = rows.select(group.alias("group"), F.col("payload").alias("record"))
+    return _write_shards(_framed(records, lambda same: same), folder, prefixes, shards, SUFFIX)
 
-    def encode(batch: pa.RecordBatch) -> pa.Buffer:
-        return frame(batch["payload"])
 
-    return _write(rows.select(by, "payload"), folder, by, prefixes, shards, SUFFIX, encode)
+def _framed(records: DataFrame, encode: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Encode and checksum records where they are, in as many tasks as the input has."""
+    ship_package(records.sparkSession)
 
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["group"]).append_column("data", frames(encode(batch["record"])))
 
-def _write(
-    rows: DataFrame,
-    folder: str,
-    by: str | None,
-    prefixes: Sequence[str],
-    shards: int | None,
-    suffix: str,
-    encode: Callable[[pa.RecordBatch], pa.Buffer],
+    return records.mapInArrow(prepare, "group int, data binary")
+
+
+def _write_shards(
+    framed: DataFrame, folder: str, prefixes: Sequence[str], shards: int, suffix: str
 ) -> int:
-    spark = rows.sparkSession
-    if shards is not None:
-        rows = rows.repartition(shards)
-    if by:
-        rows = rows.sortWithinPartitions(by)
-
-    def name(key: dict, partition: int) -> str:
-        return shard_name(key[by] if by else prefixes[0], partition, shards, suffix)
-
-    n_records = write_files(rows, folder, [by] if by else [], name, encode)
-    if shards is not None:
-        expected = {
-            shard_name(prefix, shard, shards, suffix)
-            for prefix in prefixes
-            for shard in range(shards)
-        }
-        for empty in expected.difference(files.list_names(spark, folder)):
-            files.write_bytes(spark, f"{folder}/{empty}", b"")
-    return n_records
+    """Deal each group's records to its files in turn. Each file has a task that only appends."""
+    # Sorting first makes a retried task deal its records just as the failed one did.
+    turn = f"pmod(monotonically_increasing_id() + hash(spark_partition_id()), {shards})"
+    in_turn = framed.sortWithinPartitions("group", "data")
+    dealt = in_turn.selectExpr(f"int(group * {shards} + {turn}) AS file", "data")
+    # A row without data for every file keeps Spark from skipping the tasks of empty ones.
+    n_files = len(prefixes) * shards
+    every_file = framed.sparkSession.range(n_files, numPartitions=1)
+    dealt = dealt.union(every_file.selectExpr("int(id)", "binary('')"))
+
+    def write(output: TaskFiles, partition: int, batches: Iterator[pa.RecordBatch]) -> int:
+        group, shard = divmod(partition, shards)
+        name, n_records = shard_name(prefixes[group], shard, shards, suffix), -1
+        for batch in batches:
+            output.append(name, run_together(batch["data"]))
+            n_records += len(batch)
+        return n_records
+
+    return write_in_tasks(dealt.repartitionById(n_files, "file"), folder, write)

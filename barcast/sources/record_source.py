@@ -3,7 +3,7 @@
 The readers take a table of files. Either it has a ``content`` column with each file's bytes, or it
 comes from ``list_record_files``, and tasks stream the files whatever their size. Its other columns
 are repeated on every row that comes from the file. Both checksums of every record are verified,
-and a file is read up to its first fault. The records come out evenly spread over the tasks.
+and a file is read up to its first fault. Large files are shared between tasks.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -13,19 +13,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barcast.functions.examples import decode_example, packed_floats
 from barcast.runtime import ship_package, task_count
 from barcast.schema import HISTORIES, HISTORY_LENGTH
+from barcast.sources.listing import list_files
 from barcast.sources.record_frames import FrameReader
 from barcast.sources.record_pieces import in_pieces, open_file, uncut
+from barcast.worker import tune_worker
 
 RECORD_FAULTS = ("not_example", "missing_feature", "wrong_shape", "not_finite")
 
-# Spark's file sources skip zero-byte files, so a note named <file>.empty announces one.
-EMPTY_NOTE = ".empty"
-
 _BATCH_BYTES = 4 << 20
 _BATCH_RECORDS = 10_000
 _SQL_TYPES = {"float": "float", "int64": "bigint", "bytes": "binary"}
@@ -69,14 +67,8 @@ def sample_features(history_length: int = HISTORY_LENGTH) -> dict[str, FixedFeat
 
 
 def list_record_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``uri`` and ``length`` of every file that matches a pattern or lies below a folder."""
-    return file_uris(spark.read.load(pattern, "binaryFile", recursiveFileLookup=True))
-
-
-def file_uris(binary_files: DataFrame) -> DataFrame:
-    """Reduce a ``binaryFile`` scan or stream to a listing, so that it loads no file."""
-    uri = F.regexp_replace("path", rf"\{EMPTY_NOTE}$", "")
-    return binary_files.select(uri.alias("uri"), "length")
+    """The ``uri`` and ``length`` of the visible files of a pattern or folder, empty ones too."""
+    return list_files(spark, pattern).where("NOT hidden").drop("hidden")
 
 
 def origin_columns(files: DataFrame) -> list[str]:
@@ -240,6 +232,7 @@ def _map_entries(
     carried = files.select(origin_columns(files)).dtypes
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tune_worker()
         for batch in batches:
             for entries in _bundles(_entries(batch, records_per_file)):
                 owners, values = columns(entries)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from barcast.runtime import ship_package
 from barcast.sources import files
+from barcast.worker import tune_worker
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -41,6 +42,64 @@ def _connect(scheme: str, authority: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{scheme}://{authority}/")
 
 
+class TaskFiles:
+    """The files of one task attempt. Each is staged, and gets its name once it is whole."""
+
+    def __init__(self, folder: str, staging: str):
+        self._filesystem, self._folder = open_location(folder)
+        self._staging = f"{self._folder}/{staging}"
+        self._open: dict[str, tuple[str, pa.NativeFile]] = {}
+
+    def append(self, name: str, content: bytes | pa.Buffer) -> None:
+        if name not in self._open:
+            path = f"{self._staging}/{uuid4().hex}"
+            self._open[name] = path, self._filesystem.open_output_stream(path, compression=None)
+        self._open[name][1].write(content)
+
+    def commit(self) -> None:
+        """Move the open files into place, over those that an earlier attempt may have left."""
+        while self._open:
+            name, (path, stream) = self._open.popitem()
+            stream.close()
+            target = f"{self._folder}/{name}"
+            self._filesystem.create_dir(target.rpartition("/")[0])
+            self._filesystem.move(path, target)
+
+    def discard(self) -> None:
+        while self._open:
+            _, (path, stream) = self._open.popitem()
+            stream.close()
+            self._filesystem.delete_file(path)
+
+
+def write_in_tasks(
+    rows: DataFrame,
+    folder: str,
+    write: Callable[[TaskFiles, int, Iterator[pa.RecordBatch]], int],
+) -> int:
+    """Let ``write`` turn each partition, given by number and batches, into files; sum its results.
+
+    A retried task neither duplicates a file nor shows it half-written. What a lost executor leaves
+    behind lies in this call's own staging folder, which is removed at the end.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    location, staging = files.qualified(spark, folder), f"_staging-{uuid4().hex}"
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tune_worker()
+        output = TaskFiles(location, staging)
+        try:
+            n_rows = write(output, TaskContext.get().partitionId(), batches)
+            output.commit()
+        finally:
+            output.discard()
+        yield pa.record_batch({"n_rows": [n_rows]})
+
+    with files.own_folder(spark, f"{location}/{staging}"):
+        return sum(done.n_rows for done in rows.mapInArrow(task, "n_rows bigint").collect())
+
+
 def write_files(
     rows: DataFrame,
     folder: str,
@@ -52,33 +111,21 @@ def write_files(
     """Stream each run of rows that agree in the ``by`` columns into one file; count the rows.
 
     The caller partitions and sorts ``rows``. ``name`` gets a run's ``by`` values and the partition
-    number, and ``encode`` gets its other columns, batch by batch. A file is written under a hidden
-    name and then renamed, so a retried task neither duplicates it nor shows it half-written.
+    number, and ``encode`` gets its other columns, batch by batch.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    files.make_folder(spark, folder)
-    location = files.qualified(spark, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = open_location(location)
-        partition = TaskContext.get().partitionId()
+    def write(output: TaskFiles, partition: int, batches: Iterator[pa.RecordBatch]) -> int:
         n_rows = 0
         for key, pieces in groupby(_runs(batches, list(by)), key=itemgetter(0)):
-            target = f"{root}/{name(key, partition)}"
-            parent = target.rpartition("/")[0]
-            hidden = f"{parent}/.{uuid4().hex}.tmp"
-            filesystem.create_dir(parent)
-            with filesystem.open_output_stream(hidden, compression=None) as stream:
-                if preamble:
-                    stream.write(preamble(key))
-                for _, piece in pieces:
-                    stream.write(encode(piece))
-                    n_rows += piece.num_rows
-            filesystem.move(hidden, target)
-        yield pa.record_batch({"n_rows": [n_rows]})
-
-    return sum(task.n_rows for task in rows.mapInArrow(write, "n_rows bigint").collect())
+            target = name(key, partition)
+            output.append(target, preamble(key) if preamble else b"")
+            for _, piece in pieces:
+                output.append(target, encode(piece))
+                n_rows += piece.num_rows
+            output.commit()
+        return n_rows
+
+    return write_in_tasks(rows, folder, write)
 
 
 def _runs(

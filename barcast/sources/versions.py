@@ -17,6 +17,11 @@ from pyspark.sql.types import StructType
 from barcast.sources import files
 
 MARKER = "_PUBLISHED"
+RECIPE = "_RECIPE"
+
+
+class ChangedRecipe(ValueError):
+    """A stopped run can't be resumed, because its input or its settings were different."""
 
 
 @dataclass(frozen=True)
@@ -54,14 +59,25 @@ class Versions:
         return version
 
     @contextmanager
-    def draft(self, resume: bool = False, **details) -> Iterator[Version]:
+    def draft(
+        self, recipe: dict | None = None, resume: bool = False, **details
+    ) -> Iterator[Version]:
         """A new version to write into, which is published if the block ends without an error.
 
-        With ``resume``, the version that a stopped run left unpublished is taken up instead.
+        ``recipe`` holds everything that the content depends on, and is stored before any of it.
+        With ``resume``, the version that a stopped run left unpublished is taken up instead, and
+        ``ChangedRecipe`` is raised unless it was begun with the same recipe.
         """
         number = self._highest()
-        if not (resume and number and self._published(number) is None):
+        if resume and number and self._published(number) is None:
+            stored = self._note(number, RECIPE)
+            if stored is None or stored != json.loads(json.dumps(recipe)):
+                raise ChangedRecipe(f"{self.path(number)} was begun with {stored}, not {recipe}")
+        else:
             number += 1
+            if recipe is not None:
+                note = f"{self.path(number)}/{RECIPE}"
+                files.write_bytes(self.spark, note, json.dumps(recipe).encode())
         version = Version(number, self.path(number), details)
         yield version
         marker = json.dumps(version.details).encode()
@@ -92,10 +108,14 @@ class Versions:
         return number
 
     def _published(self, number: int) -> Version | None:
-        marker = f"{self.path(number)}/{MARKER}"
-        if not files.exists(self.spark, marker):
+        details = self._note(number, MARKER)
+        return None if details is None else Version(number, self.path(number), details)
+
+    def _note(self, number: int, name: str) -> dict | None:
+        note = f"{self.path(number)}/{name}"
+        if not files.exists(self.spark, note):
             return None
-        return Version(number, self.path(number), json.loads(files.read_bytes(self.spark, marker)))
+        return json.loads(files.read_bytes(self.spark, note))
 
 
 def published_path(spark: SparkSession, folder: str) -> str:

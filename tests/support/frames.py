@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.schema import HISTORIES, MEASURES
 from barcast.sources.tables import SCHEMAS
+from barcast.sources.versions import MARKER
 from tests.support import wire
 from tests.support.awkward_tables import HEADER, as_table
 
@@ -57,7 +58,7 @@ def wave_samples(spark: SparkSession, count: int, length: int = 4) -> DataFrame:
 def stored_examples(folder: str | Path) -> list[dict]:
     """The Examples in a folder's shards, in name order, as feature values by name."""
     examples = []
-    for path in sorted(Path(folder).glob("[!._]*")):
+    for path in sorted(path for path in Path(folder).iterdir() if MARKER not in path.name):
         payloads, status, _ = wire.unframed(path.read_bytes())
         assert status == "ok"
         examples += [{n: v for n, (_, v) in wire.parse_example(p).items()} for p in payloads]

@@ -10,10 +10,11 @@ from barcast.cli import main
 from barcast.jobs import csv_to_forecast
 from barcast.jobs.fit_transform import Route, fit_and_transform
 from barcast.jobs.record_files import export_instances
-from barcast.jobs.sample_export import INSTANCES, SampleExport, exported_folder
+from barcast.jobs.sample_export import INSTANCES, exported_folder
 from barcast.jobs.training import MetricLog
 from barcast.operators.scaling import Scaler
 from barcast.schema import INPUTS, MEASURES, SAMPLE_COLUMNS, SUBSETS
+from barcast.sources import files
 from barcast.sources.versions import Versions, published_path, read_table
 from tests.support.frames import stored_examples, wave_samples, write_prices
 
@@ -71,20 +72,23 @@ def test_a_stopped_rerun_stays_invisible_and_is_finished_on_resume(spark, tmp_pa
         folders = [exported_folder(spark, f"{tmp_path}/out", subset) for subset in SUBSETS]
         return [len(stored_examples(folder)) for folder in folders]
 
-    def fragile_write(self, subset, form, folder, write=SampleExport.write):
-        if (subset, form) == ("val", INSTANCES):
+    def fragile_write(spark, location, content, write=files.write_bytes):
+        if "/val/" in location:
             raise OSError("a made-up storage failure")
-        write(self, subset, form, folder)
+        write(spark, location, content)
 
     export(11)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(SampleExport, "write", fragile_write)
+        patch.setattr(files, "write_bytes", fragile_write)
         export(21)
     assert published_counts() == [8, 1, 1]
-    finished = _snapshot(tmp_path / "out/v000002/train")
+    finished = _snapshot(tmp_path / "out/v000002/test")
+    for days, flags in ((22, ""), (21, "--history-length 2"), (21, "--train-only")):
+        with pytest.raises(SystemExit, match="was begun with"):
+            export(days, f"--resume {flags}")
     export(21, "--resume")
     assert published_counts() == [16, 2, 2]
-    assert finished and _snapshot(tmp_path / "out/v000002/train") == finished
+    assert finished and _snapshot(tmp_path / "out/v000002/test") == finished
 
 
 def test_train_then_predict_from_exported_files(spark, exported, tmp_path):
@@ -102,7 +106,8 @@ def test_train_then_predict_from_exported_files(spark, exported, tmp_path):
     (test_loss,) = [row.value for row in log if row.metric == "test_loss"]
     assert len(log) == 5
     assert next(tmp_path.glob("logs/run=*/*.txt")).read_text() == f"Test loss: {test_loss}\n"
-    assert Versions(spark, f"{tmp_path}/model").get().details["options"]["batch_size"] == 8
+    saved = Versions(spark, f"{tmp_path}/model").get().details["options"]
+    assert (saved["batch_size"], saved["workers"], saved["averaging_interval"]) == (8, 1, 65_536)
 
     instances = exported_folder(spark, exported[1], "test", INSTANCES)
     _run(f"predict --input {instances} --model-dir {tmp_path}/model --output {tmp_path}/answers")
