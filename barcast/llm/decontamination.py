@@ -113,15 +113,16 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     used = [scheme for scheme in schemes if scheme.span in seen["spans"]] or schemes[:1]
     fingerprints = let(_tokens(), lambda tokens: F.concat(*(s.fingerprints(tokens) for s in used)))
     wanted = windows.groupBy("span", "fingerprint").agg(F.collect_set("length").alias("lengths"))
-    seeds = attach(texts.select("text_key", F.inline(fingerprints)), wanted, ["span", "fingerprint"])
+    chosen = texts.select("text_key", F.inline(fingerprints))
+    seeds = attach(chosen, wanted, ["span", "fingerprint"])
     phrases = windows.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids"))
     hits = attach(materialize(_extend(seeds, texts)), phrases, ["phrase"])
     covered = F.sequence("start", F.expr("start + length - 1"))
     found = hits.groupBy("text_key").agg(
         _sorted_union(covered).alias("hit"), _sorted_union(F.col("item_ids")).alias("item_ids")
     )
-    hit = F.col("hit")
-    return found.select("text_key", F.size(hit).alias("n_hit"), _runs(hit).alias("spans"), "item_ids")
+    spans = _runs(F.col("hit")).alias("spans")
+    return found.select("text_key", F.size("hit").alias("n_hit"), spans, "item_ids")
 
 
 def _item_windows(benchmark: DataFrame, schemes: list[Winnowing]) -> DataFrame:
@@ -152,21 +153,21 @@ def _item_windows(benchmark: DataFrame, schemes: list[Winnowing]) -> DataFrame:
 
 def _extend(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``phrase`` at every ``start`` and ``length`` that a matched fingerprint may stand for."""
-    places = (
+    places = materialize(
         seeds.withColumn("length", F.explode("lengths"))
         .withColumn("start", F.explode(F.sequence("first", "last")))
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("start", "length")).alias("places"))
     )
-    places = materialize(places)
     suspects = attach(texts, places.select("text_key"), ["text_key"]).dropDuplicates(["text_key"])
 
     def phrases(tokens: Column) -> Column:
-        inside = F.filter("places", lambda p: p.start + p["length"] <= F.size(tokens))
-        return F.transform(
-            inside,
-            lambda p: p.withField("phrase", F.concat_ws(" ", _window(tokens, p.start, p["length"]))),
-        )
+        def spelled(place: Column) -> Column:
+            window = _window(tokens, place.start, place["length"])
+            return place.withField("phrase", F.concat_ws(" ", window))
+
+        inside = F.filter("places", lambda place: place.start + place["length"] <= F.size(tokens))
+        return F.transform(inside, spelled)
 
     return suspects.join(places, "text_key").select("text_key", F.inline(let(_tokens(), phrases)))
 
@@ -178,7 +179,7 @@ def _tokens() -> Column:
 
 
 def _window(tokens: Column, start: Column, length: int | Column) -> Column:
-    """Up to ``length`` words from ``start``. Inside a lambda, ``slice`` would copy all the words."""
+    """Up to ``length`` words from ``start``. In a lambda, ``slice`` would copy all the words."""
     count = F.least(F.lit(length), F.size(tokens) - start)
     return F.transform(indexes(count), lambda step: tokens[start + step])
 

@@ -82,13 +82,14 @@ def _describe(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
             probe=_lists([own[: np.searchsorted(own, highest, "right")] for own in sets]),
         )
 
-    described = per_text(docs.sparkSession, describe, "set_key binary, size long, probe array<long>")
+    returns = "set_key binary, size long, probe array<long>"
+    described = per_text(docs.sparkSession, describe, returns)
     rows = with_fields(docs.select("doc_id", "text", row_key()), described).drop("text")
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _distinct_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per non-empty set: its ``first`` row, whose number is its ``node``, and if it ``may_link``."""
+    """Per non-empty set: its ``first`` row, that row's number as ``node``, and ``may_link``."""
     own = (
         rows.select("row", F.explode("probe").alias("token"))
         .groupBy("token")
@@ -135,10 +136,8 @@ def _with_prefixes(contenders: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.col("shared")
     spare = (_spare(threshold) - (F.col("size") - F.size(shared))).cast("int")
     matches = _cheapest_matches(shared.n_others, spare)
-    sets = ordered.where(spare >= 0).select(
-        "node", "size", "n_rows", shared.token.alias("tokens"), matches.alias("matches"), spare.alias("spare")
-    )
-    return materialize(sets.withColumn("prefix", F.expr("spare + matches")).drop("spare"))
+    sets = ordered.where(spare >= 0).withColumns({"tokens": shared.token, "matches": matches})
+    return materialize(sets.withColumn("prefix", spare + F.col("matches")).drop("shared"))
 
 
 def _cheapest_matches(n_others: Column, spare: Column) -> Column:
@@ -206,8 +205,8 @@ def _verify(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     sides = F.explode(F.array_distinct(F.array("one", "other")))
     pairs = _block_pairs(members).withColumn("block", sides).join(members, "block")
-    by_pair = pairs.repartition(task_count(members.sparkSession), "one", "other").groupBy("one", "other")
-    return by_pair.applyInArrow(compare, "node long, root long, n_links long")
+    dealt = pairs.repartition(task_count(members.sparkSession), "one", "other")
+    return dealt.groupBy("one", "other").applyInArrow(compare, "node long, root long, n_links long")
 
 
 def _per_row(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:

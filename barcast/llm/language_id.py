@@ -65,7 +65,7 @@ class Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class CentroidIdentifier:
-    """Column ``i`` of ``centroids`` is of ``languages[i]`` and accepts texts within ``radii[i]``."""
+    """Column ``i`` of ``centroids`` is of ``languages[i]`` and reaches ``radii[i]`` far."""
 
     idf: np.ndarray
     languages: list[str]
@@ -175,4 +175,5 @@ def _spherical_kmeans(vectors: Vectors, n_clusters: int) -> list[tuple[np.ndarra
         assigned, before = cosines.argmax(axis=1), assigned
         if (assigned == before).all():
             break
-    return [(centroids[k], np.quantile(cosines[assigned == k, k], 0.01)) for k in np.unique(assigned)]
+    filled = np.unique(assigned)
+    return [(centroids[k], np.quantile(cosines[assigned == k, k], 0.01)) for k in filled]

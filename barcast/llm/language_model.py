@@ -98,8 +98,10 @@ class ClassModel:
         A null or empty text is one end token, and repeated rows count each time. Without any rows
         the model knows no word and finds all classes equally likely.
         """
-        if n_classes < 2 or spelling_groups < 1 or single_words > broadcast_words:
-            raise ValueError("need two classes, a spelling group and single_words <= broadcast_words")
+        if n_classes < 2 or spelling_groups < 1:
+            raise ValueError("at least two classes and one spelling group are needed")
+        if single_words > broadcast_words:
+            raise ValueError("single_words must not exceed broadcast_words")
         ship_package(docs.sparkSession)
         texts = docs.select(valid_text())
         with transient_shuffles(docs.sparkSession):
@@ -161,7 +163,7 @@ class ClassModel:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Sums the terms that need no table, and lists the words whose counts are still to be joined."""
+    """Sums the terms that need no table, and lists the words whose counts must be joined."""
 
     lexicon: Lexicon
     classes: np.ndarray
@@ -203,8 +205,8 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndarray]:
-    """``END``, then up to ``limit`` words by falling count; a count is taken wholly or not at all."""
-    # Counts that sum to n have at most sqrt(2 n) distinct values, and only the top ones are fetched.
+    """``END``, then up to ``limit`` words by falling count; tied words are all in or out."""
+    # Counts that sum to n have at most sqrt(2 n) distinct values, so these levels are few.
     levels = vocabulary.groupBy("count").agg(F.count("*").alias("n_words"))
     levels = levels.orderBy(F.desc("count")).limit(limit).toArrow()
     fitting = levels["count"].to_numpy()[np.cumsum(levels["n_words"].to_numpy()) <= limit]
@@ -212,7 +214,8 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndar
     table = vocabulary.where(is_frequent | (F.col("word") == END)).toArrow()
     is_end = pc.equal(table["word"], END)
     n_ends = pc.sum(table["count"].filter(is_end), min_count=0).as_py()
-    table = table.filter(pc.invert(is_end)).sort_by([("count", "descending"), ("word", "ascending")])
+    table = table.filter(pc.invert(is_end))
+    table = table.sort_by([("count", "descending"), ("word", "ascending")])
     words = pa.concat_arrays([pa.array([END], table["word"].type), *table["word"].chunks])
     return words, np.concatenate([[n_ends], table["count"].to_numpy()])
 

@@ -9,6 +9,10 @@ k edits leave one of k + 1 pieces of a line intact, so a line that shares no pie
 has no partner and needn't emit its variants.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,11 +57,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
         return F.struct(remaining.alias("lines"), F.size(lines).cast("long").alias("n_lines"))
 
     rebuilt = rows.select("doc", let(_lines(text), rebuild).alias("new"))
+    new_text = F.when(text.isNotNull(), F.concat_ws("\n", "new.lines"))
     return unpack(
-        rebuilt.withColumn(
-            "doc",
-            F.col("doc").withField("text", F.when(text.isNotNull(), F.concat_ws("\n", "new.lines"))),
-        ),
+        rebuilt.withColumn("doc", F.col("doc").withField("text", new_text)),
         n_lines="new.n_lines",
         n_removed=F.col("new.n_lines") - F.size("new.lines"),
     )
@@ -66,10 +68,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 def _kept_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     """Per ``row_key``, the ``numbers`` of its lines that have no earlier near copy."""
     rows = docs.select("doc_id", row_key(), "text")
-    lines = rows.select("doc_id", "row_key", F.posexplode(_lines(whole_text())).alias("number", "line"))
     line = F.col("line")
     firsts = materialize(
-        lines.where(line.rlike(WORD))
+        rows.select("doc_id", "row_key", F.posexplode(_lines(whole_text())).alias("number", "line"))
+        .where(line.rlike(WORD))
         .select(
             digest(line).alias("line_key"),
             corpus_order("number").alias("place"),
@@ -97,11 +99,11 @@ def _piece_hashes(line: Column, max_edits: int) -> Column:
         found = []
         for shorter in range(n_pieces):
             length = own_length - shorter
-            for piece in range(n_pieces):
-                start, end = (F.floor(length.cast("long") * n / n_pieces) for n in (piece, piece + 1))
+            cuts = [(length.cast("long") * n / n_pieces).cast("int") for n in range(n_pieces + 1)]
+            for piece, (start, end) in enumerate(pairwise(cuts)):
                 later = max_edits - piece
                 for shift in range(max(-piece, shorter - later), min(piece, shorter + later) + 1):
-                    content = F.substring(line, (start + shift + 1).cast("int"), (end - start).cast("int"))
+                    content = F.substring(line, start + shift + 1, end - start)
                     found.append(F.xxhash64(length, F.lit(piece), content))
         return F.array_distinct(F.array(*found))
 
@@ -116,9 +118,8 @@ def _sharing_a_piece(firsts: DataFrame) -> DataFrame:
 
 def _with_texts(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     """``line_id``, ``line``, and a ``rank`` that rises in corpus order."""
-    wanted = materialize(
-        firsts.groupBy("place.row_key").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
-    )
+    listed = F.collect_list(F.struct("line_id", "place")).alias("wanted")
+    wanted = materialize(firsts.groupBy("place.row_key").agg(listed))
     holders = attach(rows.drop("doc_id"), wanted.select("row_key"), ["row_key"])
 
     def picked(lines: Column) -> Column:
@@ -126,7 +127,7 @@ def _with_texts(firsts: DataFrame, rows: DataFrame) -> DataFrame:
 
     found = holders.dropDuplicates(["row_key"]).join(wanted, "row_key")
     ordered = found.select(F.inline(let(_lines(F.col("text")), picked))).orderBy("place")
-    return materialize(ordered.select("line_id", "line", F.monotonically_increasing_id().alias("rank")))
+    return materialize(ordered.drop("place").withColumn("rank", F.monotonically_increasing_id()))
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -168,9 +169,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     for deleted in range(max_edits):
         if deleted:
             places = F.filter(indexes(F.length(line)), lambda place: place >= first_place)
-            level = level.withColumn("place", F.explode(places)).select(
-                "rank", _without(line, F.col("place")).alias("line"), with_gap(F.col("place")).alias("gaps")
-            )
+            deletion = {"line": _without(line, F.col("place")), "gaps": with_gap(F.col("place"))}
+            level = level.withColumn("place", F.explode(places)).withColumns(deletion)
         keyed.append(level.select("rank", _xor(_chunk_hashes(line)).alias("key"), "gaps"))
     # The last deletion changes one chunk, so those variants are hashed without being spelled out.
     stretch, offset = F.col("stretch"), F.col("offset")
@@ -182,9 +182,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
         .where(place >= first_place)
         .select("rank", key.alias("key"), with_gap(place).alias("gaps"))
     )
-    for shallower in keyed:
-        last = last.union(shallower)
-    return last
+    return reduce(DataFrame.union, keyed, last)
 
 
 def _stretches(line: Column) -> Column:
@@ -221,8 +219,8 @@ def _within_edits(one: Column, other: Column, max_edits: int) -> Column:
     Spark's ``levenshtein`` is quadratic even with a bound, so the common ends are cut off first.
     """
 
-    def common(cut, limit: Column) -> Column:
-        """The most characters, up to ``limit``, that ``cut`` takes alike from both; by bisection."""
+    def common(cut: Callable[[Column, Column], Column], limit: Column) -> Column:
+        """The most characters, up to ``limit``, that ``cut`` takes alike from both lines."""
         steps = F.filter(F.lit([1 << bit for bit in range(30, -1, -1)]), lambda step: step <= limit)
         return F.aggregate(
             steps,

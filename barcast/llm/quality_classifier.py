@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.expressions import let, whole_text
 from barcast.llm.logistic import fit_logistic, logit, sigmoid
-from barcast.llm.rows import with_fields
+from barcast.llm.rows import pack, unpack, with_fields
 from barcast.llm.sampling import class_weights, sample_marked
 from barcast.llm.text_statistics import MEASURES, text_statistics
 from barcast.runtime import scratch_scope
@@ -112,8 +112,8 @@ class RuleEnsemble:
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score at least ``threshold``, unchanged."""
-        scored = self.score(docs.select(F.struct("*").alias("doc"), "text"), threshold)
-        return scored.where("predicted = 1").select("doc.*")
+        scored = self.score(pack(docs, F.col("text")), threshold)
+        return unpack(scored.where("predicted = 1"))
 
     def __str__(self) -> str:
         heaviest = sorted(self.rules.items(), key=lambda item: -abs(item[1]))
@@ -176,7 +176,8 @@ def _best_split(
         order = np.argsort(column[rows], kind="stable")
         values = column[rows][order]
         pull, mass = np.cumsum(residual[order]), np.cumsum(curvature[order])
-        gains = pull[cuts] ** 2 / mass[cuts] + (pull[-1] - pull[cuts]) ** 2 / (mass[-1] - mass[cuts])
+        gains = pull[cuts] ** 2 / mass[cuts]
+        gains += (pull[-1] - pull[cuts]) ** 2 / (mass[-1] - mass[cuts])
         gains[values[cuts] == values[cuts + 1]] = 0
         if gains.max() > best_gain:
             cut, best_gain = cuts[gains.argmax()], gains.max()

@@ -39,7 +39,7 @@ def apply_thresholds(
     thresholds: Sequence[Threshold] = PROSE,
     stop_words: Collection[str] = STOP_WORDS,
 ) -> DataFrame:
-    """Add the fields of ``text_statistics``, the measures out of bounds as ``failed``, and ``kept``.
+    """Add the fields of ``text_statistics``, the measures that ``failed``, and ``kept``.
 
     Each row is judged alone, without a shuffle or a user function, so repeated rows agree. A null
     or empty text measures 0 throughout. Columns named like a result are replaced.

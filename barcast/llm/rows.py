@@ -1,4 +1,4 @@
-"""Carry documents through an operator, whatever their columns are called and however they repeat."""
+"""Carry documents through an operator, whatever their columns and however they repeat."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -57,7 +57,7 @@ def unpack(packed: DataFrame, **added: Column | str) -> DataFrame:
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
-    """``row_key``, ``doc`` and ``n_rows`` of each distinct row; repeats merge before the shuffle."""
+    """``row_key``, ``doc`` and ``n_rows`` per distinct row; repeats merge before the shuffle."""
     rows = pack(docs, row_key()).groupBy("row_key")
     return rows.agg(F.first("doc").alias("doc"), F.count("*").alias("n_rows"))
 

@@ -96,17 +96,17 @@ def _overlaps(
     uses = [np.bincount(codes, minlength=len(encoded.dictionary)) for codes in sides]
     useful = uses[0] * uses[1] > same
     columns = np.where(useful, np.cumsum(useful) - 1, -1)
-    entries = [(owners_of(n), columns[codes], len(n)) for codes, n in zip(sides, (counts, other_counts))]
+    places, other_places = (columns[codes] for codes in sides)
     shared = np.zeros((len(counts), len(other_counts)), np.int64)
     for first in range(0, useful.sum(), _SLAB_COLUMNS):
         width = min(_SLAB_COLUMNS, useful.sum() - first)
-        one, other = (_slab(rows, places - first, n_rows, width) for rows, places, n_rows in entries)
-        shared += (one @ other.T).astype(np.int64)
+        other = _slab(other_counts, other_places - first, width)
+        shared += (_slab(counts, places - first, width) @ other.T).astype(np.int64)
     return shared
 
 
-def _slab(rows: np.ndarray, columns: np.ndarray, n_rows: int, width: int) -> np.ndarray:
+def _slab(counts: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
     inside = (columns >= 0) & (columns < width)
-    slab = np.zeros((n_rows, width), np.float32)
-    slab[rows[inside], columns[inside]] = 1
+    slab = np.zeros((len(counts), width), np.float32)
+    slab[owners_of(counts)[inside], columns[inside]] = 1
     return slab

@@ -100,7 +100,7 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicSpanTagger:
-    """The field's ``weights`` for the ``known`` features, and a logistic link to document scores."""
+    """The field's ``weights`` for the ``known`` features, and a logistic link to scores."""
 
     known: np.ndarray
     weights: Weights
@@ -121,7 +121,7 @@ class ToxicSpanTagger:
         Tokens that overlap a span are toxic; a text with null or no spans is clean. Of toxic and
         of clean texts, at most ``max_rows`` and ``max_bytes`` each are used.
         """
-        labelled = annotated.select("text", "spans", F.expr("int(nvl(size(spans) > 0, false)) label"))
+        labelled = annotated.selectExpr("text", "spans", "if(size(spans) > 0, 1, 0) AS label")
         n_toxic, n_rows = labelled.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
         with scratch_scope(annotated.sparkSession):
             table = _collect(sample_texts(labelled, max_rows, max_bytes))
@@ -169,13 +169,19 @@ class ToxicSpanTagger:
 
     @classmethod
     def _train(
-        cls, tokens: Tokens, tags: np.ndarray, marks: np.ndarray, share: float, l2: float, steps: int
+        cls,
+        tokens: Tokens,
+        tags: np.ndarray,
+        marks: np.ndarray,
+        share: float,
+        l2: float,
+        max_steps: int,
     ) -> "ToxicSpanTagger":
         known = np.setdiff1d(tokens.features[tokens.codes[tags]], np.zeros(1, np.uint64))
         constant = cls(known, Weights(-np.inf, 0.0, np.zeros(0)), logit(share), np.zeros(2))
         if not tags.any():
             return constant
-        weights = fit_weights(*tokens.matches(known), tokens.joined, tags, l2, steps)
+        weights = fit_weights(*tokens.matches(known), tokens.joined, tags, l2, max_steps)
         tagger = replace(constant, weights=weights)
         summary = _summary(tokens, tagger._marginals(tokens), len(marks))
         intercept, slopes = fit_logistic(summary, marks, class_weights(marks, share), l2=1e-4)
@@ -243,8 +249,8 @@ def _tags_from_marks(tokens: Tokens, marks: np.ndarray) -> np.ndarray:
     expected = (clean + 1) * all_toxic / all_clean
     is_cue = (hashes != 0) & (toxic >= _CUE_WORDS) & (toxic >= _CUE_RATIO * expected)
     having = is_cue[features].any(axis=1)[codes] & (marks[owners] == 1)
-    sightings = sorted_distinct((owners[having, None] * len(hashes) + features[codes[having]]).ravel())
-    seen_in, seen = np.divmod(sightings, len(hashes))
+    sightings = owners[having, None] * len(hashes) + features[codes[having]]
+    seen_in, seen = np.divmod(sorted_distinct(sightings.ravel()), len(hashes))
     is_cue &= np.bincount(seen, votes[seen_in], len(hashes)) >= _CUE_TEXTS
     return is_cue[features].any(axis=1)[tokens.codes] & (marks[tokens.owners] == 1)
 

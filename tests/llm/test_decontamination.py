@@ -38,7 +38,7 @@ def brute_force(rows: list[tuple], items: list[tuple], window: int) -> list[tupl
 
 
 def corpus() -> tuple[list[tuple], list[tuple]]:
-    """Items of every length, and texts that quote them wholly, in part or with other punctuation."""
+    """Items of every length, and texts that quote them wholly, in part or repunctuated."""
     draw = random.Random(5)
     texts = [prose(draw, length) for length in [*range(2, 14), 25, 40, 40, 60]]
     items = [*enumerate(texts), (30, "la " * 12), (31, "Solitary"), (32, "naïve 😀😀 é")]

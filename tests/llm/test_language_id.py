@@ -26,8 +26,8 @@ SPELLINGS = [
 
 def texts(seed: int, count: int) -> list[tuple]:
     draw = random.Random(seed)
-    spellings = draw.choices(SPELLINGS, k=count)
-    return [(n, prose(draw, draw.randint(6, 150), words), lang) for n, (lang, words) in enumerate(spellings)]
+    chosen = enumerate(draw.choices(SPELLINGS, k=count))
+    return [(n, prose(draw, draw.randint(6, 150), words), lang) for n, (lang, words) in chosen]
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_only_texts_without_letters_have_no_nearest_language(spark, model):
-    rows = [*odd_rows(), (1, "́")]
+    rows = [*odd_rows(), (1, "\u0301")]
     found = model.identify(documents(spark, rows)).collect()
     assert len(found) == len(rows)
     for row in found:

@@ -25,9 +25,8 @@ def classes_of(model: ClassModel, tokens: list[str]) -> list[int]:
 
 def likelihood(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> float:
     pairs = class_bigrams(bigrams, classes, n_classes)
-    joint, rows, columns = (
-        np.sum(counts * np.log(np.maximum(counts, 1))) for counts in (pairs, pairs.sum(0), pairs.sum(1))
-    )
+    tables = pairs, pairs.sum(0), pairs.sum(1)
+    joint, rows, columns = (np.sum(counts * np.log(np.maximum(counts, 1))) for counts in tables)
     return joint - rows - columns
 
 

@@ -76,7 +76,8 @@ def test_every_source_meets_its_target(spark):
 
 def test_the_seed_decides_the_choice_and_the_layout_does_not(spark):
     docs = documents(spark, corpus(), "source string")
-    weights = spark.createDataFrame([("B", 1), ("B", 1), (None, 1), ("z", -1)], "source: string, weight: int")
+    listed = [("B", 1), ("B", 1), (None, 1), ("z", -1)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     plans = [
         plan_mix(rows, weights, share=0.2, seed=seed)
         for rows, seed in [(docs, 0), (docs.repartition(7), 0), (docs, 1)]

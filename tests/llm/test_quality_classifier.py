@@ -102,4 +102,5 @@ def test_other_columns_and_empty_tables(spark, model):
     crowded = with_clashing_columns(docs)
     kept = model.keep_good(crowded)
     assert kept.dtypes == crowded.dtypes
-    assert bag(kept, "doc_id", "text") == bag(model.score(docs).where("predicted = 1"), "doc_id", "text")
+    good = model.score(docs).where("predicted = 1")
+    assert bag(kept, "doc_id", "text") == bag(good, "doc_id", "text")
