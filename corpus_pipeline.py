@@ -3,6 +3,8 @@
 ``sf_dir`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +15,9 @@ from barcast.llm.mixing import cyclic_weights, mix
 from barcast.llm.quality_classifier import RuleEnsemble
 from barcast.llm.queries import N_SHARDS, SOURCE_WEIGHTS
 from barcast.llm.rows import in_stages
-from barcast.llm.sharding import assign_shards
+from barcast.llm.sharding import assign_shards, write_shards
 from barcast.llm.tables import in_fold, read_table
+from barcast.runtime import scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = in_stages(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards. Cluster settings come from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into shuffled training shards.")
+    parser.add_argument("--tables", required=True, metavar="PATH", help="folder of input tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    with scratch_scope(spark):
+        write_shards(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
