@@ -37,9 +37,12 @@ BLOCK_TOKENS = 1 << 18
 
 # The share of hashes looked at in step 1, as a multiple of the share that a set can spare.
 _PROBE_MARGIN = Fraction(3, 2)
+_TREE_FAN_OUT = 16
 
 
-def similarity_classes(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Link texts whose sets of ``n_words``-word shingles have at least this Jaccard similarity.
 
     Words are split at ASCII white space, with A to Z lower-cased, and a shorter text is one
@@ -50,6 +53,9 @@ def similarity_classes(docs: DataFrame, n_words: int = 5, threshold: float = 0.8
     - ``is_first``: true for exactly one row of each component, the first in corpus order.
 
     Repeated rows are linked like any copies. A text without words, or null, is linked with nothing.
+
+    Counting the links within a crowd of near copies means comparing all its blocks. Without
+    ``count_links`` the classes are the same, but sets known to be connected aren't compared.
     """
     least = Fraction(threshold).limit_denominator(10**6)
     if n_words < 1 or not 0 < least <= 1:
@@ -58,15 +64,16 @@ def similarity_classes(docs: DataFrame, n_words: int = 5, threshold: float = 0.8
     def build() -> DataFrame:
         rows = _describe(docs, n_words, least)
         sets = materialize(_distinct_sets(rows, least))
-        members = materialize(_in_blocks(_with_prefixes(_contenders(docs, sets, n_words), least)))
-        return _per_row(rows, sets, materialize(_verify(members, least)))
+        prefixed = _with_prefixes(_contenders(docs, sets, n_words), least)
+        classes = _per_row(rows, sets, materialize(_links(prefixed, least, count_links)))
+        return classes if count_links else classes.drop("n_links")
 
     return in_stages(docs.sparkSession, build)
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first row of each of the ``similarity_classes``, unchanged."""
-    classes = similarity_classes(docs, n_words, threshold)
+    classes = similarity_classes(docs, n_words, threshold, count_links=False)
     return take_copies(docs, classes.selectExpr("row_key", "int(is_first) AS copies"))
 
 
@@ -157,37 +164,64 @@ def _cheapest_matches(n_others: Column, spare: Column) -> Column:
     return F.array_min(F.transform(indexes(n_options), option)).matches
 
 
+def _links(sets: DataFrame, threshold: Fraction, complete: bool) -> DataFrame:
+    """The rows of ``_verify`` for all links or, unless ``complete``, for enough to connect them.
+
+    In that case the blocks of each crowd are first compared along a tree, which is linear work, and
+    then regrouped by the components found so far.
+    """
+    members = _in_blocks(sets.withColumn("root", F.lit(None).cast("long")))
+    branches = members.where("part > 0")
+    if complete or branches.isEmpty():
+        return _verify(_block_pairs(members), members, threshold)
+    parent = F.xxhash64("home", F.expr(f"(part - 1) div {_TREE_FAN_OUT}"))
+    tree = branches.select(parent.alias("one"), F.col("block").alias("other")).distinct()
+    first = materialize(_verify(tree, members, threshold))
+    roots = connected_components(first.select("node", "root"))
+    roots = roots.union(roots.selectExpr("root AS node", "root").distinct())
+    members = _in_blocks(sets.join(roots, "node", "left"))
+    return first.union(_verify(_block_pairs(members), members, threshold))
+
+
 def _in_blocks(sets: DataFrame) -> DataFrame:
-    """Give sets with the same least token one ``block``, or several if they are too many for it."""
-    homed = sets.withColumn("home", F.array_min("tokens"))
+    """Give the sets of one ``home`` a ``block``, or one per ``part`` if they are too many for it.
+
+    A set's home is the ``root`` of its component if that is known, and otherwise its least token.
+    """
+    homed = sets.withColumn("home", F.coalesce("root", F.array_min("tokens")))
     load = F.greatest(F.size("tokens") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))
     crowded = homed.groupBy("home").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    blocked = attach(homed, crowded, ["home"], "left").withColumn("block", F.xxhash64("home", part))
-    return blocked.drop("home", "parts")
+    parted = attach(homed, crowded, ["home"], "left").withColumn("part", part).drop("parts")
+    return materialize(parted.withColumn("block", F.xxhash64("home", "part")))
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Blocks ``one`` and ``other`` whose prefixes have enough in common to hold a candidate."""
+    """Blocks ``one`` and ``other`` whose prefixes have enough in common to hold a candidate.
+
+    Blocks with the same ``root`` are one group, and the join only ever pairs different groups.
+    """
     index = materialize(
         members.select("*", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
-        .groupBy("token", "block")
+        .groupBy("token", F.coalesce("root", "block").alias("group"), "block")
         .agg(F.min("matches").alias("matches"))
     )
+    others = index.toDF("token", "other_group", "other", "other_needed")
     apart = (
-        index.toDF("token", "one", "needed")
-        .join(index.toDF("token", "other", "other_needed"), "token")
-        .where("one < other")
+        index.toDF("token", "group", "one", "needed")
+        .join(others.select("token", "other_group").distinct(), "token")
+        .where("group < other_group")
+        .join(others, ["token", "other_group"])
         .groupBy("one", "other")
         .agg(F.expr("count(*) >= min(least(needed, other_needed)) AS enough"))
         .where("enough")
         .drop("enough")
     )
-    alone = members.groupBy("block").count().where("count > 1")
+    alone = members.where("root IS NULL").groupBy("block").count().where("count > 1")
     return apart.union(alone.selectExpr("block AS one", "block AS other"))
 
 
-def _verify(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Per pair of blocks, each linked ``node``, the ``n_links`` to rows there, and a ``root``."""
 
     def compare(both: pa.Table) -> pa.Table:
@@ -204,8 +238,8 @@ def _verify(members: DataFrame, threshold: Fraction) -> DataFrame:
         return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
     sides = F.explode(F.array_distinct(F.array("one", "other")))
-    pairs = _block_pairs(members).withColumn("block", sides).join(members, "block")
-    dealt = pairs.repartition(task_count(members.sparkSession), "one", "other")
+    filled = pairs.withColumn("block", sides).join(members.drop("home", "part", "root"), "block")
+    dealt = filled.repartition(task_count(members.sparkSession), "one", "other")
     return dealt.groupBy("one", "other").applyInArrow(compare, "node long, root long, n_links long")
 
 
