@@ -5,38 +5,19 @@ from pyspark.sql import functions as F
 
 from barcast.llm.decontamination import Winnowing, drop_contaminated, mark_contamination
 from barcast.operators import joins
+from tests.llm.brute_force import benchmark_hits
 from tests.llm.corpus import (
     assert_only_adds,
     bag,
     documents,
-    lower_words,
     odd_rows,
     prose,
     with_clashing_columns,
 )
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 COLUMNS = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
 
 
-def brute_force(rows: list[tuple], items: list[tuple], window: int) -> list[tuple]:
-    owners: dict[tuple, set] = {}
-    for item_id, text in items:
-        words = lower_words(text, WORD)
-        for start in range(max(len(words) - window + 1, bool(words))):
-            owners.setdefault(tuple(words[start : start + window]), set()).add(item_id)
-    expected = []
-    for doc_id, text in rows:
-        words, hit, found = lower_words(text, WORD), set(), set()
-        for length in {len(phrase) for phrase in owners}:
-            for start in range(len(words) - length + 1):
-                if ids := owners.get(tuple(words[start : start + length])):
-                    hit.update(range(start, start + length))
-                    found |= ids
-        expected.append((doc_id, len(words), len(hit), sorted(found - {None}), bool(hit)))
-    return expected
-
-
 def corpus() -> tuple[list[tuple], list[tuple]]:
     """Items of every length, and texts that quote them wholly, in part or repunctuated."""
     draw = random.Random(5)
@@ -63,7 +44,7 @@ def test_equals_brute_force(spark, monkeypatch, window, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows, items = corpus()
     marked = mark_contamination(documents(spark, rows), benchmark(spark, items), window)
-    assert bag(marked, *COLUMNS) == bag(brute_force(rows, items, window))
+    assert bag(marked, *COLUMNS) == bag(benchmark_hits(rows, items, window))
 
 
 def test_spans_are_the_runs_of_hit_words(spark):
@@ -85,7 +66,7 @@ def test_clean_rows_are_kept_unchanged(spark):
     rows, items = corpus()
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, benchmark(spark, items))
-    clean = [row for row, marked in zip(rows, brute_force(rows, items, 10)) if not marked[-1]]
+    clean = [row for row, marked in zip(rows, benchmark_hits(rows, items, 10)) if not marked[-1]]
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == bag(clean)
 
 

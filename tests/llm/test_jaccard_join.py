@@ -1,6 +1,4 @@
 import random
-from fractions import Fraction
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,39 +7,12 @@ from barcast.llm import jaccard_join
 from barcast.llm.components import connected_components
 from barcast.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from barcast.operators import joins
-from tests.llm.corpus import (
-    WORDS,
-    bag,
-    documents,
-    lower_words,
-    odd_rows,
-    prose,
-    with_clashing_columns,
-)
+from tests.llm.brute_force import jaccard_classes
+from tests.llm.corpus import WORDS, bag, documents, odd_rows, prose, with_clashing_columns
 
 COLUMNS = "doc_id", "n_shingles", "n_links", "component_id"
 
 
-def brute_force(rows: list[tuple], n_words: int, threshold: float) -> tuple[list, list]:
-    """The expected rows, and each row's group."""
-    sets = []
-    for _, text in rows:
-        words = lower_words(text)
-        starts = range(max(len(words) - n_words + 1, bool(words)))
-        sets.append({tuple(words[start : start + n_words]) for start in starts})
-    groups, n_links = list(range(len(rows))), [0] * len(rows)
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and shared >= Fraction(str(threshold)) * (len(sets[a]) + len(sets[b]) - shared):
-            n_links[a], n_links[b] = n_links[a] + 1, n_links[b] + 1
-            groups = [groups[a] if group == groups[b] else group for group in groups]
-    expected = []
-    for (doc_id, _), own, links, group in zip(rows, sets, n_links, groups):
-        ids = [row[0] for row, g in zip(rows, groups) if g == group and row[0] is not None]
-        expected.append((doc_id, len(own), links, min(ids, default=None)))
-    return expected, groups
-
-
 def edited(draw: random.Random, text: str, n_edits: int) -> str:
     words = text.split()
     for _ in range(n_edits):
@@ -72,7 +43,7 @@ def corpus() -> list[tuple]:
 def test_classes_and_links_equal_brute_force(spark, n_words, threshold):
     rows = corpus()
     found = similarity_classes(documents(spark, rows), n_words, threshold)
-    assert bag(found, *COLUMNS) == bag(brute_force(rows, n_words, threshold)[0])
+    assert bag(found, *COLUMNS) == bag(jaccard_classes(rows, n_words, threshold)[0])
 
 
 def test_crowded_blocks_are_split_without_losing_or_repeating_links(spark, monkeypatch):
@@ -80,7 +51,25 @@ def test_crowded_blocks_are_split_without_losing_or_repeating_links(spark, monke
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows = corpus()
     found = similarity_classes(documents(spark, rows))
-    assert bag(found, *COLUMNS) == bag(brute_force(rows, 5, 0.8)[0])
+    assert bag(found, *COLUMNS) == bag(jaccard_classes(rows, 5, 0.8)[0])
+
+
+def test_without_counting_a_crowd_costs_linear_work_and_classes_stay_exact(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs, *arguments, verify=jaccard_join._verify):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    rows, page = corpus(), prose(random.Random(8), 60)
+    crowd = [(number, f"{page} {number}") for number in range(20_000, 21_200)]
+    found = similarity_classes(documents(spark, rows + crowd), count_links=False)
+    expected = [(*row[:2], row[3]) for row in jaccard_classes(rows, 5, 0.8)[0]]
+    expected += [(number, 57, 20_000) for number, _ in crowd]
+    assert bag(found, "doc_id", "n_shingles", "component_id") == bag(expected)
+    assert sum(compared) < 1000
 
 
 def test_the_threshold_itself_links(spark):
@@ -103,7 +92,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = corpus()
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
-    expected, groups = brute_force(rows, 5, 0.8)
+    expected, groups = jaccard_classes(rows, 5, 0.8)
     leaders = {group: row[3] for row, group in zip(expected, groups)}
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id") == bag((leader,) for leader in leaders.values())
@@ -113,7 +102,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "a b"), (2, "c d")]])
 def test_tables_without_any_link(spark, rows):
     found = similarity_classes(documents(spark, rows))
-    assert bag(found, *COLUMNS) == bag(brute_force(rows, 5, 0.8)[0])
+    assert bag(found, *COLUMNS) == bag(jaccard_classes(rows, 5, 0.8)[0])
 
 
 def test_components_of_long_paths_and_a_star(spark):

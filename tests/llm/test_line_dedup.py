@@ -5,30 +5,8 @@ import pytest
 from barcast.llm import line_dedup
 from barcast.llm.line_dedup import dedup_lines
 from barcast.operators import joins
-from tests.llm.corpus import assert_only_adds, bag, documents, odd_rows, prose, split_words
-
-
-def within(one: str, other: str, max_edits: int) -> bool:
-    if abs(len(one) - len(other)) > max_edits:
-        return False
-    same = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), None)
-    if same is None:
-        return True
-    cuts = (1, 1), (1, 0), (0, 1)
-    return any(within(one[same + a :], other[same + b :], max_edits - 1) for a, b in cuts)
-
-
-def brute_force(rows: list[tuple], max_edits: int) -> list[tuple]:
-    earlier, expected = [], []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
-        lines, kept = text.split("\n") if text else [], []
-        for line in lines:
-            if not split_words(line) or not any(within(line, e, max_edits) for e in earlier):
-                kept.append(line)
-            if split_words(line):
-                earlier.append(line)
-        expected.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
-    return expected
+from tests.llm.brute_force import deduplicated_lines
+from tests.llm.corpus import assert_only_adds, bag, documents, odd_rows, prose
 
 
 def mistyped(draw: random.Random, line: str, n_edits: int) -> str:
@@ -52,14 +30,15 @@ def corpus(lengths: list[int]) -> list[tuple]:
 @pytest.mark.parametrize("max_edits", [0, 1])
 def test_equals_brute_force(spark, max_edits):
     rows = corpus([1, 2, 5, 30, 127, 128, 129, 256, 400]) + odd_rows()
-    assert bag(dedup_lines(documents(spark, rows), max_edits)) == bag(brute_force(rows, max_edits))
+    found = dedup_lines(documents(spark, rows), max_edits)
+    assert bag(found) == bag(deduplicated_lines(rows, max_edits))
 
 
 def test_two_edits_across_chunks_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CHUNK", 4)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     rows = corpus([1, 2, 3, 4, 8, 9, 17])
-    assert bag(dedup_lines(documents(spark, rows), 2)) == bag(brute_force(rows, 2))
+    assert bag(dedup_lines(documents(spark, rows), 2)) == bag(deduplicated_lines(rows, 2))
 
 
 def test_a_shared_variant_is_not_enough_and_a_removed_line_still_counts(spark):

@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,6 +8,7 @@ from hypothesis import strategies as st
 
 from barcast.llm import rows as row_helpers
 from barcast.llm.mixing import cyclic_weights, fit_budget, mix, plan_mix
+from tests.llm.brute_force import mix_targets
 from tests.llm.corpus import bag, documents, odd_rows, split_words, with_clashing_columns
 
 
@@ -21,23 +21,6 @@ def corpus() -> list[tuple]:
     return rows + [(7, "one two three", "flood")] * 2500 + [(8, None, "empty")]
 
 
-def expected_targets(rows: list[tuple], cycle: tuple) -> dict:
-    sizes = Counter()
-    for _, text, source in rows:
-        sizes[source] += len(split_words(text))
-    order = sorted(sizes, key=lambda source: (source is None, source or ""))
-    weights = {source: cycle[place % len(cycle)] for place, source in enumerate(order)}
-    targets = {}
-    while True:
-        level = (sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        full = [source for source, weight in weights.items() if level * weight > 3 * sizes[source]]
-        if not full:
-            return targets | {source: level * weight for source, weight in weights.items()}
-        for source in full:
-            targets[source] = 3 * sizes[source]
-            del weights[source]
-
-
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 40), st.integers(1, 5), max_size=4), st.floats(0, 1))
 def test_the_knapsack_gets_as_near_as_any_choice(histogram, share):
@@ -64,7 +47,7 @@ def test_every_source_meets_its_target(spark):
     plan = plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).collect()
     sizes = [(doc_id, len(split_words(text)), source) for doc_id, text, source in rows]
     assert bag((row.doc_id, row.size, row.source) for row in plan) == bag(sizes)
-    for source, target in expected_targets(rows, (5, 2, 1)).items():
+    for source, target in mix_targets(rows).items():
         own = [row for row in plan if row.source == source]
         copies = {row.copies for row in own}
         assert {row.source_size for row in own} == {sum(row.size for row in own)}

@@ -1,9 +1,9 @@
 import random
-from collections import Counter
 
 import pytest
 
 from barcast.llm.quality_rules import Threshold, apply_thresholds
+from tests.llm.brute_force import text_counts
 from tests.llm.corpus import (
     assert_only_adds,
     bag,
@@ -11,30 +11,19 @@ from tests.llm.corpus import (
     odd_rows,
     physical_plan,
     prose,
-    split_words,
     vocabulary,
 )
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 
-def brute_force(text: str | None) -> tuple:
-    words = split_words(text)
-    lines = [line for line in (text or "").split("\n") if split_words(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeats = {start + n for start, own in enumerate(windows) if seen[own] > 1 for n in range(3)}
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
-
-
 def test_counts_equal_brute_force(spark):
     draw = random.Random(7)
     pieces = ["a", "A", "b", "é", "😀", "#", "<|>", " ", " ", " ", "\n", "\t", "\r", "\x0b", "\xa0"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 300))) for _ in range(200)]
     texts += [prose(draw, draw.randint(0, 30), ["a", "b", "ab"]) for _ in range(100)]
     rows = [*enumerate(texts), *odd_rows()]
-    expected = [(doc_id, *brute_force(text)) for doc_id, text in rows]
+    expected = [(doc_id, *text_counts(text)) for doc_id, text in rows]
     assert bag(apply_thresholds(documents(spark, rows)), "doc_id", *COUNTS) == bag(expected)
 
 
