@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from barcast.llm.expressions import whole_text
 from barcast.runtime import ship_package
 
+Entries = tuple[np.ndarray, np.ndarray | int]
+
 CHUNK_BYTES = 1 << 20
 
 _ROW_BYTES = 64
@@ -53,9 +55,9 @@ def per_text(
 
 
 def tally(
-    rows: DataFrame, cells: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int
+    rows: DataFrame, entries: Callable[[pa.RecordBatch], Iterable[Entries]], size: int
 ) -> np.ndarray:
-    """How often each number below ``size`` is in the arrays that ``cells`` gives for ``rows``.
+    """Sum whole amounts into ``size`` cells; ``entries`` gives cells and amounts for each batch.
 
     Each task counts on its own, and a shuffle adds the tasks' counts before they are fetched.
     """
@@ -64,8 +66,8 @@ def tally(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for found in cells(batch):
-                np.add.at(counts, found, 1)
+            for cells, amounts in entries(batch):
+                np.add.at(counts, cells, amounts)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"cell": used, "count": counts[used]})
 

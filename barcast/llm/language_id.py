@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.batches import (
+    Entries,
     chunks,
     folded_letters,
     owners_of,
@@ -20,7 +21,7 @@ from barcast.llm.batches import (
     valid_text,
 )
 from barcast.llm.rows import with_fields
-from barcast.llm.sampling import sample_texts
+from barcast.llm.sampling import label_counts, sample_texts
 from barcast.runtime import scratch_scope
 
 UNDETERMINED = "und"
@@ -31,6 +32,7 @@ _LONGEST_GRAM = 4
 _FACTOR = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 1 << 18
 _CLUSTERING_STEPS = 8
+_LANGUAGE_WEIGHT = 1 << 48
 
 
 class Vectors(NamedTuple):
@@ -81,16 +83,16 @@ class CentroidIdentifier:
         max_bytes: int = 3 << 20,
         slack: float = 0.3,
     ) -> "CentroidIdentifier":
-        """Learn from the rows that have a ``lang`` and a letter in their ``text``.
+        """Learn from the rows that have a ``lang``.
 
         Document frequencies are counted over all of them. Each language is then clustered, in a
-        task of its own, from at most ``max_rows`` distinct texts and ``max_bytes``. A centroid
-        accepts texts that are at most ``slack`` less similar to it than 99% of its members are.
+        task of its own, from distinct texts with a letter: ``max_rows`` and ``max_bytes`` at most.
+        A centroid accepts texts whose cosine falls short of what 99% of its members reach by no
+        more than the share ``slack``.
         """
         labelled = docs.select(F.col("lang").cast("string").alias("label"), valid_text())
-        labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-        *frequencies, n_texts = tally(labelled.select("text"), _grams_and_texts, (1 << _BITS) + 1)
-        idf = (1 + np.log((1 + n_texts) / (1 + np.array(frequencies)))).astype(np.float32)
+        labelled = labelled.where("label IS NOT NULL")
+        idf = _balanced_idf(labelled)
 
         def cluster(own: pa.Table) -> pa.Table:
             vectors = Vectors.of(own.sort_by("draw")["text"].combine_chunks(), idf)
@@ -105,7 +107,8 @@ class CentroidIdentifier:
             )
 
         with scratch_scope(docs.sparkSession):
-            by_language = sample_texts(labelled, max_rows, max_bytes).groupBy("label")
+            lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
+            by_language = sample_texts(lettered, max_rows, max_bytes).groupBy("label")
             schema = "label string, number long, centroid array<float>, radius double"
             table = by_language.applyInArrow(cluster, schema).toArrow()
         table = table.sort_by([("label", "ascending"), ("number", "ascending")])
@@ -157,11 +160,25 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners, grams, np.diff(firsts, append=len(ordered))
 
 
-def _grams_and_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """Each text's distinct n-grams, and for each text the number after the last n-gram."""
-    yield np.full(len(batch), 1 << _BITS)
-    for texts in chunks(batch["text"], _CHUNK_BYTES):
-        yield _gram_counts(texts)[1]
+def _balanced_idf(labelled: DataFrame) -> np.ndarray:
+    """Inverse document frequencies in which every language has the same total weight.
+
+    Otherwise the n-grams of a common language would count for less, and it would lose mixed texts.
+    """
+    counts = label_counts(labelled)
+    labels, weights = list(counts), _LANGUAGE_WEIGHT // np.array(list(counts.values()), np.int64)
+
+    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+        places = pc.index_in(batch["label"], pa.array(labels, batch["label"].type))
+        remaining = weights[places.to_numpy()]
+        for texts in chunks(batch["text"], _CHUNK_BYTES):
+            owners, grams, _ = _gram_counts(texts)
+            yield grams, remaining[owners]
+            remaining = remaining[len(texts) :]
+
+    shares = tally(labelled, entries, 1 << _BITS) / _LANGUAGE_WEIGHT / max(len(counts), 1)
+    one_text = 1 / (1 + sum(counts.values()))
+    return (1 + np.log((1 + one_text) / (shares + one_text))).astype(np.float32)
 
 
 def _spherical_kmeans(vectors: Vectors, n_clusters: int) -> list[tuple[np.ndarray, float]]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from barcast.llm.batches import (
+    Entries,
     Words,
     chunks,
     list_array,
@@ -223,18 +224,20 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndar
 def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     n_units = lexicon.n_units
 
-    def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             tokens = _tokens(chunk)
             units = lexicon.look_up(tokens.distinct)[1].astype(np.int64)[tokens.codes]
-            yield np.roll(units, 1) * n_units + units
+            yield np.roll(units, 1) * n_units + units, 1
 
-    return tally(texts, cells, n_units**2).reshape(n_units, n_units)
+    return tally(texts, entries, n_units**2).reshape(n_units, n_units)
 
 
 def _distinct_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    words = vocabulary.select("word")
-    return tally(words, lambda batch: [lexicon.look_up(batch["word"])[1]], lexicon.n_units)
+    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+        yield lexicon.look_up(batch["word"])[1], 1
+
+    return tally(vocabulary.select("word"), entries, lexicon.n_units)
 
 
 def _smoothed_transitions(pairs: np.ndarray) -> np.ndarray:

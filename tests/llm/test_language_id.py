@@ -75,6 +75,13 @@ def test_the_whole_text_decides(spark, model):
     assert model.identify(documents(spark, [(1, text)])).first().language == "bb"
 
 
+def test_a_common_language_is_not_weighed_down(spark):
+    rows = [(n, "aaa", "common") for n in range(50)] + [(50, "bbb", "rare")]
+    model = CentroidIdentifier.fit(documents(spark, rows, "lang string"))
+    common, rare = (Vectors.of(pa.array([text]), model.idf).grams for text in ("aaa", "bbb"))
+    assert model.idf[common] == pytest.approx(model.idf[rare])
+
+
 def test_only_texts_without_letters_have_no_nearest_language(spark, model):
     rows = [*odd_rows(), (1, "\u0301")]
     found = model.identify(documents(spark, rows)).collect()
