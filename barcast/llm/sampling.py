@@ -11,13 +11,15 @@ from barcast.llm.expressions import whole_text
 from barcast.runtime import materialize
 
 MAX_LABELS = 1000
+MAX_ROWS_PER_ID = 100
 
 _DRAWS = 1 << 62
 
 
-def label_counts(rows: DataFrame) -> dict:
-    """How many rows have each ``label``; more than ``MAX_LABELS`` labels are an error."""
-    counts = dict(rows.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+def label_counts(rows: DataFrame, count: Column | None = None) -> dict:
+    """Each ``label`` with its number of rows, or another ``count``; at most ``MAX_LABELS``."""
+    counted = rows.groupBy("label").agg(F.count("*") if count is None else count)
+    counts = dict(counted.limit(MAX_LABELS + 1).collect())
     if len(counts) > MAX_LABELS:
         raise ValueError(f"more than {MAX_LABELS} distinct labels")
     return counts
@@ -28,34 +30,30 @@ def sample_texts(labelled: DataFrame, max_rows: int, max_bytes: float = math.inf
 
     Texts are taken in the order of their hash, ``draw``, passing over those that no longer fit.
     """
-    spark = labelled.sparkSession
-    texts = labelled.where("label IS NOT NULL").withColumn("text", whole_text())
-    drawn = _thin(texts, F.col("text"), label_counts(texts), max_rows)
-    distinct = drawn.dropDuplicates(["label", "draw"]).withColumn("size", F.octet_length("text"))
-    candidates = materialize(distinct)
-    sizes = candidates.select("label", "draw", "size").toArrow().sort_by("draw")
-    chosen = sizes.filter(_within(sizes.to_pandas(), max_rows, max_bytes)).drop_columns("size")
-    keys = spark.createDataFrame(chosen, candidates.select("label", "draw").schema)
-    return candidates.join(F.broadcast(keys), ["label", "draw"])
+    usable = labelled.where("label IS NOT NULL")
+    counts = label_counts(usable, F.approx_count_distinct(whole_text()))
+    return _bounded(_thin(usable, whole_text(), counts, max_rows), max_rows, max_bytes)
 
 
 def sample_marked(
     docs: DataFrame, labels: DataFrame, mark: str, max_rows: int, max_bytes: float = math.inf
 ) -> tuple[DataFrame, float]:
-    """``sample_texts`` of the documents that ``labels`` marks 0 or 1, and the share marked 1.
+    """Like ``sample_texts``, for documents that ``labels`` marks 0 or 1; also the share marked 1.
 
-    Other marks and null ids are ignored. An id with both marks counts as 1.
+    Other marks are ignored, and so are ids that are null or on more than ``MAX_ROWS_PER_ID`` rows,
+    as they don't identify a text. An id with both marks counts as 1.
     """
     marks = labels.select("doc_id", F.col(mark).cast("int").alias("label"))
     usable = marks.where("doc_id IS NOT NULL AND label IN (0, 1)")
     per_id = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = materialize(per_id.join(docs.select("doc_id").distinct(), "doc_id"))
+    ids = docs.groupBy("doc_id").count().where(f"count <= {MAX_ROWS_PER_ID}").drop("count")
+    present = materialize(per_id.join(ids, "doc_id"))
     counts = label_counts(present)
     # Drawing ids first bounds this side of the join, so the texts needn't be shuffled for it.
-    drawn = _thin(present, F.col("doc_id"), counts, max_rows).drop("draw")
+    drawn = _thin(present, F.col("doc_id"), counts, max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
-    return sample_texts(labelled, max_rows, max_bytes), share
+    return _bounded(labelled, max_rows, max_bytes), share
 
 
 def class_weights(labels: np.ndarray, share: float) -> np.ndarray:
@@ -64,11 +62,26 @@ def class_weights(labels: np.ndarray, share: float) -> np.ndarray:
 
 
 def _thin(rows: DataFrame, key: Column, counts: dict, max_rows: int) -> DataFrame:
-    """Keep about ``max_rows`` keys of each label: those with the lowest ``draw``."""
+    """Keep about ``max_rows`` keys of each label: those with the lowest draws."""
     limits = [min(_DRAWS, _DRAWS * max_rows // count) for count in counts.values()]
     labels = F.lit(list(counts)).cast(f"array<{rows.schema['label'].dataType.simpleString()}>")
     limit = F.map_from_arrays(labels, F.lit(limits).cast("array<long>"))[F.col("label")]
-    return rows.withColumn("draw", F.pmod(F.xxhash64(key), _DRAWS)).where(F.col("draw") < limit)
+    return rows.where(_draw(key) < limit)
+
+
+def _draw(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), _DRAWS)
+
+
+def _bounded(thinned: DataFrame, max_rows: int, max_bytes: float) -> DataFrame:
+    """Enforce the bounds exactly, on rows that ``_thin`` has already made few."""
+    text = whole_text()
+    drawn = thinned.withColumns({"text": text, "draw": _draw(text), "size": F.octet_length(text)})
+    candidates = materialize(drawn.dropDuplicates(["label", "draw"]))
+    sizes = candidates.select("label", "draw", "size").toArrow().sort_by("draw")
+    chosen = sizes.filter(_within(sizes.to_pandas(), max_rows, max_bytes)).drop_columns("size")
+    keys = thinned.sparkSession.createDataFrame(chosen, candidates.select("label", "draw").schema)
+    return candidates.join(F.broadcast(keys), ["label", "draw"])
 
 
 def _within(sizes: pd.DataFrame, max_rows: int, max_bytes: float) -> np.ndarray:

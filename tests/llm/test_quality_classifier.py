@@ -89,6 +89,11 @@ def test_samples_are_bounded_whole_and_distinct(spark):
                 assert own.text.is_unique and set(own.text) <= {row[1] for row in rows}
 
 
+def test_a_label_with_many_rows_but_few_texts_is_sampled(spark):
+    docs = documents(spark, [(n, f"text {n % 3}", 0) for n in range(3000)], "label int")
+    assert sample_texts(docs, max_rows=5).count() == 3
+
+
 @pytest.mark.parametrize("marks, score", [([], 0.5), ([1, 1, 1], 0.875), ([0, None], 0.25)])
 def test_without_both_classes_the_score_is_constant(spark, marks, score):
     docs = documents(spark, [(n, f"text {n}", mark) for n, mark in enumerate(marks)], "quality int")
