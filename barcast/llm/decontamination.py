@@ -79,7 +79,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     - ``item_ids``: the sorted, distinct ids of the items found; ``contaminated``: ``n_hit > 0``.
 
     Null and empty texts have no words, on either side. An item without an id marks words but isn't
-    listed. Results depend on the text alone, so repeated rows agree.
+    listed. Results depend on the whole text and nothing else, so repeated rows agree, and repeated
+    items count once. An empty benchmark marks nothing, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -53,6 +53,7 @@ def similarity_classes(
     - ``is_first``: true for exactly one row of each component, the first in corpus order.
 
     Repeated rows are linked like any copies. A text without words, or null, is linked with nothing.
+    Long texts are compared whole. Other columns are left out, and an empty table stays empty.
 
     Counting the links within a crowd of near copies means comparing all its blocks. Without
     ``count_links`` the classes are the same, but sets known to be connected aren't compared.

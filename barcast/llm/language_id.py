@@ -116,13 +116,14 @@ class CentroidIdentifier:
         return cls(idf, table["label"].to_pylist(), centroids, table["radius"].to_numpy())
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add, or replace, these columns. They depend on the text alone.
+        """Add, or replace, these columns. They depend on the whole text and nothing else.
 
         - ``nearest``: the language of the closest centroid, the first by name if several tie;
         - ``similarity``: the cosine with that centroid, from 0 to 1;
         - ``language``: ``nearest``, or ``und`` if the text lies beyond the centroid's radius.
 
         If the text is null or has no letter, or nothing was learned, they are ``und``, 0, ``und``.
+        Repeated rows agree, and an empty table stays empty.
         """
         returns = "nearest string, similarity double, language string"
         return with_fields(docs, per_text(docs.sparkSession, self._classify, returns, _CHUNK_BYTES))

@@ -137,6 +137,8 @@ class ClassModel:
         - ``n_tokens``, and ``n_known``: those seen in training. A null text has only its end.
         - ``score``: the text's log10 probability, and ``perplexity`` per token.
         - ``unigram_score``: the same under an add-one unigram model, for comparison.
+
+        Texts of any length are scored whole, and an empty table stays empty.
         """
         scorer = _Scorer(self.lexicon, self.classes, self.log_transitions - self.log_class_sizes)
         summed = per_text(docs.sparkSession, scorer, scorer.RETURNS, _CHUNK_BYTES)

@@ -42,12 +42,14 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     above 1 suit only short lines.
 
     Adds, or replaces, ``n_lines`` and ``n_removed``. Every row is returned. A null text stays null
-    and has no lines, like an empty one. Of repeated rows, all but one lose their lines.
+    and has no lines, like an empty one. Of repeated rows, all but one lose their lines. Long
+    lines are compared whole, and an empty table stays empty.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
     kept = in_stages(docs.sparkSession, lambda: _kept_lines(docs, max_edits))
-    rows = repeat_rows(distinct_rows(docs).join(kept, "row_key", "left"), "n_rows")
+    (most_per_id,) = docs.groupBy("doc_id").count().agg(F.max("count")).first()
+    rows = repeat_rows(distinct_rows(docs).join(kept, "row_key", "left"), "n_rows", most_per_id)
     text = F.col("doc.text")
 
     def rebuild(lines: Column) -> Column:

@@ -36,6 +36,8 @@ def plan_mix(
     ``target`` and ``copies``. Null is a source like any other. Sources without a positive weight
     are left out, and a source listed twice has the sum of its weights. Repeated rows are separate
     documents. A null or empty text has size 0 and is taken only when its source is taken whole.
+    Documents are never cut, so a very long one may keep its source from the target; of two totals
+    equally near, the lower is taken. Other columns are left out, and an empty table stays empty.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")

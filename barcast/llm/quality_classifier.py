@@ -95,8 +95,9 @@ class RuleEnsemble:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold`` up.
 
-        Both depend on the text alone, so repeated rows agree; a null text scores as an empty one.
-        Columns of these names are replaced. It is a projection of built-in functions.
+        Both depend on the whole text and nothing else, so repeated rows agree; a null text scores
+        as an empty one. Columns of these names are replaced, and an empty table stays empty. It is
+        a projection of built-in functions.
         """
 
         def probability(measured: Column) -> Column:

@@ -42,7 +42,8 @@ def apply_thresholds(
     """Add the fields of ``text_statistics``, the measures that ``failed``, and ``kept``.
 
     Each row is judged alone, without a shuffle or a user function, so repeated rows agree. A null
-    or empty text measures 0 throughout. Columns named like a result are replaced.
+    or empty text measures 0 throughout, and a long one is measured whole. A value on a bound
+    passes. Columns named like a result are replaced, and an empty table stays empty.
     """
     if unknown := {threshold.measure for threshold in thresholds} - set(MEASURES):
         raise ValueError(f"unknown measures {sorted(unknown)}; choose from {MEASURES}")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.expressions import indexes
-from barcast.runtime import scratch_folder, scratch_scope
+from barcast.runtime import materialize_observed, scratch_folder, scratch_scope, task_count
 
 COPIES_PER_PORTION = 4096
 
@@ -62,22 +62,26 @@ def distinct_rows(docs: DataFrame) -> DataFrame:
     return rows.agg(F.first("doc").alias("doc"), F.count("*").alias("n_rows"))
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, highest: int | None) -> DataFrame:
     """Each row as often as its column ``count`` says, with its ``copy`` number from 0.
 
-    Rows are repeated in portions, so that no array is as long as a very high count.
+    Rows are repeated in portions. If the ``highest`` count takes several, they are dealt out first,
+    so that no task makes a whole flood of copies.
     """
     portions = indexes(F.ceil(F.col(count) / COPIES_PER_PORTION))
+    portioned = rows.withColumn("copy", F.explode(portions))
+    if (highest or 0) > COPIES_PER_PORTION:
+        portioned = portioned.repartition(task_count(rows.sparkSession), "row_key", "copy")
     first = F.col("copy") * COPIES_PER_PORTION
     last = F.least(first + COPIES_PER_PORTION, F.col(count)) - 1
-    portioned = rows.withColumn("copy", F.explode(portions))
     return portioned.withColumn("copy", F.explode(F.sequence(first, last)))
 
 
 def take_copies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``wanted`` (``row_key``, ``copies``) asks in total."""
     totals = wanted.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    return unpack(repeat_rows(distinct_rows(docs).join(totals, "row_key"), "copies"))
+    totals, seen = materialize_observed(totals, highest=F.max("copies"))
+    return unpack(repeat_rows(distinct_rows(docs).join(totals, "row_key"), "copies", **seen))
 
 
 def in_stages(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

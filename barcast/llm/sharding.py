@@ -61,6 +61,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     ``p`` the permuted number, the shard is ``p % n_shards`` and the slot ``p // n_shards``. Slots
     therefore have no gaps, shards differ by one row at most, and the layout of the input has no
     effect. Repeated rows each get a slot of their own; texts, null or not, are only carried along.
+    With fewer rows than shards, or none, the last shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

@@ -9,7 +9,8 @@ from xxhash import xxh3_64_intdigest
 
 from barcast.llm.batches import Words, offsets_of, owners_of, scramble, sorted_distinct
 
-_SLAB_COLUMNS = 4096
+# Also keeps the sums within a slab exact in float32.
+_SLAB_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
@@ -98,8 +99,9 @@ def _overlaps(
     columns = np.where(useful, np.cumsum(useful) - 1, -1)
     places, other_places = (columns[codes] for codes in sides)
     shared = np.zeros((len(counts), len(other_counts)), np.int64)
-    for first in range(0, useful.sum(), _SLAB_COLUMNS):
-        width = min(_SLAB_COLUMNS, useful.sum() - first)
+    n_columns, widest = useful.sum(), _SLAB_CELLS // max(*shared.shape, 1)
+    for first in range(0, n_columns, widest):
+        width = min(widest, n_columns - first)
         other = _slab(other_counts, other_places - first, width)
         shared += (_slab(counts, places - first, width) @ other.T).astype(np.int64)
     return shared

@@ -160,8 +160,9 @@ class ToxicSpanTagger:
         A span is a run of tokens that are more likely toxic than not: its ``start`` and exclusive
         ``end`` in code points, and its highest marginal ``probability``. The score rises with the
         marginals of those tokens, allowing for the text's length, and ``predicted`` is 1 from
-        ``threshold`` up. All depend on the text alone; null is scored as empty, with no spans.
-        Columns of these names are replaced.
+        ``threshold`` up. All depend on the whole text and nothing else, so repeated rows agree. A
+        null text is scored as an empty one, which has no spans. Columns of these names are
+        replaced, and an empty table stays empty.
         """
         returns = "score double, spans array<struct<start: int, end: int, probability: double>>"
         scored = with_fields(docs, per_text(docs.sparkSession, self._tag, returns))

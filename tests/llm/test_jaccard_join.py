@@ -72,6 +72,14 @@ def test_without_counting_a_crowd_costs_linear_work_and_classes_stay_exact(spark
     assert sum(compared) < 1000
 
 
+def test_texts_that_overflow_a_block_on_their_own(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TOKENS", 100)
+    draw = random.Random(5)
+    text = prose(draw, 30_000)
+    rows = list(enumerate([text, edited(draw, text, 100), edited(draw, text, 3000)]))
+    assert bag(drop_near_duplicates(documents(spark, rows)), "doc_id") == bag([(0,), (2,)])
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(60)]
     texts = words[:20], words[:17], words[30:50], words[30:46]

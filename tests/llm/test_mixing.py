@@ -79,6 +79,8 @@ def test_the_mix_repeats_unchanged_rows_as_planned(spark, monkeypatch):
     expected = [(row.doc_id, row.source) for row in plan for _ in range(row.copies)]
     assert bag(mixed, "doc_id", "source") == bag(expected)
     assert bag(mixed).keys() <= bag(docs).keys()
+    tasks = mixed.selectExpr("source", "spark_partition_id()").distinct()
+    assert tasks.where("source = 'flood'").count() > 1
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
