@@ -183,3 +183,6 @@ def test_more_models_than_fit_one_page_give_the_same_predictions(spark, awkward,
     monkeypatch.setattr(registry, "MODELS_PER_PAGE", 2)
     for paged, rows in zip(results(), expected):
         assert_same_rows(paged, rows)
+    monkeypatch.setattr(registry, "MAX_MODELS", 2)
+    with pytest.raises(ValueError, match="more than 2 models"):
+        results()
