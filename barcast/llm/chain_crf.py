@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_SCORE = 30.0
+_MAX_EVIDENCE = 100.0
+_MAX_COUPLING = 30.0
 _MEMORY = 12
 
 
@@ -36,15 +37,19 @@ class Weights(NamedTuple):
 
 
 def forward_backward(evidence: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:
-    """Exact inference. Messages are odds of tag 1, so long chains can't underflow."""
-    odds = np.exp(np.clip(evidence, -_MAX_SCORE, _MAX_SCORE))
-    bonus = np.where(joined, np.exp(np.clip(coupling, -_MAX_SCORE, _MAX_SCORE)), 1.0)
+    """Messages are odds of tag 1, so long chains can't underflow.
+
+    Scores that make a tag certain are capped against overflow, and the excess goes back into log Z.
+    """
+    capped, link = np.clip(evidence, -_MAX_EVIDENCE, _MAX_EVIDENCE), min(coupling, _MAX_COUPLING)
+    odds, bonus = np.exp(capped), np.where(joined, np.exp(max(link, -_MAX_COUPLING)), 1.0)
     forward = odds * _messages(odds, bonus)
     both = forward * _messages(odds[::-1], np.roll(bonus, -1)[::-1])[::-1]
     marginals = both / (1 + both)
     carried = bonus * np.roll(forward, 1)
-    n_pairs = (marginals * carried / (1 + carried)) @ joined
-    return Posterior(marginals, float(n_pairs), float(np.log1p(forward).sum()))
+    n_pairs = np.sum(marginals * carried / (1 + carried), where=joined)
+    excess = np.maximum(evidence - capped, 0).sum() + (coupling - link) * joined.sum()
+    return Posterior(marginals, float(n_pairs), float(np.log1p(forward).sum() + excess))
 
 
 def fit_weights(

@@ -31,6 +31,7 @@ from barcast.llm.sampling import class_weights, sample_marked, sample_texts
 from barcast.runtime import scratch_scope
 
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
+PASSAGE_TOKENS = 200
 
 # A cue is this many times more frequent in toxic texts, and has this much independent support.
 _CUE_RATIO = 20
@@ -159,10 +160,10 @@ class ToxicSpanTagger:
 
         A span is a run of tokens that are more likely toxic than not: its ``start`` and exclusive
         ``end`` in code points, and its highest marginal ``probability``. The score rises with the
-        marginals of those tokens, allowing for the text's length, and ``predicted`` is 1 from
-        ``threshold`` up. All depend on the whole text and nothing else, so repeated rows agree. A
-        null text is scored as an empty one, which has no spans. Columns of these names are
-        replaced, and an empty table stays empty.
+        marginals of those tokens, in the whole text and in its worst ``PASSAGE_TOKENS``, and
+        ``predicted`` is 1 from ``threshold`` up. All depend on the text and nothing else, so
+        repeated rows agree. A null text is scored as an empty one, which has no spans. Columns of
+        these names are replaced, and an empty table stays empty.
         """
         returns = "score double, spans array<struct<start: int, end: int, probability: double>>"
         scored = with_fields(docs, per_text(docs.sparkSession, self._tag, returns))
@@ -179,7 +180,7 @@ class ToxicSpanTagger:
         max_steps: int,
     ) -> "ToxicSpanTagger":
         known = np.setdiff1d(tokens.features[tokens.codes[tags]], np.zeros(1, np.uint64))
-        constant = cls(known, Weights(-np.inf, 0.0, np.zeros(0)), logit(share), np.zeros(2))
+        constant = cls(known, Weights(-np.inf, 0.0, np.zeros(0)), logit(share), np.zeros(3))
         if not tags.any():
             return constant
         weights = fit_weights(*tokens.matches(known), tokens.joined, tags, l2, max_steps)
@@ -215,9 +216,18 @@ def _collect(sample: DataFrame) -> pa.Table:
 
 
 def _summary(tokens: Tokens, marginals: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text, the logarithms of the marginals summed over its spans, and of its length."""
-    mass = np.bincount(tokens.owners, marginals * (marginals > 0.5), n_texts)
-    return np.log1p(np.column_stack([mass, np.bincount(tokens.owners, minlength=n_texts)]))
+    """Per text, the marginals of all its spans and of its worst passage, and that passage's length.
+
+    Clean text around a toxic passage therefore can't dilute it. All three are logarithms.
+    """
+    toxic = np.flatnonzero(marginals > 0.5)
+    owners, lengths = tokens.owners[toxic], np.bincount(tokens.owners, minlength=n_texts)
+    ends = np.minimum(toxic + PASSAGE_TOKENS, np.cumsum(lengths)[owners])
+    sums = np.concatenate([[0], np.cumsum(marginals[toxic])])
+    worst = np.zeros(n_texts)
+    np.maximum.at(worst, owners, sums[np.searchsorted(toxic, ends)] - sums[:-1])
+    total = np.bincount(owners, marginals[toxic], n_texts)
+    return np.log1p(np.column_stack([total, worst, np.minimum(lengths, PASSAGE_TOKENS)]))
 
 
 def _tags_from_spans(tokens: Tokens, spans: list[list[dict] | None]) -> np.ndarray:
