@@ -1,8 +1,8 @@
 """Stored tables that follow a bar feed through new, late, corrected and withdrawn bars.
 
-An update reads the stored bars of the periods that it touches, for all symbols, and no others but
-those on the same Parquet pages. Every step recomputes from stored bars rather than adding
-differences, so an update that stopped midway, or that comes twice, is simply run again.
+An update reads only the Parquet pages of the periods that it touches, and a small one only those of
+its symbols. Every step recomputes from stored bars rather than adding differences, so an update
+that stopped midway, or that comes twice, is simply run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from barcast.operators.bars import BAR_KEY, HAS_KEY, current_messages, is_clean, roll_up_days
 from barcast.operators.joins import Lookup
 from barcast.operators.lines import DAY_KEY
+from barcast.schema import SERIES
 from barcast.sources.keyed_table import KeyedTable
 
 PERIOD_KEY = ("symbol", "period")
 
 
+def touched_symbols(touched: Lookup) -> Lookup:
+    """The symbols of the periods that an update touches."""
+    return Lookup.of(touched.table.select(*SERIES).distinct(), SERIES)
+
+
 class BarStore:
     """The current message of every symbol and time, grouped into days, weeks or months."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.jobs.bar_store import PERIOD_KEY, BarStore
+from barcast.jobs.bar_store import PERIOD_KEY, BarStore, touched_symbols
 from barcast.operators.bars import is_clean
 from barcast.operators.scaling import Scaler
 from barcast.schema import MEASURES
@@ -35,8 +35,7 @@ class ScalerStore:
             {measure: F.when(clean, F.col(measure)) for measure in MEASURES}
         )
         self.months.merge(Scaler.fit(bars, PERIOD_KEY).statistics)
-        symbols = touched.table.select("symbol").distinct()
-        months = self.months.read().join(symbols, "symbol", "left_semi")
+        months = self.months.read_matching(touched_symbols(touched))
         self.statistics.merge(_pool(Scaler(months, PERIOD_KEY).to_table()), delete_where="n = 0")
         return self.statistics.versions.get().number
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.jobs.bar_store import PERIOD_KEY, BarStore
+from barcast.jobs.bar_store import PERIOD_KEY, BarStore, touched_symbols
 from barcast.operators.bars import BAR_KEY, is_clean
-from barcast.operators.joins import Lookup, attach
+from barcast.operators.joins import Lookup
 from barcast.operators.ranking import with_positions
 from barcast.operators.windows import with_histories
 from barcast.runtime import together
@@ -63,7 +63,7 @@ class WindowStore:
         bars_since = start - F.max(F.when(is_touched, end)).over(forward)
         bars_until = F.min(F.when(is_touched, start)).over(backward) - end
         nearby = (
-            attach(self.weeks.read(), touched.table.select(*SERIES).distinct(), SERIES)
+            self.weeks.read_matching(touched_symbols(touched))
             .join(touched.table, list(PERIOD_KEY), "left")
             .withColumn("bars_so_far", F.sum("n_bars").over(forward))
             .withColumn("touched_before", F.max("last_ts").over(before))

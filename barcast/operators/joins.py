@@ -12,6 +12,7 @@ from barcast.runtime import materialize_observed
 BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 65_536
 MAX_DATE_SPANS = 16
+LISTED_BYTES = 16 << 10
 
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -49,6 +50,14 @@ class Lookup:
             rows = rows.where(" OR ".join([f"`{key}` IS NULL", *spans]))
         return rows
 
+    def text_values(self) -> dict[str, list[str]]:
+        """The non-null values of each text key, if the table is within ``LISTED_BYTES``."""
+        names = [name for name, kind in self.table.dtypes if name in self.keys and kind == "string"]
+        if not names or self.n_bytes > LISTED_BYTES:
+            return {}
+        rows = self.table.select(names).collect()
+        return {name: sorted({row[name] for row in rows} - {None}) for name in names}
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add each key's columns to its rows, by an inner or left join. Null keys match.
 

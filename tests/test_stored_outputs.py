@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from barcast.operators.joins import Lookup
 from barcast.runtime import in_parallel, materialize, scratch_scope, shared_folder
 from barcast.sources import keyed_table
 from barcast.sources.keyed_table import KeyedTable
@@ -55,6 +56,25 @@ def test_merges_hold_through_folding_and_compaction(spark, tmp_path, monkeypatch
     assert dict(table.read(version=2).collect()) == {"b": 1, "c": 2}
 
 
+@pytest.mark.parametrize("n_days, n_symbols", [(200, 100), (800, 100), (200, 400)])
+def test_rows_read_for_two_keys_do_not_grow_with_the_table(
+    spark, tmp_path, monkeypatch, n_days, n_symbols
+):
+    monkeypatch.setattr(keyed_table, "PAGE_ROWS", 100)
+    monkeypatch.setattr(Lookup, "attach", lambda self, scan: scan)
+    table = KeyedTable(spark, str(tmp_path), ["date", "symbol"], by_date=True)
+    rows = spark.range(n_days * n_symbols).selectExpr(
+        f"date_from_unix_date(int(id % {n_days})) AS date", f"string(id div {n_days}) AS symbol"
+    )
+    table.merge(rows)
+    wanted = rows.where("unix_date(date) IN (3, 190) AND symbol = '42'")
+    scan = table.read_matching(Lookup.of(wanted, table.keys))
+    assert len(scan.collect()) == 2
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert leaf.metrics().apply("numFiles").value() == 2
+    assert leaf.metrics().apply("numOutputRows").value() <= 400
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(_pairs(spark, a=1))
