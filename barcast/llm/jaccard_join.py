@@ -144,7 +144,8 @@ def _with_prefixes(contenders: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.col("shared")
     spare = (_spare(threshold) - (F.col("size") - F.size(shared))).cast("int")
     matches = _cheapest_matches(shared.n_others, spare)
-    sets = ordered.where(spare >= 0).withColumns({"tokens": shared.token, "matches": matches})
+    described = {"tokens": shared.token, "matches": matches, "home": _typical_token(shared)}
+    sets = ordered.where(spare >= 0).withColumns(described)
     return materialize(sets.withColumn("prefix", spare + F.col("matches")).drop("shared"))
 
 
@@ -165,6 +166,15 @@ def _cheapest_matches(n_others: Column, spare: Column) -> Column:
     return F.array_min(F.transform(indexes(n_options), option)).matches
 
 
+def _typical_token(shared: Column) -> Column:
+    """The least token of about median frequency, which near copies mostly agree on.
+
+    Rarer tokens stem from edits, and more frequent ones from boilerplate of unrelated texts.
+    """
+    median = shared[F.shiftright(F.size(shared), 1)].n_others
+    return F.array_min(F.filter(shared, lambda t: t.n_others.between(median / 2, median * 2)).token)
+
+
 def _links(sets: DataFrame, threshold: Fraction, complete: bool) -> DataFrame:
     """The rows of ``_verify`` for all links or, unless ``complete``, for enough to connect them.
 
@@ -177,7 +187,9 @@ def _links(sets: DataFrame, threshold: Fraction, complete: bool) -> DataFrame:
         return _verify(_block_pairs(members), members, threshold)
     parent = F.xxhash64("home", F.expr(f"(part - 1) div {_TREE_FAN_OUT}"))
     tree = branches.select(parent.alias("one"), F.col("block").alias("other")).distinct()
-    first = materialize(_verify(tree, members, threshold))
+    sides = tree.withColumn("block", F.explode(F.array("one", "other")))
+    pairs = sides.join(members, "block").select("one", "other", "node")
+    first = materialize(_verify(pairs, members, threshold))
     roots = connected_components(first.select("node", "root"))
     roots = roots.union(roots.selectExpr("root AS node", "root").distinct())
     members = _in_blocks(sets.join(roots, "node", "left"))
@@ -187,9 +199,9 @@ def _links(sets: DataFrame, threshold: Fraction, complete: bool) -> DataFrame:
 def _in_blocks(sets: DataFrame) -> DataFrame:
     """Give the sets of one ``home`` a ``block``, or one per ``part`` if they are too many for it.
 
-    A set's home is the ``root`` of its component if that is known, and otherwise its least token.
+    Where the ``root`` of a set's component is known, that is its home.
     """
-    homed = sets.withColumn("home", F.coalesce("root", F.array_min("tokens")))
+    homed = sets.withColumn("home", F.coalesce("root", "home"))
     load = F.greatest(F.size("tokens") / BLOCK_TOKENS, F.lit(1 / BLOCK_SETS))
     crowded = homed.groupBy("home").agg(F.ceil(F.sum(load)).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
@@ -198,28 +210,31 @@ def _in_blocks(sets: DataFrame) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Blocks ``one`` and ``other`` whose prefixes have enough in common to hold a candidate.
+    """Blocks ``one`` and ``other`` with enough common prefix tokens, and each ``node`` with one.
 
     Blocks with the same ``root`` are one group, and the join only ever pairs different groups.
     """
     index = materialize(
         members.select("*", F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"))
         .groupBy("token", F.coalesce("root", "block").alias("group"), "block")
-        .agg(F.min("matches").alias("matches"))
+        .agg(F.min("matches").alias("matches"), F.sort_array(F.collect_list("node")).alias("nodes"))
     )
-    others = index.toDF("token", "other_group", "other", "other_needed")
+    others = index.toDF("token", "other_group", "other", "other_needed", "other_nodes")
     apart = (
-        index.toDF("token", "group", "one", "needed")
+        index.toDF("token", "group", "one", "needed", "nodes")
         .join(others.select("token", "other_group").distinct(), "token")
         .where("group < other_group")
         .join(others, ["token", "other_group"])
         .groupBy("one", "other")
-        .agg(F.expr("count(*) >= min(least(needed, other_needed)) AS enough"))
+        .agg(
+            F.expr("count(*) >= min(least(needed, other_needed)) AS enough"),
+            F.expr("flatten(collect_set(nodes) || collect_set(other_nodes)) AS nodes"),
+        )
         .where("enough")
-        .drop("enough")
+        .selectExpr("one", "other", "explode(array_distinct(nodes)) AS node")
     )
-    alone = members.where("root IS NULL").groupBy("block").count().where("count > 1")
-    return apart.union(alone.selectExpr("block AS one", "block AS other"))
+    filled = members.where("root IS NULL").groupBy("block").count().where("count > 1")
+    return apart.union(members.join(filled, "block").select("block", "block", "node"))
 
 
 def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -238,8 +253,7 @@ def _verify(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
         roots = nodes[local_roots(len(both), one, other)]
         return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
-    sides = F.explode(F.array_distinct(F.array("one", "other")))
-    filled = pairs.withColumn("block", sides).join(members.drop("home", "part", "root"), "block")
+    filled = pairs.join(members.drop("home", "part", "root"), "node")
     dealt = filled.repartition(task_count(members.sparkSession), "one", "other")
     return dealt.groupBy("one", "other").applyInArrow(compare, "node long, root long, n_links long")
 

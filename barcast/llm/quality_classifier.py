@@ -105,11 +105,11 @@ class RuleEnsemble:
             margin = F.aggregate(F.array(F.lit(self.intercept), *terms), F.lit(0.0), F.try_add)
             return 1 / (1 + F.exp(-margin))
 
-        def verdict(score: Column) -> Column:
+        def decided(score: Column) -> Column:
             predicted = (score >= threshold).cast("int")
             return F.struct(score.alias("score"), predicted.alias("predicted"))
 
-        return with_fields(docs, let(let(text_statistics(whole_text()), probability), verdict))
+        return with_fields(docs, let(let(text_statistics(whole_text()), probability), decided))
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score at least ``threshold``, unchanged."""

@@ -54,22 +54,39 @@ def test_crowded_blocks_are_split_without_losing_or_repeating_links(spark, monke
     assert bag(found, *COLUMNS) == bag(jaccard_classes(rows, 5, 0.8)[0])
 
 
-def test_without_counting_a_crowd_costs_linear_work_and_classes_stay_exact(spark, monkeypatch):
-    compared = []
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many sets each batch of comparisons sends to its tasks."""
+    counts = []
 
     def counting(pairs, *arguments, verify=jaccard_join._verify):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_texts_that_only_share_boilerplate_are_not_sent_to_each_other(spark, monkeypatch, shipped):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 30)
+    draw = random.Random(9)
+    boilerplate = prose(draw, 80)
+    pages = [f"{boilerplate} {prose(draw, 50)}" for _ in range(400)]
+    rows = [(number, f"{pages[number // 2]} {number}") for number in range(800)]
+    found = similarity_classes(documents(spark, rows))
+    assert bag(found, "doc_id", "component_id") == bag((n, n - n % 2) for n in range(800))
+    assert sum(shipped) <= 2 * len(rows)
+
+
+def test_without_counting_links_a_crowd_costs_linear_work(spark, monkeypatch, shipped):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
     rows, page = corpus(), prose(random.Random(8), 60)
     crowd = [(number, f"{page} {number}") for number in range(20_000, 21_200)]
     found = similarity_classes(documents(spark, rows + crowd), count_links=False)
     expected = [(*row[:2], row[3]) for row in jaccard_classes(rows, 5, 0.8)[0]]
     expected += [(number, 57, 20_000) for number, _ in crowd]
     assert bag(found, "doc_id", "n_shingles", "component_id") == bag(expected)
-    assert sum(compared) < 1000
+    assert sum(shipped) < 5 * len(expected)
 
 
 def test_texts_that_overflow_a_block_on_their_own(spark, monkeypatch):
