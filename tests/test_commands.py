@@ -5,8 +5,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.cli import main
+from barcast.functions.instances import encode_instances, instance_json
 from barcast.jobs import csv_to_forecast
 from barcast.jobs.fit_transform import Route, fit_and_transform
 from barcast.jobs.record_files import export_instances
@@ -199,6 +201,14 @@ def test_instances_of_stored_samples_keep_their_order(spark, tmp_path):
     ]
 
 
+def test_both_json_encoders_agree_even_on_odd_numbers(spark):
+    odd = "array(double('NaN'), double('-inf'), double('inf'), NULL, -0D, 0D, 1D, 1e-7D, 1e22D)"
+    samples = wave_samples(spark, 20).withColumn("past_low", F.expr(odd))
+    (batch,) = samples.toArrow().combine_chunks().to_batches()
+    expected = [json.loads(row[0]) for row in samples.select(instance_json()).collect()]
+    assert list(map(json.loads, encode_instances(batch[3:]).to_pylist())) == expected[3:]
+
+
 def test_every_message_is_either_clean_or_quarantined(spark, awkward, tmp_path):
     _run(f"validate-feed --feed {awkward.folder}/price_bars.parquet --output {tmp_path}")
     clean, rejected = (
