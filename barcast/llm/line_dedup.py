@@ -13,7 +13,7 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.expressions import WORD, indexes, let, whole_text
@@ -135,15 +135,24 @@ def _with_texts(firsts: DataFrame, rows: DataFrame) -> DataFrame:
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ``line_id`` of each line that is within the bound of an earlier one.
 
-    Lines that reach a variant by deleting at the same ``gaps`` differ only there, so the earliest
-    of them can answer for all. A variant thus meets one line per pattern, not every line.
+    Two lines with a common variant need one edit for each gap that either has. So of all lines with
+    the same ``common`` gaps and equally many others, the earliest can answer for the rest, and a
+    variant meets a few rows rather than every line that has it.
     """
-    tasks = task_count(lines.sparkSession)
-    variants = _variants(lines.repartition(tasks, "rank"), max_edits).repartition(tasks, "key")
-    earliest = variants.groupBy("key", "gaps").agg(F.min("rank").alias("earlier"))
+    variants = _variants(lines.repartition(task_count(lines.sparkSession), "rank"), max_edits)
+    # The lines are distinct, so only their length and the alphabet bound those with one variant.
+    same_key = Window.partitionBy("key")
+    is_shared = F.min("rank").over(same_key) < F.max("rank").over(same_key)
+    shared = materialize(
+        variants.withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .withColumn("common", F.explode(_subsets(F.col("gaps"), max_edits)))
+        .select("key", "common", "rank", F.size("gaps").alias("n_gaps"))
+    )
+    earliest = shared.groupBy("key", "common", F.col("n_gaps").alias("n_earlier_gaps"))
     pairs = (
-        variants.join(earliest.withColumnRenamed("gaps", "earlier_gaps"), "key")
-        .where(f"earlier < rank AND size(array_union(gaps, earlier_gaps)) <= {max_edits}")
+        shared.join(earliest.agg(F.min("rank").alias("earlier")), ["key", "common"])
+        .where(f"earlier < rank AND n_gaps + n_earlier_gaps - size(common) <= {max_edits}")
         .select("rank", "earlier")
         .distinct()
     )
@@ -245,6 +254,13 @@ def _within_edits(one: Column, other: Column, max_edits: int) -> Column:
     return let(F.least(F.length(one), F.length(other)), from_shorter) >= 0
 
 
+def _subsets(values: Column, max_size: int) -> Column:
+    def chosen(mask: Column) -> Column:
+        return F.filter(values, lambda _, place: F.getbit(mask, place) == 1)
+
+    return F.array_distinct(F.transform(F.lit(list(range(1 << max_size))), chosen))
+
+
 def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 

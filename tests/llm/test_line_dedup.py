@@ -55,6 +55,12 @@ def test_one_edit_is_found_in_a_very_long_line(spark):
     assert bag(found, "doc_id", "n_removed") == bag([(1, 0), (2, 1), (3, 0)])
 
 
+def test_long_runs_of_one_character_reach_a_variant_in_many_ways(spark):
+    rows = [(1, "=" * 100_000), (2, "=" * 100_001), (3, "=" * 100_003), (4, "=" * 99_999 + "!")]
+    found = dedup_lines(documents(spark, rows))
+    assert bag(found, "doc_id", "n_removed") == bag([(1, 0), (2, 1), (3, 0), (4, 1)])
+
+
 def test_other_columns_and_empty_tables(spark):
     docs = documents(spark, odd_rows(long_words=100))
     assert_only_adds(dedup_lines, docs, "doc_id", "text", "n_lines", "n_removed")
