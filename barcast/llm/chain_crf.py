@@ -14,6 +14,7 @@ import numpy as np
 
 _MAX_EVIDENCE = 100.0
 _MAX_COUPLING = 30.0
+_PART_TOKENS = 1 << 17
 _MEMORY = 12
 
 
@@ -37,19 +38,12 @@ class Weights(NamedTuple):
 
 
 def forward_backward(evidence: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:
-    """Messages are odds of tag 1, so long chains can't underflow.
-
-    Scores that make a tag certain are capped against overflow, and the excess goes back into log Z.
-    """
-    capped, link = np.clip(evidence, -_MAX_EVIDENCE, _MAX_EVIDENCE), min(coupling, _MAX_COUPLING)
-    odds, bonus = np.exp(capped), np.where(joined, np.exp(max(link, -_MAX_COUPLING)), 1.0)
-    forward = odds * _messages(odds, bonus)
-    both = forward * _messages(odds[::-1], np.roll(bonus, -1)[::-1])[::-1]
-    marginals = both / (1 + both)
-    carried = bonus * np.roll(forward, 1)
-    n_pairs = np.sum(marginals * carried / (1 + carried), where=joined)
-    excess = np.maximum(evidence - capped, 0).sum() + (coupling - link) * joined.sum()
-    return Posterior(marginals, float(n_pairs), float(np.log1p(forward).sum() + excess))
+    """Exact inference, on a few whole chains at a time to keep the work arrays small."""
+    firsts = np.flatnonzero(~joined)
+    cuts = firsts[np.diff(firsts // _PART_TOKENS, prepend=0) > 0]
+    parts = zip(np.split(evidence, cuts), np.split(joined, cuts))
+    marginals, *sums = zip(*(_infer(own, coupling, links) for own, links in parts))
+    return Posterior(np.concatenate(marginals), *map(sum, sums))
 
 
 def fit_weights(
@@ -83,6 +77,22 @@ def fit_weights(
     return Weights(float(best[0]), float(best[1]), best[2:])
 
 
+def _infer(evidence: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:
+    """Messages are odds of tag 1, so long chains can't underflow.
+
+    Scores that make a tag certain are capped against overflow, and the excess goes back into log Z.
+    """
+    capped, link = np.clip(evidence, -_MAX_EVIDENCE, _MAX_EVIDENCE), min(coupling, _MAX_COUPLING)
+    odds, bonus = np.exp(capped), np.where(joined, np.exp(max(link, -_MAX_COUPLING)), 1.0)
+    forward = odds * _messages(odds, bonus)
+    both = forward * _messages(odds[::-1], np.roll(bonus, -1)[::-1])[::-1]
+    marginals = both / (1 + both)
+    carried = bonus * np.roll(forward, 1)
+    n_pairs = np.sum(marginals * carried / (1 + carried), where=joined)
+    excess = np.maximum(evidence - capped, 0).sum() + (coupling - link) * joined.sum()
+    return Posterior(marginals, float(n_pairs), float(np.log1p(forward).sum() + excess))
+
+
 def _messages(odds: np.ndarray, bonus: np.ndarray) -> np.ndarray:
     """The factor by which all earlier tokens change each token's odds.
 

@@ -4,7 +4,9 @@ Tokens are runs of letters. A token's features are its lower-cased spelling and
 so other forms of an offending word are found too.
 """
 
+from collections import Counter
 from dataclasses import dataclass, replace
+from statistics import median
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +39,7 @@ PASSAGE_TOKENS = 200
 _CUE_RATIO = 20
 _CUE_WORDS = 6
 _CUE_TEXTS = 1.9
+_SKETCH_SIZE = 31
 
 
 class Tokens(NamedTuple):
@@ -243,38 +246,35 @@ def _tags_from_spans(tokens: Tokens, spans: list[list[dict] | None]) -> np.ndarr
 
 def _tags_from_marks(tokens: Tokens, marks: np.ndarray) -> np.ndarray:
     """Tag the tokens of toxic texts that have a cue. A word counts once in each text."""
-    if len(set(marks[tokens.owners].tolist())) < 2:
+    if len(set(marks[sorted_distinct(tokens.owners)])) < 2:
         return np.zeros(len(tokens.codes), bool)
     n_words = len(tokens.features)
     uses = sorted_distinct(tokens.owners.astype(np.int64) * n_words + tokens.codes)
     owners, codes = np.divmod(uses, n_words)
-    votes = _originality(tokens, len(marks))
-    hashes, features = np.unique(tokens.features, return_inverse=True)
-    features = features.reshape(tokens.features.shape)
-
-    def support(mark: int) -> tuple[np.ndarray, float]:
-        per_word = np.bincount(codes, (votes * (marks == mark))[owners], n_words)
-        return np.bincount(features.ravel(), np.repeat(per_word, features.shape[1])), per_word.sum()
-
-    (toxic, all_toxic), (clean, all_clean) = support(1), support(0)
-    expected = (clean + 1) * all_toxic / all_clean
-    is_cue = (hashes != 0) & (toxic >= _CUE_WORDS) & (toxic >= _CUE_RATIO * expected)
-    having = is_cue[features].any(axis=1)[codes] & (marks[owners] == 1)
-    sightings = owners[having, None] * len(hashes) + features[codes[having]]
-    seen_in, seen = np.divmod(sorted_distinct(sightings.ravel()), len(hashes))
-    is_cue &= np.bincount(seen, votes[seen_in], len(hashes)) >= _CUE_TEXTS
-    return is_cue[features].any(axis=1)[tokens.codes] & (marks[tokens.owners] == 1)
+    is_toxic, votes = marks[owners] == 1, _originality(tokens, len(marks))
+    toxic = np.bincount(codes[is_toxic], votes[owners[is_toxic]], n_words)
+    clean = np.bincount(codes[~is_toxic], votes[owners[~is_toxic]], n_words)
+    owners, codes, has_cue = owners[is_toxic], codes[is_toxic], np.zeros(n_words, bool)
+    for kind in tokens.features.T:
+        hashes, features = np.unique(kind, return_inverse=True)
+        expected = (np.bincount(features, clean) + 1) * toxic.sum() / clean.sum()
+        needed = np.maximum(_CUE_WORDS, _CUE_RATIO * expected)
+        having = ((hashes != 0) & (np.bincount(features, toxic) >= needed))[features][codes]
+        sightings = sorted_distinct(owners[having] * len(hashes) + features[codes[having]])
+        seen_in, seen = np.divmod(sightings, len(hashes))
+        has_cue |= (np.bincount(seen, votes[seen_in], len(hashes)) >= _CUE_TEXTS)[features]
+    return has_cue[tokens.codes] & (marks == 1)[tokens.owners]
 
 
 def _originality(tokens: Tokens, n_texts: int) -> np.ndarray:
     """About 1 / n for each of n near copies, lest all words of a much-copied toxic text seem toxic.
 
-    It is one over the median number of texts that share a text's word triples.
+    It is one over the median number of texts that share a text's lowest hashes of word triples.
     """
-    spellings = tokens.features[:, 0][tokens.codes]
-    triples = scramble(scramble(spellings) + np.roll(spellings, 1)) + np.roll(spellings, 2)
-    bounds = np.searchsorted(tokens.owners, np.arange(1, n_texts))
-    sets = [sorted_distinct(own) for own in np.split(triples, bounds)]
-    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
-    holders = np.split(np.bincount(codes)[codes], np.cumsum([len(own) for own in sets[:-1]]))
-    return np.array([1 / np.median(own) if len(own) else 1.0 for own in holders])
+    sketches = []
+    for codes in np.split(tokens.codes, np.searchsorted(tokens.owners, np.arange(1, n_texts))):
+        words = tokens.features[codes, 0]
+        triples = scramble(scramble(words) + np.roll(words, 1)) + np.roll(words, 2)
+        sketches.append(sorted_distinct(triples)[:_SKETCH_SIZE])
+    holders = Counter(np.concatenate(sketches).tolist())
+    return np.array([1 / median([holders[h] for h in own.tolist()] or [1]) for own in sketches])
