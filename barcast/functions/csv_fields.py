@@ -15,6 +15,7 @@ NUMBER_LIMIT = 1e38
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"({_QUOTED}|[^,]*+),"
+_SOUND_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 
 
 def parse_date(text: Column) -> Column:
@@ -40,6 +41,11 @@ def quoted_fields(line: Column | str) -> Column:
     )
 
 
+def is_well_quoted(line: Column | str) -> Column:
+    """Whether every field is either free of quotes, or wholly quoted with inner quotes doubled."""
+    return F.rlike(line, F.lit(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"))
+
+
 def without_mark(first_line: Column | str) -> Column:
     """A file's first line, less one leading byte order mark."""
     return F.regexp_replace(first_line, r"\A\x{FEFF}", "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.csv_fields import (
     header_layout,
     header_names,
+    is_well_quoted,
     parse_date,
     parse_number,
     quoted_fields,
@@ -20,6 +21,8 @@ LINE_KEY = ("file_id", "line_no")
 DAY_KEY = ("symbol", "date")
 FIELDS = ("date", *MEASURES)
 
+_OTHER_FIELDS = "filter(_fields, (field, place) -> NOT array_contains(layout, place + 1))"
+
 
 def data_lines(table: DataFrame) -> DataFrame:
     """The rows of a line table after each file's first."""
@@ -33,30 +36,36 @@ def data_lines_with_headers(table: DataFrame) -> DataFrame:
     return attach(data_lines(table), headers, ["file_id"], "left")
 
 
-def parse_lines(lines: DataFrame, by_header: bool = False, quoted: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, by_header: bool = False, quoted: bool = False, extras: bool = False
+) -> DataFrame:
     """Split data lines at every comma into a date and six numbers.
 
     The fields lie in their usual order, or with ``by_header`` where the file's ``layout`` puts
     them. An invalid line keeps its text and gets a ``reason``: bad_header, blank, field_count,
     bad_date or bad_number. For the last two, ``bad_field`` is the offending field's place, from 1.
 
-    ``quoted`` reads ordinary CSV by header: fields may be quoted, and other columns are ignored.
+    ``quoted`` reads the lines of ``read_csv_lines`` as ordinary CSV, by header: fields may be
+    quoted, and a stray or unclosed quote is bad_quoting. Other columns are ignored, or with
+    ``extras`` listed in a column of that name. Nothing is trimmed, and no field spans lines.
     """
     fields, width = F.split("line", ","), F.lit(len(FIELDS))
     if quoted:
-        fields, names = quoted_fields("line"), quoted_fields("header")
-        lines = lines.withColumn("layout", header_layout(names, others=True))
-        by_header, width = True, F.size(names)
+        lines = lines.withColumn("layout", F.col("quoted_layout"))
+        by_header, fields, width = True, quoted_fields("line"), F.col("width")
     places = [f"layout[{index}]" if by_header else f"{index + 1}" for index in range(len(FIELDS))]
     date, *numbers = (F.expr(f"try_element_at(_fields, {place})") for place in places)
     values = F.struct(
         parse_date(date).alias("date"),
         *(parse_number(text).alias(measure) for text, measure in zip(numbers, MEASURES)),
         (F.size("_fields") != width).alias("_miscounted"),
+        (~is_well_quoted("line") if quoted else F.lit(False)).alias("_misquoted"),
+        *([F.expr(_OTHER_FIELDS).alias("extras")] if extras else []),
     )
     first_bad = " ".join(f"WHEN {name} IS NULL THEN {at}" for name, at in zip(FIELDS, places))
     reason = f"""CASE WHEN {"layout IS NULL" if by_header else "false"} THEN 'bad_header'
                       WHEN trim(line) = '' THEN 'blank'
+                      WHEN _misquoted THEN 'bad_quoting'
                       WHEN _miscounted THEN 'field_count'
                       WHEN date IS NULL THEN 'bad_date'
                       WHEN {" + ".join(MEASURES)} IS NULL THEN 'bad_number' END"""
@@ -73,7 +82,7 @@ def parse_lines(lines: DataFrame, by_header: bool = False, quoted: bool = False)
                 "line": F.expr("if(reason IS NULL, NULL, line)"),
             }
         )
-        .drop("_fields", "_miscounted", "header", "layout")
+        .drop("_fields", "_miscounted", "_misquoted", "header", "layout", "quoted_layout", "width")
     )
 
 
