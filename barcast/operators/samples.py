@@ -12,11 +12,13 @@ from barcast.operators.scaling import Scaler
 from barcast.operators.splits import split_by_rank
 from barcast.operators.windows import with_histories
 from barcast.runtime import materialize
-from barcast.schema import HISTORY_LENGTH, INPUTS, MEASURES, SERIES, SUBSETS
+from barcast.schema import HISTORY_LENGTH, INPUTS, MEASURES, SAMPLE_COLUMNS, SERIES, SUBSETS
 
 BATCH_SIZE = 32
 RECORD_KEY = ("file_id", "record_no")
 
+_BATCH_COLUMNS = ("subset", "batch_no", "size(members) AS n_samples")
+
 
 @dataclass(frozen=True)
 class SplitSeries:
@@ -74,20 +76,49 @@ def consecutive_batches(
     A batch has a list for each of the ``inputs``, and one of its ``labels``.
     """
     narrow = materialize(samples.select("subset", *RECORD_KEY, *inputs, "close"))
-    members = F.sort_array(F.collect_list(F.struct(*RECORD_KEY, *inputs, "close")))
+    return _in_batches(narrow, RECORD_KEY, batch_size).selectExpr(
+        *_BATCH_COLUMNS,
+        "members[0].file_id AS first_file_id",
+        "members[0].record_no AS first_record_no",
+        *(f"members.{name} AS {name}" for name in inputs),
+        "members.close AS labels",
+    )
+
+
+def trainer_batches(
+    samples: DataFrame,
+    identity: Sequence[str] = RECORD_KEY,
+    batch_size: int = BATCH_SIZE,
+    shuffle: bool = True,
+    seed: int = 0,
+) -> DataFrame:
+    """Cut each subset's stored samples into batches of all model inputs and their ``labels``.
+
+    Samples follow the order of their ``identity`` columns, which a batch lists too, with an s added
+    to their names. With ``shuffle``, train samples take a random order that depends on nothing but
+    ``seed`` and their identity. Batches cross file borders, and the short last one is kept.
+    """
+    shuffled = F.lit(shuffle) & (F.col("subset") == "train")
+    drawn = samples.select("subset", *identity, *SAMPLE_COLUMNS).withColumn(
+        "_draw", F.when(shuffled, random_draw([], identity, seed)).otherwise(0)
+    )
+    return _in_batches(drawn, ["_draw", *identity], batch_size).selectExpr(
+        *_BATCH_COLUMNS,
+        *(f"members.{name} AS {name}s" for name in identity),
+        *(f"members.{name} AS {name}" for name in INPUTS),
+        "members.close AS labels",
+    )
+
+
+def _in_batches(samples: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
+    """One row per subset and ``batch_no``, with its samples in order as ``members``."""
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be at least 1, got {batch_size}")
+    member = F.struct("position", *samples.drop("subset").columns)
     return (
-        with_positions(narrow, ["subset"], RECORD_KEY)
+        with_positions(samples, ["subset"], order)
         .groupBy("subset", F.expr(f"position div {batch_size} AS batch_no"))
-        .agg(members.alias("members"))
-        .selectExpr(
-            "subset",
-            "batch_no",
-            "size(members) AS n_samples",
-            "members[0].file_id AS first_file_id",
-            "members[0].record_no AS first_record_no",
-            *(f"members.{name} AS {name}" for name in inputs),
-            "members.close AS labels",
-        )
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from barcast.functions.instances import stacked_histories
 from barcast.jobs.quarantine import checked_records
 from barcast.jobs.record_files import export_instances, reshard
+from barcast.jobs.training import batches_from_files, subset_files
 from barcast.operators.samples import RECORD_KEY, consecutive_batches, shuffled_epochs
 from barcast.plans import inputs
 from barcast.reports.record_audit import audit_files, feature_census, inspect_records
 from barcast.runtime import scratch_folder
-from barcast.schema import SAMPLE_COLUMNS
-from barcast.sources.archive import with_archive_ids
+from barcast.schema import SAMPLE_COLUMNS, SUBSETS
+from barcast.sources.archive import subset_folder, with_archive_ids
+from barcast.sources.record_sink import SUFFIX
 from barcast.sources.record_source import list_record_files, read_samples, sample_features
 from barcast.sources.tables import load_table
 
@@ -85,6 +87,17 @@ def batch_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batches.withColumnRenamed("open", "opens")
 
 
+def trainer_input_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Everything that a trainer consumes: batches of 32 with all seven inputs and the labels.
+
+    Train samples are shuffled repeatably, while val and test keep their stored order.
+    """
+    folder = inputs.record_folder(spark, sf_dir)
+    patterns = {subset: f"{subset_folder(folder, subset)}/*{SUFFIX}" for subset in SUBSETS}
+    listed = with_archive_ids(subset_files(spark, patterns)).drop("name")
+    return batches_from_files(listed, scratch_folder(spark, "quarantine"), file_key="file_id")
+
+
 def epoch_shuffle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each train sample falls in two shuffled epochs; the seed alone decides the order."""
     train = read_samples(inputs.record_files(spark, sf_dir, "train"), keep=["close"])
