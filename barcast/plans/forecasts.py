@@ -1,11 +1,13 @@
 """Queries that forecast prices from bars, and that answer and review serving requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.jobs.serving import predict_requests
 from barcast.model.registry import newest_model
 from barcast.operators.bars import clean_bars
 from barcast.operators.forecasts import backtest, best_models, compare_with_naive, forecast_ahead
+from barcast.operators.replay import replay_forecasts
 from barcast.plans import inputs
 from barcast.reports.serving import input_drift, replay_models
 from barcast.runtime import scratch_folder
@@ -23,6 +25,16 @@ def price_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_table(forecasts.drop("previous_close"), scratch_folder(spark, "forecasts"))
 
 
+def point_in_time_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much a backtest owes to hindsight, for every bar that arrived since 2020.
+
+    The forecast from the bars that had arrived by then stands beside the one from the history as
+    late bars and corrections have left it, and beside the bar's final close.
+    """
+    model = newest_model(inputs.saved_models(spark, sf_dir))
+    return replay_forecasts(inputs.feed(spark, sf_dir), model, F.expr(inputs.FIT_UNTIL))
+
+
 def forecast_vs_naive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the newest model earns its keep on each daily series' test bars.
 
