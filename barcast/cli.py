@@ -5,13 +5,14 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.functions.timeline import DATE_SPAN
 from barcast.jobs.csv_to_forecast import CHAIN_OPTIONS, forecast_from_csv
 from barcast.jobs.daily_series import export_daily_csv, merge_deliveries
 from barcast.jobs.dated_export import export_dated_bars
 from barcast.jobs.fit_transform import Route, fit_and_transform
-from barcast.jobs.quarantine import InvalidInput, validate_feed
+from barcast.jobs.quarantine import InvalidInput, load_ordinary_csv, validate_feed
 from barcast.jobs.record_files import reshard
 from barcast.jobs.sample_export import (
     export_feed_samples,
@@ -20,9 +21,16 @@ from barcast.jobs.sample_export import (
     verify_export,
 )
 from barcast.jobs.serving import export_newest_instances, predict_instance_files, predict_requests
-from barcast.jobs.training import NoSamples, TrainingFolders, subset_files, train_from_files
+from barcast.jobs.training import (
+    NoSamples,
+    TrainingFolders,
+    batches_from_files,
+    subset_files,
+    train_from_files,
+)
 from barcast.model.optimizer import TrainingOptions
 from barcast.model.registry import Forecaster
+from barcast.operators.replay import replay_forecasts
 from barcast.reports.record_audit import audit_files, inspect_records
 from barcast.runtime import scratch_scope
 from barcast.schema import HISTORY_LENGTH, SERIES, SUBSETS
@@ -105,6 +113,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--records", type=int, default=1, help="how many records of each file")
     sub.add_argument("--show", type=int, default=50, help="how many features to print")
 
+    sub = command(_batches, *SUBSETS, "output", history=True, strict=True)
+    sub.add_argument("--batch-size", type=int, default=TrainingOptions().batch_size)
+    sub.add_argument("--seed", type=int, default=TrainingOptions().seed)
+    sub.add_argument("--no-shuffle", action="store_true", help="keep train in stored order too")
+
+    sub = command(_replay, "feed", "model-dir", "output")
+    moment = {"type": datetime.datetime.fromisoformat, "required": True, "metavar": "TIME"}
+    sub.add_argument("--start", help="scale on the bars known then; replay later ones", **moment)
+
+    command(_load_csv, "input", "output", strict=True)
     command(_audit, "input", "output", history=True)
     command(_reshard, *SUBSETS, "output").add_argument("--shards", type=int, default=4)
     command(_verify_export, "output", history=True)
@@ -188,6 +206,29 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
     print(published_path(spark, f"{args.output}/predictions"))
 
 
+def _load_csv(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files with quotes, further columns and any column order into a table of bars."""
+    load_ordinary_csv(spark, args.input, args.output, args.strict).groupBy("status").count().show()
+
+
+def _batches(spark: SparkSession, args: Arguments) -> None:
+    """Publish each subset's TFRecord samples as a table of batches, shuffled for training."""
+    files = subset_files(spark, {subset: getattr(args, subset) for subset in SUBSETS})
+    quarantine, target = f"{args.output}/quarantine", f"{args.output}/batches"
+    shuffle = not args.no_shuffle
+    batches = batches_from_files(files, quarantine, _options(args), shuffle, args.strict)
+    publish_table(batches, target)
+    print(published_path(spark, target))
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Forecast a Parquet feed's bars from what had arrived by then, and again with hindsight."""
+    model = Forecaster.load(spark, args.model_dir)
+    start = F.lit(args.start.isoformat()).cast("timestamp_ntz")
+    publish_table(replay_forecasts(_feed(spark, args), model, start), args.output)
+    print(published_path(spark, args.output))
+
+
 def _inspect(spark: SparkSession, args: Arguments) -> None:
     """Print the features of the first records of TFRecord files."""
     features = inspect_records(list_record_files(spark, args.input), args.records)
