@@ -17,7 +17,7 @@ from barcast.operators.joins import Lookup, attach
 from barcast.operators.ranking import with_positions
 from barcast.operators.scaling import Scaler, unstandardized
 from barcast.operators.windows import with_histories
-from barcast.runtime import materialize, materialize_observed
+from barcast.runtime import materialize, materialize_observed, together
 from barcast.schema import HISTORIES, MEASURES, SERIES
 
 # A history is first sought among this many times its length of preceding versions.
@@ -71,9 +71,12 @@ def replay_forecasts(feed: DataFrame, model: Forecaster, start: Column) -> DataF
     is_target = F.col("is_first") & (F.col("received_at") > start) & all_finite("open")
     versions = bar_versions(feed).withColumn("is_target", is_target)
     stored = materialize(versions.where("is_target OR known_from IS NOT NULL"))
-    scaler = Scaler.fit(stored.where(_known_at(F.struct("*"), start))).stored()
-    # A target comes first among its bar's versions, so all lower positions have a lower ts.
-    numbered = with_positions(stored, SERIES, ["ts", "received_at", "bar_id"])
+    scaler, numbered = together(
+        feed.sparkSession,
+        lambda: Scaler.fit(stored.where(_known_at(F.struct("*"), start))).stored(),
+        # A target comes first among its bar's versions, so all lower positions have a lower ts.
+        lambda: with_positions(stored, SERIES, ["ts", "received_at", "bar_id"]),
+    )
     scaled = scaler.standardize(numbered, keep=["close"]).where("close_stats IS NOT NULL")
 
     nearby = materialize(_forecast(_nearby_histories(scaled, length, reach), model))
