@@ -26,11 +26,6 @@ SELECT symbol, ts::DATE AS date, max(high) AS high, min(low) AS low, arg_min(ope
        count(*) AS n_bars
 FROM {CLEAN_BARS} GROUP BY symbol, date"""
 
-CSV_SCAN_INFERRED = f"SELECT symbol, date, {COLUMNS} FROM ({DAILY_CSV_FROM_BARS})"
-
-CSV_SCAN_TYPED = f"""
-SELECT symbol, date, {each_measure("{m}::VARCHAR::FLOAT AS {m}")} FROM ({DAILY_CSV_FROM_BARS})"""
-
 QUANTILE_SPLIT = f"""
 SELECT symbol, ts, r AS position, n AS n_bars, subset FROM {ranked(CURRENT_BARS, "ts")}"""
 
