@@ -46,7 +46,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    folder = f"{shared_folder(spark)}/barcast-{purpose}-{uuid4().hex}"
+    return _in_scope(f"{shared_folder(spark)}/barcast-{purpose}-{uuid4().hex}")
+
+
+def _in_scope(folder: str) -> str:
+    """Hand a folder of this run's own making to the open ``scratch_scope``, if there is one."""
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
@@ -55,10 +59,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends.
+    """Remove the scratch folders and checkpoints made inside the block when it ends.
 
-    DataFrames built inside must be consumed inside. Outside a scope, scratch folders stay
-    behind like Spark's own checkpoints.
+    DataFrames built inside must be consumed inside. Outside a scope, both stay behind.
     """
     made: list[str] = []
     token = _scoped_folders.set(made)
@@ -92,7 +95,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _in_scope(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def task_count(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from barcast.operators.joins import Lookup
-from barcast.runtime import in_parallel, materialize, scratch_scope, shared_folder
+from barcast.runtime import checkpoint, in_parallel, materialize, scratch_scope, shared_folder
 from barcast.sources import keyed_table
 from barcast.sources.keyed_table import KeyedTable
 from barcast.sources.versions import Versions, publish_table, read_batches, read_table
@@ -107,6 +107,17 @@ def test_a_scope_removes_the_scratch_tables_made_inside_it_and_no_others(spark):
     assert before.count() == 3
 
 
+def test_a_scope_removes_the_checkpoints_made_inside_it_and_no_others(spark):
+    before = checkpoint(spark.range(3))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    with scratch_scope(spark):
+        assert [checkpoint(spark.range(size)).count() for size in (0, 2)] == [0, 2]
+        assert len(set(folder.iterdir()) - earlier) == 2
+    assert set(folder.iterdir()) == earlier
+    assert before.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
