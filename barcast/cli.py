@@ -34,6 +34,7 @@ from barcast.operators.replay import replay_forecasts
 from barcast.reports.record_audit import audit_files, inspect_records
 from barcast.runtime import scratch_scope
 from barcast.schema import HISTORY_LENGTH, SERIES, SUBSETS
+from barcast.sources.keyed_table import KeyedTable
 from barcast.sources.record_sink import SUFFIX
 from barcast.sources.record_source import list_record_files
 from barcast.sources.tables import SCHEMAS
@@ -127,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_reshard, *SUBSETS, "output").add_argument("--shards", type=int, default=4)
     command(_verify_export, "output", history=True)
     command(_merge_deliveries, "input", "table", "quarantine", strict=True)
+    command(_compact, "table")
     command(_validate_feed, "feed", "output")
     command(_daily_csv, "feed", "output")
     command(_feed_samples, "feed", "output", history=True)
@@ -258,6 +260,12 @@ def _merge_deliveries(spark: SparkSession, args: Arguments) -> None:
     merge_deliveries(spark, args.input, args.table, args.quarantine, args.strict)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold a stored table's change sets into a new base. Nothing else may write to it meanwhile."""
+    KeyedTable.open(spark, args.table).compact()
+    print(published_path(spark, args.table))
+
+
 def _validate_feed(spark: SparkSession, args: Arguments) -> None:
     """Separate a Parquet bar feed into clean bars and a quarantine."""
     validate_feed(_feed(spark, args), args.output).groupBy("reason").count().show()

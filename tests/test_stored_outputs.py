@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from barcast.cli import main
 from barcast.operators.joins import Lookup
 from barcast.runtime import checkpoint, in_parallel, materialize, scratch_scope, shared_folder
 from barcast.sources import keyed_table
@@ -75,6 +76,18 @@ def test_rows_read_for_two_keys_do_not_grow_with_the_table(
     assert leaf.metrics().apply("numOutputRows").value() <= 400
 
 
+def test_the_compact_command_keeps_the_rows_and_the_folders_by_date(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["date"], by_date=True)
+    days = spark.range(100).selectExpr("date_from_unix_date(int(id)) AS date", "id")
+    table.merge(days)
+    table.merge(days.where("id > 90"), delete_where="id > 95")
+    main(["compact", "--table", str(tmp_path)])
+    assert table.versions.get().details["changes"] == []
+    wanted = Lookup.of(days.where("id > 93").select("date"), table.keys)
+    assert sorted(row.id for row in table.read_matching(wanted).collect()) == [94, 95]
+    assert table.read().count() == 96
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(_pairs(spark, a=1))
