@@ -5,7 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from barcast.runtime import materialize_observed
 
@@ -84,9 +92,8 @@ class Lookup:
             )
         )
         salts = f"coalesce({_SALTS}, 1)"
-        # The salt is a hash of the row, so a retried task sends it to the same place.
-        salt = F.expr(f"pmod(xxhash64(*), {salts})")
-        salted = _join(rows, hot, self.keys, "left").withColumn(_SALT, salt).drop(_SALTS)
+        hashed = _join(rows.withColumn(_SALT, _row_hash(rows)), hot, self.keys, "left")
+        salted = hashed.withColumn(_SALT, F.expr(f"pmod({_SALT}, {salts})")).drop(_SALTS)
         every_salt = F.expr(f"explode(sequence(0L, {salts} - 1))")
         copies = _join(self.table, hot, self.keys, "left").withColumn(_SALT, every_salt)
         shuffled = copies.drop(_SALTS).hint("merge")
@@ -113,6 +120,21 @@ def _spans(days: list[int]) -> list[tuple[int, int]]:
     return [(days[start], days[end - 1]) for start, end in runs if end]
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of a row and its partition: a retried task repeats it, yet equal rows spread out."""
+    names = [field.name.replace("`", "``") for field in rows.schema if _hashable(field.dataType)]
+    return F.xxhash64(F.spark_partition_id(), *(f"`{name}`" for name in names))
+
+
+def _hashable(kind: DataType) -> bool:
+    """Spark refuses to hash a value that holds a map or a variant."""
+    if isinstance(kind, StructType):
+        return all(_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def _row_bytes(schema: StructType, parent: str = "") -> str:
     """SQL for a row's size in memory: eight bytes per field, plus whatever varies in length."""
     terms = [str(8 * len(schema) + 32)]

@@ -75,6 +75,29 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, monkeypatch, h
     assert _largest_share(salted) < 0.4
 
 
+def test_salting_spreads_a_flood_of_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    copies = spark.range(0, 6400, 1, 256).selectExpr("'hot' AS key", "'same' AS text")
+    salted = attach(copies, spark.sql("SELECT 'hot' AS key, 1 AS value"), ["key"])
+    assert salted.groupBy("value").count().collect() == [(1, 6400)]
+    assert _largest_share(salted) < 0.4
+
+
+def test_salting_carries_columns_that_cannot_be_hashed(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = skewed.selectExpr(
+        "*",
+        "map('id', id) AS tags",
+        "array(struct(map(id, 1))) AS nested",
+        "parse_json(string(id)) AS loose",
+        "id AS `odd ``a.b```",
+    )
+    salted = attach(rows, spark.sql("SELECT 'hot' AS key, 1 AS value"), ["key"], "left")
+    assert salted.dtypes == [*rows.dtypes, ("value", "int")]
+    whole = salted.where("tags.id = id AND int(loose) = id").groupBy("value").count()
+    assert dict(whole.collect()) == {1: 3600, None: 400}
+
+
 def test_a_lookup_by_date_pushes_its_range_into_the_scan(spark):
     days = spark.range(90).selectExpr("date_add('2020-01-01', int(id)) AS date")
     found = attach(materialize(days), days.where("month(date) = 2"), ["date"])
