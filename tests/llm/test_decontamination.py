@@ -62,7 +62,9 @@ def test_fingerprints_are_sparse_and_cover_every_window(spark):
     assert len(chosen) / 2991 == pytest.approx(2 / 7, abs=0.03)
 
 
-def test_clean_rows_are_kept_unchanged(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_clean_rows_are_kept_unchanged(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows, items = corpus()
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, benchmark(spark, items))
