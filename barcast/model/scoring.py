@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.instances import decode_instances
 from barcast.model.matrices import to_matrix
 from barcast.model.registry import Forecaster, model_pages
 from barcast.runtime import ship_package, task_count
@@ -64,33 +65,38 @@ def score_with_each(samples: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_as_requested(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the ``prediction`` of each row's ``model_id`` for its ``instance``, a struct of inputs.
+    """Add whether each ``body`` is a ``valid`` instance, and its ``model_id``'s ``prediction``.
 
-    It is null if the instance is null or the model unknown. Works on streams too.
+    That is null if the body is invalid or the model unknown. Works on streams too.
     """
     pages = list(model_pages(models))
     later_pages = " + ".join(f"int(model_id >= {page[0].model_id})" for page in pages[1:])
     page_no = F.expr(f"coalesce({later_pages or 0}, 0)")
     scored = (
-        requests.where(page_no == number).withColumn("prediction", _requested_prediction(page))
+        requests.where(page_no == number).withColumn("_answer", _answer(page))
         for number, page in enumerate(pages)
     )
-    return reduce(DataFrame.unionByName, scored)
+    return reduce(DataFrame.unionByName, scored).select("*", "_answer.*").drop("_answer")
 
 
-def _requested_prediction(models: Sequence[Forecaster]) -> Column:
+def _answer(models: Sequence[Forecaster]) -> Column:
+    """Parse and score in one step, so that the parsed inputs never leave the Python worker."""
     ship_package(SparkSession.active())
 
-    @F.arrow_udf("double")
-    def predict(model_ids: pa.Array, instances: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<valid: boolean, prediction: double>")
+    def answer(model_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         tune_worker()
+        instances = decode_instances(bodies)
+        valid = instances.is_valid()
         values, answered = np.zeros(len(instances)), np.zeros(len(instances), bool)
         for model in models:
-            asks = pc.and_(pc.equal(model_ids, model.model_id), instances.is_valid())
+            asks = pc.and_(pc.equal(model_ids, model.model_id), valid)
             rows = pc.indices_nonzero(asks).to_numpy()
             if len(rows):
                 values[rows] = model.predict(to_matrix(instances.take(rows).flatten()))
                 answered[rows] = True
-        return pa.array(values, mask=~answered)
+        fields = [valid, pa.array(values, mask=~answered)]
+        return pa.StructArray.from_arrays(fields, ["valid", "prediction"])
 
-    return predict("model_id", "instance")
+    # Marked so that a filter on the result isn't pushed below it, which would score twice.
+    return answer.asNondeterministic()("model_id", "body")

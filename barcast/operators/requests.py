@@ -21,10 +21,9 @@ def answer_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
 
     Retries are still repeated. Dropping them afterwards shuffles answers instead of bodies.
     """
-    parsed = requests.select(*REQUEST_COLUMNS, parse_instance("body").alias("instance"))
-    return score_as_requested(parsed, models).selectExpr(
+    return score_as_requested(requests.select(*REQUEST_COLUMNS, "body"), models).selectExpr(
         *REQUEST_COLUMNS,
-        """CASE WHEN instance IS NULL THEN 'bad_body'
+        """CASE WHEN NOT valid THEN 'bad_body'
                 WHEN prediction IS NULL THEN 'unknown_model'
                 ELSE 'ok' END AS status""",
         "prediction",

@@ -19,7 +19,7 @@ from barcast.operators.requests import answer_requests, valid_requests
 from barcast.operators.samples import RECORD_KEY
 from barcast.sources.tables import load_table
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import wave_samples
+from tests.support.frames import plan_of, wave_samples
 
 QUICK = TrainingOptions(epochs=4, patience=None, history_length=4, learning_rate=0.01)
 
@@ -170,6 +170,13 @@ def test_a_saved_model_comes_back_unchanged_and_wrong_shapes_are_refused(spark,
         Forecaster.from_row({**awkward.models[0], "current_bias": [0.0]})
 
 
+def test_a_request_crosses_to_python_once_even_under_a_filter(spark, awkward):
+    models = load_table(spark, awkward.folder, "saved_models")
+    requests = load_table(spark, awkward.folder, "serving_requests")
+    answered = answer_requests(requests, models).where("status = 'ok'")
+    assert plan_of(answered).count("ArrowEvalPython") == 1
+
+
 def test_more_models_than_fit_one_page_give_the_same_predictions(spark, awkward, monkeypatch):
     models = load_table(spark, awkward.folder, "saved_models")
     requests = load_table(spark, awkward.folder, "serving_requests")
