@@ -3,7 +3,7 @@
 from dataclasses import replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import squared_error
@@ -14,12 +14,13 @@ from barcast.operators.joins import Lookup
 from barcast.operators.ranking import first_per_key, with_positions
 from barcast.operators.samples import RECORD_KEY, random_draw
 from barcast.operators.splits import QUANTILE_ACCURACY
-from barcast.runtime import materialize, materialize_observed
+from barcast.runtime import materialize
 from barcast.schema import HISTORIES, INPUTS
 from barcast.sources.record_source import read_samples
 
 _ABS_ERROR = "abs(prediction - label) AS abs_error"
 _DRAW_MARGIN = 1.3
+_BAND_BITS = 20
 
 
 def score_samples(samples: DataFrame, model: Forecaster) -> DataFrame:
@@ -121,33 +122,53 @@ def estimate_loss(
     """Each subset's loss on an exact, repeatable random share of the samples in its files.
 
     Files are decoded once. Samples whose draw lies a little within the share are scored on the
-    spot, and the lowest of those draws make the estimate. Only a subset so small that they don't
-    suffice is read again.
+    spot, and the lowest of those draws make the estimate. They are found by counting in bands of
+    draws, which needs no global sort. Only a subset so small that they don't suffice is read again.
     """
     wanted = f"least(n_samples, greatest({at_least}, (n_samples + {one_in - 1}) div {one_in}))"
-    draw = random_draw(["subset"], RECORD_KEY, seed)
-
-    def scored(source: DataFrame, share: Column) -> DataFrame:
-        samples = read_samples(source, model.history_length)
-        drawn = samples.withColumn("open", F.when(draw / 2.0**64 + 0.5 <= share, F.col("open")))
-        errors = drawn.withColumn("prediction", prediction(model))
-        return errors.select("subset", draw.alias("draw"), squared_error().alias("error"))
-
-    candidates = materialize(scored(files, F.lit(_DRAW_MARGIN / one_in)))
-    subsets, seen = materialize_observed(
-        candidates.groupBy("subset")
-        .agg(F.count("*").alias("n_samples"), F.count("error").alias("n_drawn"))
-        .selectExpr("subset", "n_samples", f"{wanted} AS n_scored", "n_drawn < n_scored AS short"),
-        any_short=F.some("short"),
+    bands = _errors_by_band(files, model, _DRAW_MARGIN / one_in, seed)
+    counts = bands.groupBy("subset").agg(
+        F.sum("n_rows").alias("n_samples"), F.sum("n_drawn").alias("n_drawn")
     )
-    if seen["any_short"]:
-        short = Lookup.of(subsets.where("short").select("subset"), ["subset"])
-        others = candidates.join(short.table, "subset", "anti")
-        candidates = others.unionByName(materialize(scored(short.attach(files), F.lit(1))))
-    ranked = with_positions(candidates.where("error IS NOT NULL"), ["subset"], ["draw", "error"])
+    short = Lookup.of(counts.where(f"n_drawn < {wanted}").select("subset"), ["subset"])
+    if short.n_bytes:
+        in_full = _errors_by_band(short.attach(files), model, 1, seed)
+        bands = bands.join(short.table, "subset", "anti").unionByName(in_full)
+    subset = Window.partitionBy("subset")
+    quotas = bands.select(
+        "subset",
+        "band",
+        F.sum("n_rows").over(subset).alias("n_samples"),
+        (F.sum("n_drawn").over(subset.orderBy("band")) - F.col("n_drawn")).alias("n_before"),
+    ).withColumn("n_scored", F.expr(wanted))
+    taken = F.expr("slice(errors, 1, int(least(n_drawn, n_scored - n_before)))")
     return (
-        ranked.join(subsets, "subset")
-        .where("position < n_scored")
+        bands.join(quotas.where("n_before < n_scored"), ["subset", "band"])
+        .select("subset", "n_samples", "n_scored", F.explode(taken).alias("error"))
         .groupBy("subset", "n_samples", "n_scored")
         .agg(F.avg("error").alias("mse_estimate"))
     )
+
+
+def _errors_by_band(files: DataFrame, model: Forecaster, share: float, seed: int) -> DataFrame:
+    """Per subset and ``band`` of draws, the ``n_drawn`` squared ``errors`` in the order drawn.
+
+    Samples beyond the ``share`` only add to the ``n_rows`` of a null band. Their inputs are
+    blanked, so that they cost nothing on the way to the model.
+    """
+    draw = random_draw(["subset"], RECORD_KEY, seed)
+    drawn = F.col("draw").isNotNull()
+    scored = (
+        read_samples(files, model.history_length)
+        .withColumn("draw", F.when(draw / 2.0**64 + 0.5 <= share, draw))
+        .withColumns({name: F.when(drawn, F.col(name)) for name in INPUTS})
+        .withColumn("prediction", prediction(model))
+    )
+    entry = F.when(drawn, F.struct("draw", squared_error().alias("error")))
+    return materialize(
+        scored.groupBy("subset", F.shiftright("draw", 64 - _BAND_BITS).alias("band")).agg(
+            F.count("*").alias("n_rows"),
+            F.count("draw").alias("n_drawn"),
+            F.sort_array(F.collect_list(entry)).error.alias("errors"),
+        )
+    )
