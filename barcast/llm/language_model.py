@@ -3,26 +3,27 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the lower-cased words of a text and then one end token. Exchange clustering assigns the
-classes. Frequent words move between classes one by one. The others occur too seldom to be placed by
-their own contexts, so they move in groups that are spelled alike, which also gives unseen words a
-class. These *units* bound the bigram table, although it counts every bigram of the corpus.
+classes. Every word that is seen a few times is placed by its own contexts, however many such words
+there are. Rarer ones move in groups that are spelled alike, which also gives unseen words a class.
+Single words and groups are the *units* of the bigram table, which counts every bigram in Spark.
 
-Every word keeps its own count for the emissions. Executors get the counts of a bounded number of
-frequent words; the rest stay in a table and are joined, and none of those can be a hot key.
+Every word keeps its own count for the emissions. Executors get a bounded lexicon of frequent words;
+the counts, units and classes of the rest stay in tables and are joined, with the same result.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from barcast.llm.batch_exchange import cluster_units
 from barcast.llm.batches import (
-    Entries,
     Words,
     chunks,
     list_array,
@@ -30,12 +31,11 @@ from barcast.llm.batches import (
     owners_of,
     per_text,
     struct_array,
-    tally,
     valid_text,
 )
-from barcast.llm.rows import transient_shuffles, with_fields
-from barcast.llm.word_classes import BOUNDARY, class_bigrams, exchange_clustering
-from barcast.runtime import materialize, materialize_observed, ship_package
+from barcast.llm.rows import in_stages, transient_shuffles, with_fields
+from barcast.llm.word_classes import BOUNDARY
+from barcast.runtime import materialize, materialize_observed, scratch_scope, ship_package
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -46,7 +46,10 @@ _CHUNK_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``END`` and then the most frequent words; the first ``n_single`` are units of their own."""
+    """``END`` and then the most frequent words; the first ``n_single`` are units of their own.
+
+    If ``n_single`` exceeds the lexicon, the further single words are in a table.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -57,13 +60,17 @@ class Lexicon:
     def n_units(self) -> int:
         return self.n_single + self.n_groups
 
+    @property
+    def has_all_singles(self) -> bool:
+        return self.n_single <= len(self.words)
+
     def singles(self) -> "Lexicon":
-        """The small part of the lexicon that decides the units."""
+        """The part of the lexicon that decides the units."""
         first = np.arange(min(self.n_single, len(self.words)))
         return replace(self, words=self.words.take(first), counts=self.counts[first])
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the lexicon, or -1, and its unit."""
+        """Each word's place in the lexicon and its unit, or else -1 and its spelling group's."""
         places = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
         ends = pc.utf8_slice_codeunits(words, 0, 2), pc.utf8_slice_codeunits(words, -1)
         shapes = pc.binary_join_element_wise(*ends, pa.scalar("", words.type)).dictionary_encode()
@@ -74,7 +81,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` is a table of ``word`` and ``count``; the other parts have bounded sizes."""
+    """``vocabulary`` has ``word``, ``count`` and ``word_class``; ``classes`` is by unit."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -89,37 +96,46 @@ class ClassModel:
         cls,
         docs: DataFrame,
         n_classes: int = 48,
-        single_words: int = 1024,
+        min_count: int = 5,
         spelling_groups: int = 512,
         broadcast_words: int = 1 << 19,
         max_sweeps: int = 8,
     ) -> "ClassModel":
-        """Count all tokens and bigrams of all texts, in two passes, and cluster the units.
+        """Count all tokens and bigrams of all texts, and cluster the units.
+
+        Each word that occurs ``min_count`` times or more is a unit of its own. ``broadcast_words``
+        only decides which words are looked up in memory rather than joined.
 
         A null or empty text is one end token, and repeated rows count each time. Without any rows
         the model knows no word and finds all classes equally likely.
         """
         if n_classes < 2 or spelling_groups < 1:
             raise ValueError("at least two classes and one spelling group are needed")
-        if single_words > broadcast_words:
-            raise ValueError("single_words must not exceed broadcast_words")
         ship_package(docs.sparkSession)
         texts = docs.select(valid_text())
+        is_single = (F.col("count") >= min_count) & (F.col("word") != END)
         with transient_shuffles(docs.sparkSession):
             partial = texts.mapInArrow(_token_counts, "word string, count long")
             vocabulary, seen = materialize_observed(
                 partial.groupBy("word").agg(F.sum("count").alias("count")),
                 n_tokens=F.coalesce(F.sum("count"), F.lit(0)),
                 n_distinct=F.count("*"),
+                n_single=F.count_if(is_single),
             )
             words, counts = _most_frequent(vocabulary, broadcast_words)
-            lexicon = Lexicon(words, counts, 1 + single_words, spelling_groups)
-            bigrams = _unit_bigrams(texts, lexicon.singles())
-            distinct = _distinct_per_unit(vocabulary, lexicon.singles())
-        classes = exchange_clustering(bigrams, n_classes, max_sweeps)
-        pairs = class_bigrams(bigrams, classes, n_classes)
+            lexicon = Lexicon(words, counts, 1 + seen["n_single"], spelling_groups)
+            singles = lexicon.singles()
+            is_listed = F.col("count") >= int(counts[-1]) if len(words) > 1 else F.lit(False)
+            is_further = is_single & ~is_listed
+            further = _with_units(vocabulary.where(is_further), first=len(words))
+            with scratch_scope(docs.sparkSession):
+                bigrams = in_stages(docs.sparkSession, lambda: _bigrams(texts, singles, further))
+                classes, pairs = cluster_units(bigrams, lexicon.n_units, n_classes, max_sweeps)
+            others = vocabulary.where(~is_further).withColumn("unit", F.lit(-1))
+            vocabulary = materialize(_with_classes(others.union(further), singles, classes))
+            distinct = dict(vocabulary.groupBy("word_class").count().collect())
         # Emissions add one to each word of a class, and to one more that stands for unseen words.
-        sizes = pairs.sum(axis=0) + np.bincount(classes, distinct, n_classes)
+        sizes = pairs.sum(axis=0) + [distinct.get(own, 0) for own in range(n_classes)]
         sizes += (np.arange(n_classes) != BOUNDARY) | (sizes == 0)
         return cls(
             vocabulary,
@@ -144,15 +160,10 @@ class ClassModel:
         summed = per_text(docs.sparkSession, scorer, scorer.RETURNS, _CHUNK_BYTES)
         rows = with_fields(docs.select("doc_id", "text"), summed).drop("text")
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        rare = (
-            rows.select("row", F.explode("rare_words").alias("word"))
-            .join(self.vocabulary, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), _exact_sum(F.expr("log10(count + 1)")).alias("rare"))
-        )
-        both = rows.drop("rare_words").join(rare, "row", "left").fillna(0, ["n_rare", "rare"])
+        rare = self._rare_terms(rows, scorer.class_terms)
+        both = rows.drop("rare_words").join(rare, "row", "left").fillna(0, rare.columns)
         numerators = F.col("frequent") + F.col("rare")
-        score = numerators + F.col("by_class")
+        score = numerators + F.col("by_class") + F.col("rare_by_class")
         unigram_size = float(np.log10(self.n_tokens + self.n_distinct + 1))
         return both.select(
             "doc_id",
@@ -163,31 +174,60 @@ class ClassModel:
             (numerators - F.col("n_tokens") * unigram_size).alias("unigram_score"),
         )
 
+    def _rare_terms(self, rows: DataFrame, class_terms: np.ndarray) -> DataFrame:
+        """Per ``row``, the sums for the words outside the lexicon and the bigrams they are in."""
+        terms = F.from_json(F.lit(json.dumps(class_terms.tolist())), "array<array<double>>")
+        own = F.coalesce("word_class", "group_class")
+        before = F.coalesce("before", F.lag(own).over(Window.partitionBy("row").orderBy("pos")))
+        by_class = terms[before][own] + F.coalesce(terms[own][F.col("after")], F.lit(0.0))
+        return (
+            rows.select("row", F.posexplode("rare_words"))
+            .select("row", "pos", "col.*")
+            .join(self.vocabulary, "word", "left")
+            .select("row", "count", by_class.alias("by_class"))
+            .groupBy("row")
+            .agg(
+                F.count("count").alias("n_rare"),
+                _exact_sum(F.expr("log10(count + 1)")).alias("rare"),
+                _exact_sum(F.col("by_class")).alias("rare_by_class"),
+            )
+        )
+
 
 @dataclass(frozen=True)
 class _Scorer:
-    """Sums the terms that need no table, and lists the words whose counts must be joined."""
+    """Sums the terms that need no table, and lists the words that must be joined.
+
+    Those come with the classes ``before`` and ``after`` them, null where that word is listed too.
+    """
 
     lexicon: Lexicon
     classes: np.ndarray
     class_terms: np.ndarray
 
     RETURNS = """n_tokens long, n_frequent long, frequent double, by_class double,
-        rare_words array<string>"""
+        rare_words array<struct<word: string, group_class: int, before: int, after: int>>"""
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         tokens = _tokens(texts)
         places, units = self.lexicon.look_up(tokens.distinct)
         counts = np.where(places >= 0, self.lexicon.counts[places], 0)
-        classes = self.classes[units][tokens.codes]
+        classes = self.classes[units].astype(np.int32)[tokens.codes]
         is_rare = (places < 0)[tokens.codes]
-        rare_words = tokens.distinct.take(tokens.codes[is_rare])
+        before, follows_rare = np.roll(classes, 1), np.roll(is_rare, 1)
+        by_class = np.where(is_rare | follows_rare, 0, self.class_terms[before, classes])
+        rare_words = struct_array(
+            word=tokens.distinct.take(tokens.codes[is_rare]),
+            group_class=classes[is_rare],
+            before=pa.array(before[is_rare], mask=follows_rare[is_rare]),
+            after=pa.array(np.roll(classes, -1)[is_rare], mask=np.roll(is_rare, -1)[is_rare]),
+        )
         starts = offsets_of(tokens.per_text)[:-1]
         return struct_array(
             n_tokens=tokens.per_text,
             n_frequent=np.add.reduceat((counts > 0)[tokens.codes], starts, dtype=np.int64),
             frequent=np.add.reduceat(np.log10(counts + 1)[tokens.codes], starts),
-            by_class=np.add.reduceat(self.class_terms[np.roll(classes, 1), classes], starts),
+            by_class=np.add.reduceat(by_class, starts),
             rare_words=list_array(rare_words, owners_of(tokens.per_text)[is_rare], len(texts)),
         )
 
@@ -223,23 +263,70 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndar
     return words, np.concatenate([[n_ends], table["count"].to_numpy()])
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    n_units = lexicon.n_units
-
-    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
-        for chunk in chunks(batch["text"], _CHUNK_BYTES):
-            tokens = _tokens(chunk)
-            units = lexicon.look_up(tokens.distinct)[1].astype(np.int64)[tokens.codes]
-            yield np.roll(units, 1) * n_units + units, 1
-
-    return tally(texts, entries, n_units**2).reshape(n_units, n_units)
-
-
-def _distinct_per_unit(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
-        yield lexicon.look_up(batch["word"])[1], 1
-
-    return tally(vocabulary.select("word"), entries, lexicon.n_units)
+def _with_units(words: DataFrame, first: int) -> DataFrame:
+    """Add a ``unit`` that numbers the words from ``first`` by falling count, without gaps."""
+    ordered = words.orderBy(F.desc("count"), "word").withColumn("part", F.spark_partition_id())
+    stored = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    parts, shifts = stored.groupBy("part").agg(F.count("*"), F.min("id")).collect(), {}
+    for part, size, start in sorted(parts):
+        shifts[part], first = first - start, first + size
+    listed = F.lit([shifts.get(part, 0) for part in range(1 + max(shifts, default=0))])
+    unit = F.col("id") + listed[F.col("part")]
+    return stored.select("word", "count", unit.cast("int").alias("unit"))
+
+
+def _bigrams(texts: DataFrame, lexicon: Lexicon, further: DataFrame) -> DataFrame:
+    """The ``count`` per ``left`` and ``right`` unit; ``further`` has the singles not listed."""
+    partial = _partial_bigrams(texts, lexicon, pending=False)
+    if not lexicon.has_all_singles:
+        pending = _partial_bigrams(texts, lexicon, pending=True)
+        for side in "left", "right":
+            pending, word = materialize(pending), F.col(f"{side}_word")
+            units = further.select("word", "unit")
+            joined = pending.where(word.isNotNull()).join(units, word == F.col("word"), "left")
+            joined = joined.withColumn(side, F.coalesce("unit", side)).select(pending.columns)
+            pending = pending.where(word.isNull()).union(joined)
+        partial = partial.union(pending.select(partial.columns))
+    return partial.groupBy("left", "right").agg(F.sum("count").alias("count"))
+
+
+def _partial_bigrams(texts: DataFrame, lexicon: Lexicon, pending: bool) -> DataFrame:
+    """Counts per chunk of the bigrams whose units the lexicon decides, or of the ``pending`` rest.
+
+    An undecided side has its word, and its spelling group for the case that it isn't single.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+                distinct, codes, _ = _tokens(chunk)
+                places, units = lexicon.look_up(distinct)
+                is_open = (places < 0) & (not lexicon.has_all_singles)
+                before = np.roll(codes, 1).astype(np.int64)
+                wanted = (is_open[before] | is_open[codes]) == pending
+                keys, counts = np.unique((before << 32 | codes)[wanted], return_counts=True)
+                sides = {"left": keys >> 32, "right": keys & 0xFFFFFFFF}
+                found = {side: units[own].astype(np.int32) for side, own in sides.items()}
+                found["count"] = counts
+                if pending:
+                    for side, own in sides.items():
+                        found[f"{side}_word"] = distinct.take(pa.array(own, mask=~is_open[own]))
+                yield pa.record_batch(found)
+
+    spelled = ", left_word string, right_word string" if pending else ""
+    return texts.mapInArrow(count, f"left int, right int, count long{spelled}")
+
+
+def _with_classes(words: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:
+    """Turn ``unit`` into ``word_class``; the lexicon decides the units that are -1."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given = batch["unit"].to_numpy()
+            own = classes[np.where(given < 0, lexicon.look_up(batch["word"])[1], given)]
+            yield batch.drop_columns("unit").append_column("word_class", pa.array(own, pa.int32()))
+
+    return words.mapInArrow(classify, "word string, count long, word_class int")
 
 
 def _smoothed_transitions(pairs: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import numpy as np
 
 BOUNDARY = 0
+MIN_GAIN = 1e-6
 
 
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -28,6 +29,50 @@ def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int) ->
     return classes
 
 
+def likelihood_rise(pairs: np.ndarray, change: np.ndarray) -> float:
+    """How much the log likelihood rises when ``change`` joins the class bigrams ``pairs``."""
+    margins = sum(_growth(pairs.sum(axis), change.sum(axis)).sum() for axis in (0, 1))
+    return _growth(pairs, change).sum() - margins
+
+
+def move_gains(
+    pairs: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """Per unit and class, the rise in log likelihood if that unit alone left ``old`` for it.
+
+    A unit's rows of ``after`` and ``before`` count its neighbours by class. Its bigrams with itself
+    are in the column ``loops`` instead.
+    """
+    home = np.arange(len(old)), old
+    gains = np.zeros(after.shape)
+    for table, neighbours in (pairs, after), (pairs.T, before):
+        for other, counts in enumerate(neighbours.T):
+            units = np.flatnonzero((counts > 0) & (old != other))
+            distinct, places = np.unique(counts[units], return_inverse=True)
+            gains[units] += _growth(table[:, other], distinct[:, None])[places]
+    own = np.diag(pairs)
+    gains += _overlap(own, after, before, loops)
+    # The cells of the old class are taken without the unit's own bigrams.
+    corner = own[old] - after[home] - before[home] - loops[:, 0]
+    staying = _overlap(corner, after[home], before[home], loops[:, 0])
+    for table, neighbours, opposite in (pairs, after, before), (pairs.T, before, after):
+        sizes, total = table.sum(axis=1), neighbours.sum(axis=1) + loops[:, 0]
+        gains += _growth(table.T[old] - opposite, neighbours[home][:, None])
+        gains -= _growth(sizes, total[:, None])
+        remaining = table[old] - neighbours
+        remaining[home] = corner
+        staying += _growth(remaining, neighbours).sum(axis=1) - _growth(sizes[old] - total, total)
+    gains[home] = staying
+    return gains - staying[:, None]
+
+
+def _overlap(
+    own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """The correction for a class's bigrams with itself, which grow from both sides at once."""
+    return _growth(own, after + before + loops) - _growth(own, after) - _growth(own, before)
+
+
 def _move(unit: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> bool:
     """Put ``unit`` into its best class, updating ``classes`` and ``pairs``; say if that is new."""
     old, loops = classes[unit], bigrams[unit, unit]
@@ -53,7 +98,7 @@ def _move(unit: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray
         - _growth(pairs.sum(axis=0), before.sum() + loops)
     )
     best = 1 + gains[1:].argmax()
-    classes[unit] = best if gains[best] > gains[old] + 1e-6 else old
+    classes[unit] = best if gains[best] > gains[old] + MIN_GAIN else old
     shift(classes[unit], 1)
     return classes[unit] != old
 

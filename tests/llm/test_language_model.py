@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barcast.llm import batch_exchange
 from barcast.llm.language_model import END, ClassModel
 from barcast.llm.word_classes import BOUNDARY, class_bigrams, exchange_clustering
 from tests.llm.corpus import documents, lower_words, odd_rows, vocabulary, with_clashing_columns
@@ -20,7 +21,9 @@ def sentences(seed: int, count: int) -> list[tuple]:
 
 
 def classes_of(model: ClassModel, tokens: list[str]) -> list[int]:
-    return model.classes[model.lexicon.look_up(pa.array(tokens))[1]].tolist()
+    known = dict(model.vocabulary.select("word", "word_class").collect())
+    by_spelling = model.classes[model.lexicon.look_up(pa.array(tokens))[1]].tolist()
+    return [known.get(token, own) for token, own in zip(tokens, by_spelling)]
 
 
 def likelihood(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> float:
@@ -42,6 +45,30 @@ def test_no_single_exchange_improves_the_clustering():
             assert likelihood(bigrams, moved, 5) <= reached + 1e-5
 
 
+def test_batches_of_moves_end_where_no_single_exchange_improves(spark, monkeypatch):
+    monkeypatch.setattr(batch_exchange, "_SEED_UNITS", 2)
+    bigrams = np.random.default_rng(1).poisson(np.random.default_rng(2).gamma(0.4, 9, (25, 25)))
+    rows = [(*cell, int(count)) for cell, count in np.ndenumerate(bigrams) if count]
+    table = spark.createDataFrame(rows, "left int, right int, count long")
+    classes, pairs = batch_exchange.cluster_units(table, 25, 5, max_sweeps=50)
+    assert np.array_equal(pairs, class_bigrams(bigrams, classes, 5))
+    assert np.flatnonzero(classes == BOUNDARY).tolist() == [BOUNDARY]
+    for unit in range(1, 25):
+        for target in range(1, 5):
+            moved = np.where(np.arange(25) == unit, target, classes)
+            assert likelihood(bigrams, moved, 5) <= likelihood(bigrams, classes, 5) + 1e-5
+
+
+@pytest.mark.parametrize("broadcast_words", [1100, 10_000])
+def test_thousands_of_words_spelled_alike_are_placed_by_their_contexts(spark, broadcast_words):
+    nouns, verbs = ([f"ka{n}o" for n in range(start, 3000, 2)] for start in (0, 1))
+    texts = [f"the {noun}" for noun in nouns] + [f"{verb} it now" for verb in verbs]
+    docs = documents(spark, enumerate(texts * 5))
+    model = ClassModel.fit(docs, n_classes=7, broadcast_words=broadcast_words)
+    of_nouns, of_verbs = set(classes_of(model, nouns)), set(classes_of(model, verbs))
+    assert not of_nouns & of_verbs
+
+
 def test_it_finds_parts_of_speech_and_prefers_their_order(spark):
     model = ClassModel.fit(documents(spark, sentences(1, 200)), n_classes=4)
     assert sorted(tuple(set(classes_of(model, part))) for part in PARTS) == [(1,), (2,), (3,)]
