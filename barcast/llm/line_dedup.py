@@ -2,7 +2,8 @@
 
 Two lines within k edits of each other become equal when at most k characters are deleted from each
 (Mor and Fraenkel, 1982). So lines emit the hashes of all such variants, equal hashes are joined,
-and the edit distance of the pairs is verified. Only built-in functions run on the executors.
+and the edit distance of the pairs is verified. The same holds with words in place of characters.
+Only built-in functions run on the executors.
 
 Two exact reductions keep that affordable. Equal lines are represented by the earliest of them. And
 k edits leave one of k + 1 pieces of a line intact, so a line that shares no piece with another line
@@ -12,11 +13,12 @@ has no partner and needn't emit its variants.
 from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.expressions import WORD, indexes, let, whole_text
+from barcast.llm.expressions import WORD, indexes, let, whole_text, words
 from barcast.llm.rows import (
     corpus_order,
     digest,
@@ -32,7 +34,7 @@ from barcast.runtime import materialize, task_count
 _CHUNK = 128
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, max_word_edits: int = 0) -> DataFrame:
     """Remove from ``text`` every line within ``max_edits`` character edits of an earlier line.
 
     Edits are insertions, deletions and substitutions of code points. Earlier means a lower
@@ -41,13 +43,17 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     without a word are always kept. A line of n characters has about n^k / k! variants, so bounds
     above 1 suit only short lines.
 
+    If ``max_word_edits`` is positive, a line also goes when it is within that many insertions,
+    deletions and substitutions of whole words, whatever white space parts them. That holds for
+    lines of any length, so any two lines of a single word are one edit apart.
+
     Adds, or replaces, ``n_lines`` and ``n_removed``. Every row is returned. A null text stays null
     and has no lines, like an empty one. Of repeated rows, all but one lose their lines. Long
     lines are compared whole, and an empty table stays empty.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
-    kept = in_stages(docs.sparkSession, lambda: _kept_lines(docs, max_edits))
+    if max_edits < 0 or max_word_edits < 0:
+        raise ValueError("max_edits and max_word_edits must not be negative")
+    kept = in_stages(docs.sparkSession, lambda: _kept_lines(docs, max_edits, max_word_edits))
     (most_per_id,) = docs.groupBy("doc_id").count().agg(F.max("count")).first()
     rows = repeat_rows(distinct_rows(docs).join(kept, "row_key", "left"), "n_rows", most_per_id)
     text = F.col("doc.text")
@@ -67,33 +73,41 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     )
 
 
-def _kept_lines(docs: DataFrame, max_edits: int) -> DataFrame:
+def _kept_lines(docs: DataFrame, max_edits: int, max_word_edits: int) -> DataFrame:
     """Per ``row_key``, the ``numbers`` of its lines that have no earlier near copy."""
     rows = docs.select("doc_id", row_key(), "text")
     line = F.col("line")
+    pieces = _piece_hashes(line, max_edits, F.length, F.substring)
+    if max_word_edits:
+        by_word = let(words(line), lambda own: _piece_hashes(own, max_word_edits, F.size, _slice))
+        pieces = F.concat(pieces, by_word)
     firsts = materialize(
         rows.select("doc_id", "row_key", F.posexplode(_lines(whole_text())).alias("number", "line"))
         .where(line.rlike(WORD))
         .select(
             digest(line).alias("line_key"),
             corpus_order("number").alias("place"),
-            _piece_hashes(line, max_edits).alias("pieces"),
+            pieces.alias("pieces"),
         )
         .groupBy("line_key")
         .agg(F.min("place").alias("place"), F.first("pieces").alias("pieces"))
         .select(F.monotonically_increasing_id().alias("line_id"), "place", "pieces")
     )
-    if max_edits:
+    if max_edits or max_word_edits:
         suspects = _with_texts(_sharing_a_piece(firsts), rows)
-        firsts = firsts.join(materialize(_near_copies(suspects, max_edits)), "line_id", "anti")
+        searches = (_copies_by_character, max_edits), (_copies_by_word, max_word_edits)
+        for search, bound in searches:
+            if bound:
+                firsts = firsts.join(materialize(search(suspects, bound)), "line_id", "anti")
     return firsts.groupBy("place.row_key").agg(F.collect_list("place.number").alias("numbers"))
 
 
-def _piece_hashes(line: Column, max_edits: int) -> Column:
+def _piece_hashes(line: Column, max_edits: int, size: Callable, cut: Callable) -> Column:
     """Hashes of the line's own pieces, and of where the pieces of a shorter partner could lie.
 
     Some piece has at most as many edits before it as pieces before it, and likewise after it, which
-    limits how far it can have moved (Li, Deng, Wang and Feng, 2011).
+    limits how far it can have moved (Li, Deng, Wang and Feng, 2011). ``size`` and ``cut`` measure
+    and slice the line, be it a string or an array of words.
     """
     n_pieces = max_edits + 1
 
@@ -105,11 +119,11 @@ def _piece_hashes(line: Column, max_edits: int) -> Column:
             for piece, (start, end) in enumerate(pairwise(cuts)):
                 later = max_edits - piece
                 for shift in range(max(-piece, shorter - later), min(piece, shorter + later) + 1):
-                    content = F.substring(line, start + shift + 1, end - start)
+                    content = cut(line, start + shift + 1, end - start)
                     found.append(F.xxhash64(length, F.lit(piece), content))
         return F.array_distinct(F.array(*found))
 
-    return let(F.length(line), hashes)
+    return let(size(line), hashes)
 
 
 def _sharing_a_piece(firsts: DataFrame) -> DataFrame:
@@ -132,23 +146,39 @@ def _with_texts(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(ordered.drop("place").withColumn("rank", F.monotonically_increasing_id()))
 
 
-def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``line_id`` of each line that is within the bound of an earlier one.
+def _copies_by_character(lines: DataFrame, max_edits: int) -> DataFrame:
+    variants = _variants(lines.repartition(task_count(lines.sparkSession), "rank"), max_edits)
+    # The lines are distinct, so only their length and the alphabet bound those with one variant.
+    same_key = Window.partitionBy("key")
+    is_shared = F.min("rank").over(same_key) < F.max("rank").over(same_key)
+    shared = variants.withColumn("is_shared", is_shared).where("is_shared")
+    return _near_copies(lines, shared, max_edits, _within_edits)
+
+
+def _copies_by_word(lines: DataFrame, max_edits: int) -> DataFrame:
+    dealt = lines.repartition(task_count(lines.sparkSession), "rank")
+    variants = materialize(_word_variants(dealt, max_edits))
+    # Any number of lines can differ in one word, so a variant's rows must not meet in a window.
+    keys = materialize(variants.groupBy("key").count().where("count > 1").select("key"))
+
+    def within(one: Column, other: Column, bound: int) -> Column:
+        both = F.array(words(one), words(other))
+        return let(both, lambda pair: _within_word_edits(pair[0], pair[1], bound))
+
+    return _near_copies(lines, variants.join(keys, "key", "semi"), max_edits, within)
+
+
+def _near_copies(
+    lines: DataFrame, variants: DataFrame, max_edits: int, within: Callable
+) -> DataFrame:
+    """The ``line_id`` of each line that is ``within`` the bound of an earlier one.
 
     Two lines with a common variant need one edit for each gap that either has. So of all lines with
     the same ``common`` gaps and equally many others, the earliest can answer for the rest, and a
     variant meets a few rows rather than every line that has it.
     """
-    variants = _variants(lines.repartition(task_count(lines.sparkSession), "rank"), max_edits)
-    # The lines are distinct, so only their length and the alphabet bound those with one variant.
-    same_key = Window.partitionBy("key")
-    is_shared = F.min("rank").over(same_key) < F.max("rank").over(same_key)
-    shared = materialize(
-        variants.withColumn("is_shared", is_shared)
-        .where("is_shared")
-        .withColumn("common", F.explode(_subsets(F.col("gaps"), max_edits)))
-        .select("key", "common", "rank", F.size("gaps").alias("n_gaps"))
-    )
+    common = F.explode(_subsets(F.col("gaps"), max_edits)).alias("common")
+    shared = materialize(variants.select("key", common, "rank", F.size("gaps").alias("n_gaps")))
     earliest = shared.groupBy("key", "common", F.col("n_gaps").alias("n_earlier_gaps"))
     pairs = (
         shared.join(earliest.agg(F.min("rank").alias("earlier")), ["key", "common"])
@@ -158,23 +188,64 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     )
     others = lines.selectExpr("rank AS earlier", "line AS earlier_line")
     both = pairs.join(others, "earlier").join(lines, "rank")
-    close = _within_edits(F.col("line"), F.col("earlier_line"), max_edits)
+    close = within(F.col("line"), F.col("earlier_line"), max_edits)
     return both.where(close).select("line_id").distinct()
 
 
-def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``rank``, ``key`` and ``gaps`` of every way to delete up to ``max_edits`` characters.
+def _next_deletion(max_edits: int) -> tuple[Column, Callable[[Column], Column]]:
+    """The first place that ``gaps`` leave to delete at, and the gaps after a deletion at a place.
 
     Deletions go from left to right. A gap is the deletion's place in the variant, times
     ``max_edits``, plus the number of deletions before it at that place.
     """
-    line, gaps = F.col("line"), F.col("gaps")
+    gaps = F.col("gaps")
     last_gap = F.coalesce(F.try_element_at(gaps, F.lit(-1)), F.lit(-1))
     first_place = F.greatest(F.floor(last_gap / max_edits), F.lit(0)).cast("int")
 
     def with_gap(place: Column) -> Column:
         return F.array_append(gaps, F.greatest(place * max_edits, last_gap + 1))
 
+    return first_place, with_gap
+
+
+def _word_variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``rank``, ``key`` and ``gaps`` of every way to delete up to ``max_edits`` words.
+
+    A key is the exclusive or of the hashes of each word with its place.
+    """
+    line, place = F.col("line"), F.col("place")
+    first_place, with_gap = _next_deletion(max_edits)
+
+    def key(shift: int) -> Column:
+        return _xor(F.transform(line, lambda word, at: F.xxhash64(at - shift, word)))
+
+    no_gaps = F.array().cast("array<int>").alias("gaps")
+    level, keyed = lines.select("rank", words(line).alias("line"), no_gaps), []
+    for deleted in range(max_edits):
+        if deleted:
+            level = level.withColumn("place", F.explode(indexes(F.size(line))))
+            deletion = {"line": F.filter(line, lambda _, at: at != place), "gaps": with_gap(place)}
+            level = level.where(place >= first_place).withColumns(deletion)
+        keyed.append(level.select("rank", key(0).alias("key"), "gaps"))
+    # For the last deletion all words are moved one place left, and then put back one by one.
+    unshifted, shifted = F.xxhash64(place, "word"), F.xxhash64(place - 1, "word")
+    in_line = Window.partitionBy("rank", "gaps").orderBy("place")
+    so_far = in_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    put_back = F.bit_xor(unshifted.bitwiseXOR(shifted)).over(so_far)
+    last = (
+        level.withColumn("moved", key(1))
+        .select("rank", "gaps", "moved", F.posexplode(line).alias("place", "word"))
+        .withColumn("key", F.col("moved").bitwiseXOR(put_back).bitwiseXOR(unshifted))
+        .where(place >= first_place)
+        .select("rank", "key", with_gap(place).alias("gaps"))
+    )
+    return reduce(DataFrame.union, keyed, last)
+
+
+def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``rank``, ``key`` and ``gaps`` of every way to delete up to ``max_edits`` characters."""
+    line = F.col("line")
+    first_place, with_gap = _next_deletion(max_edits)
     level = lines.select("rank", "line", F.array().cast("array<int>").alias("gaps"))
     keyed = []
     for deleted in range(max_edits):
@@ -254,6 +325,27 @@ def _within_edits(one: Column, other: Column, max_edits: int) -> Column:
     return let(F.least(F.length(one), F.length(other)), from_shorter) >= 0
 
 
+def _within_word_edits(one: Column, other: Column, max_edits: int) -> Column:
+    """Whether two arrays are within the bound, by trying each edit at their first difference."""
+    if not max_edits:
+        return one == other
+
+    def edited(first: Column) -> Column:
+        def rest(line: Column, skipped: int) -> Column:
+            return F.slice(line, first + skipped, F.size(line))
+
+        rests = ((rest(one, a), rest(other, b)) for a, b in ((1, 1), (1, 0), (0, 1)))
+        return reduce(or_, (_within_word_edits(*pair, max_edits - 1) for pair in rests))
+
+    alike = F.zip_with(one, other, lambda a, b: a.eqNullSafe(b))
+    return let(F.greatest(F.array_position(alike, False), F.lit(1)).cast("int"), edited)
+
+
+def _slice(values: Column, start: Column, length: Column) -> Column:
+    """Like ``slice``, which would fail on the pieces of a line shorter than the bound."""
+    return F.slice(values, F.greatest(start, F.lit(1)), F.greatest(length, F.lit(0)))
+
+
 def _subsets(values: Column, max_size: int) -> Column:
     def chosen(mask: Column) -> Column:
         return F.filter(values, lambda _, place: F.getbit(mask, place) == 1)

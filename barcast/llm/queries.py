@@ -121,8 +121,8 @@ def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each text without the lines that are within one character edit of an earlier line."""
-    return dedup_lines(_texts(spark, sf_dir), max_edits=1)
+    """Each text without the lines within one character or one word edit of an earlier line."""
+    return dedup_lines(_texts(spark, sf_dir), max_edits=1, max_word_edits=1)
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

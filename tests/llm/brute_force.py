@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from functools import cache
 from itertools import combinations
 
 from tests.llm.corpus import lower_words, split_words
@@ -56,7 +57,7 @@ def jaccard_classes(rows: list[tuple], n_words: int, threshold: float) -> tuple[
     return expected, groups
 
 
-def _within(one: str, other: str, max_edits: int) -> bool:
+def _within(one: str | list, other: str | list, max_edits: int) -> bool:
     if abs(len(one) - len(other)) > max_edits:
         return False
     same = next((n for n, (a, b) in enumerate(zip(one, other)) if a != b), None)
@@ -66,12 +67,19 @@ def _within(one: str, other: str, max_edits: int) -> bool:
     return any(_within(one[same + a :], other[same + b :], max_edits - 1) for a, b in cuts)
 
 
-def deduplicated_lines(rows: list[tuple], max_edits: int) -> list[tuple]:
+def deduplicated_lines(rows: list[tuple], max_edits: int, max_word_edits: int = 0) -> list[tuple]:
+    words_of = cache(split_words)
+
+    def close(one: str, other: str) -> bool:
+        if max_word_edits and _within(words_of(one), words_of(other), max_word_edits):
+            return True
+        return _within(one, other, max_edits)
+
     earlier, expected = [], []
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         lines, kept = text.split("\n") if text else [], []
         for line in lines:
-            if not split_words(line) or not any(_within(line, e, max_edits) for e in earlier):
+            if not split_words(line) or not any(close(line, e) for e in earlier):
                 kept.append(line)
             if split_words(line):
                 earlier.append(line)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from barcast.llm import line_dedup
+from barcast.llm import line_dedup, queries
 from barcast.llm.line_dedup import dedup_lines
 from barcast.operators import joins
 from tests.llm.brute_force import deduplicated_lines
@@ -41,6 +41,33 @@ def test_two_edits_across_chunks_without_broadcasts(spark, monkeypatch):
     assert bag(dedup_lines(documents(spark, rows), 2)) == bag(deduplicated_lines(rows, 2))
 
 
+@pytest.mark.parametrize("bounds", [(1, 1), (0, 2)])
+def test_word_edits_equal_brute_force(spark, bounds):
+    draw, lines = random.Random(5), []
+    for length in [1, 2, 3, 4, 5, 8, 9, 40] * 3:
+        base = draw.choices(["ka", "lomi", "éé😀", "rentus"], k=length)
+        for _ in range(8):
+            own = list(base)
+            # Made-up rewordings.
+            for _ in range(draw.randint(0, 3)):
+                place = draw.choice([0, len(own), draw.randint(0, len(own))])
+                own[place : place + draw.randint(0, 1)] = prose(draw, draw.randint(0, 1)).split()
+            lines.append(draw.choice([" ", " ", "\t "]).join(own))
+    draw.shuffle(lines)
+    rows = [(n, "\n".join(lines[n : n + 4])) for n in range(0, len(lines), 4)] + odd_rows(9000, 50)
+    found = dedup_lines(documents(spark, rows), *bounds)
+    assert bag(found) == bag(deduplicated_lines(rows, *bounds))
+
+
+def test_the_query_removes_lines_one_word_from_an_earlier_one(spark, tmp_path):
+    long = prose(random.Random(4), 10_000)
+    lines = ["rain and wind came", "rain he wind came", "rain and came", "and rain came wind"]
+    lines += [f"{long} {long}", f"{long} between {long}", f"before {long} {long} after"]
+    documents(spark, enumerate(lines)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.line_dedup(spark, str(tmp_path))
+    assert bag(found, "doc_id", "n_removed") == bag(enumerate([0, 1, 1, 0, 0, 1, 0]))
+
+
 def test_a_shared_variant_is_not_enough_and_a_removed_line_still_counts(spark):
     rows = [(1, "abcdef\nfirst"), (2, "bacdef\nfirsts"), (3, "\nfirsts!\n")]
     expected = [(1, "abcdef\nfirst"), (2, "bacdef"), (3, "\n")]
