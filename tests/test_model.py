@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from barcast.model import matrices, network, per_series, registry
+from barcast.model import matrices, network, per_series, registry, shards
 from barcast.model.full_batch import FullBatch
 from barcast.model.matrices import sample_matrix
 from barcast.model.optimizer import Adam, TrainingOptions, shuffled_pass, summed_error
@@ -100,6 +100,14 @@ def test_bounded_shards_hold_every_sample_once_and_train_in_waves(spark):
     assert fit(dealt, QUICK).best_val_loss < labels.var() / 5
 
 
+@pytest.mark.parametrize("max_passes", [1, 4])
+def test_every_worker_has_a_task_of_its_own(spark, monkeypatch, max_passes):
+    monkeypatch.setattr(shards, "MAX_PASSES", max_passes)
+    dealt = _deal(wave_samples(spark, 400), workers=9, averaging_interval=20)
+    by_task = dealt.train_wave(1).select("shard").rdd.glom().collect()
+    assert by_task == [[(shard,)] for shard in range(9, 18)]
+
+
 def test_a_run_resumes_exactly_and_ignores_a_half_written_checkpoint(spark, tmp_path):
     samples, folder, seen = wave_samples(spark, 300), str(tmp_path), []
     unbroken = fit(_deal(samples, workers=3), QUICK)
