@@ -168,6 +168,21 @@ def test_symbols_of_any_length_take_the_steps_of_sequential_adam(spark, monkeypa
         assert model.val_loss == pytest.approx(min(losses), rel=1e-4) and model.val_loss < 0.05
 
 
+def test_a_further_chunk_of_a_long_symbol_adds_at_most_two_jobs(spark, monkeypatch):
+    samples = wave_samples(spark, 200).selectExpr("*", "'A' AS symbol", "record_no + 4 AS position")
+    sizes = spark.sql("SELECT 'A' AS symbol, 160 AS n_train, 20 AS n_val")
+    context = spark.sparkContext
+
+    def jobs(n_chunks: int) -> int:
+        monkeypatch.setattr(per_series, "CHUNK_SAMPLES", 180 // n_chunks)
+        context.setLocalProperty("spark.jobGroup.id", f"chunks-{n_chunks}")
+        fit_per_series(samples, sizes, replace(QUICK, epochs=1))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"chunks-{n_chunks}"))
+
+    assert 0 < jobs(4) - jobs(2) <= 2 * 2
+
+
 def test_a_saved_model_comes_back_unchanged_and_wrong_shapes_are_refused(spark, awkward, tmp_path):
     model = replace(Forecaster.from_row(awkward.models[0]), history_length=7)
     model.save(spark, str(tmp_path))
