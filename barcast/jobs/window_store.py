@@ -7,12 +7,13 @@ from barcast.jobs.bar_store import PERIOD_KEY, BarStore, touched_symbols
 from barcast.operators.bars import BAR_KEY, is_clean
 from barcast.operators.joins import Lookup
 from barcast.operators.ranking import with_positions
-from barcast.operators.windows import with_histories
+from barcast.operators.windows import with_histories_by
 from barcast.runtime import together
 from barcast.schema import HISTORY_LENGTH, MEASURES, SAMPLE_COLUMNS, SERIES
-from barcast.sources.keyed_table import KeyedTable
+from barcast.sources.keyed_table import FOLDER, KeyedTable
 
 _WINDOW_KEY = ("period", *BAR_KEY)
+_WINDOW_COLUMNS = (*_WINDOW_KEY, *SAMPLE_COLUMNS, FOLDER)
 
 
 class WindowStore:
@@ -27,7 +28,7 @@ class WindowStore:
         self.length = history_length
         self.bars = BarStore(spark, f"{folder}/bars", "week")
         self.weeks = KeyedTable(spark, f"{folder}/weeks", PERIOD_KEY)
-        self.windows = KeyedTable(spark, f"{folder}/windows", _WINDOW_KEY, by_date=True)
+        self.windows = KeyedTable(spark, f"{folder}/windows", _WINDOW_KEY, by_date=True, wide=True)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("period")
@@ -39,8 +40,9 @@ class WindowStore:
     def update(self, feed: DataFrame) -> int:
         """Take in newly received messages and return the number of the resulting version."""
         touched = self.bars.update(feed)
-        weeks = self.bars.read_periods(touched).groupBy(*PERIOD_KEY)
-        counts = weeks.agg(F.count_if(is_clean()).alias("n_bars"))
+        weeks = self.bars.table.read_near(touched).groupBy(*PERIOD_KEY)
+        counted = weeks.agg(F.count_if(is_clean()).alias("n_bars"))
+        counts = counted.join(touched.table, list(PERIOD_KEY), "semi")
         if self.windows.exists():
             self.weeks.merge(counts)
             self._repair(self._weeks_near(touched))
@@ -50,8 +52,13 @@ class WindowStore:
 
     def _build(self) -> None:
         bars = self.bars.table.read().where(is_clean()).select(*_WINDOW_KEY, *MEASURES)
-        windows = with_histories(with_positions(bars, SERIES, ["ts"]), self.length)
-        self.windows.merge(windows.select(*_WINDOW_KEY, *SAMPLE_COLUMNS))
+        windows = self._windowed(with_positions(bars, SERIES, ["ts"]), *MEASURES)
+        self.windows.merge(windows.select(*_WINDOW_COLUMNS))
+
+    def _windowed(self, numbered: DataFrame, *measures: str) -> DataFrame:
+        """Windows in the order of their folders, so that they are written as they are made."""
+        filed = self.windows.with_folders(numbered)
+        return with_histories_by(filed, FOLDER, self.length, measures=measures)
 
     def _weeks_near(self, touched: Lookup) -> Lookup:
         """The touched weeks, and enough weeks on both sides of them to hold a history each."""
@@ -82,10 +89,10 @@ class WindowStore:
         last_touch = "if(ts >= first_ts, least(ts, last_ts), touched_before) AS last_touch"
         bars = self.bars.read_periods(nearby).selectExpr(*_WINDOW_KEY, *MEASURES, last_touch)
         numbered = with_positions(bars.where(is_clean()), SERIES, ["ts"])
-        windows = with_histories(numbered, self.length, measures=[*MEASURES, "ts"])
-        rewritten = windows.where("last_touch >= past_ts[0]").select(*_WINDOW_KEY, *SAMPLE_COLUMNS)
-        withdrawn = bars.where(~is_clean()).where("last_touch = ts")
+        windows = self._windowed(numbered, *MEASURES, "ts")
+        rewritten = windows.where("last_touch >= get(past_ts, 0)").select(*_WINDOW_COLUMNS)
+        flawed = nearby.attach(self.bars.table.read_near(nearby).where(~is_clean()))
+        withdrawn = flawed.selectExpr(*_WINDOW_KEY, last_touch).where("last_touch = ts")
         too_early = numbered.where(f"position < {self.length} AND last_touch IS NOT NULL")
         gone = withdrawn.select(*_WINDOW_KEY).unionByName(too_early.select(*_WINDOW_KEY))
-        changes = rewritten.unionByName(gone, allowMissingColumns=True)
-        self.windows.merge(changes, delete_where="close IS NULL")
+        self.windows.merge(rewritten, deleted=gone)

@@ -1,7 +1,10 @@
 """Small DataFrames and files for tests."""
 
 import datetime as dt
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -67,3 +70,11 @@ def stored_examples(folder: str | Path) -> list[dict]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def moved_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that the plan shuffles, broadcasts or sorts."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) (?:\w*Exchange|Sort)\b.*\n(.*)", plan.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
