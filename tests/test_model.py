@@ -1,6 +1,7 @@
 """The network, the trainer and saved models."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from barcast.model.shards import SampleShards, default_workers, subset_counts, u
 from barcast.model.trainer import fit
 from barcast.operators.requests import answer_requests, valid_requests
 from barcast.operators.samples import RECORD_KEY
+from barcast.runtime import shared_folder
 from barcast.sources.tables import load_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import plan_of, wave_samples
@@ -108,6 +110,17 @@ def test_every_worker_has_a_task_of_its_own(spark, monkeypatch, max_passes):
     assert by_task == [[(shard,)] for shard in range(9, 18)]
 
 
+def test_shards_kept_in_memory_write_nothing_and_give_the_same_weights(spark):
+    samples, options = wave_samples(spark, 200), replace(QUICK, epochs=2, workers=3)
+    expected = fit(_deal(samples, workers=3), options).best_weights
+    written = set(Path(shared_folder(spark)).rglob("*"))
+    held = SampleShards.deal(samples, RECORD_KEY, subset_counts(samples), options, stored=False)
+    assert (fit(held, options).best_weights == expected).all()
+    assert set(Path(shared_folder(spark)).rglob("*")) == written
+    held.release()
+    assert not held.table.storageLevel.useMemory
+
+
 def test_a_run_resumes_exactly_and_ignores_a_half_written_checkpoint(spark, tmp_path):
     samples, folder, seen = wave_samples(spark, 300), str(tmp_path), []
     unbroken = fit(_deal(samples, workers=3), QUICK)
