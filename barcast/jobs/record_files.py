@@ -12,6 +12,7 @@ from barcast.schema import SUBSETS
 from barcast.sources.record_frames import FRAME_OVERHEAD
 from barcast.sources.record_sink import write_payloads
 from barcast.sources.record_source import list_record_files, read_payloads
+from barcast.sources.task_files import can_write_at_offsets
 from barcast.sources.versions import Versions
 
 _SHARD_NAME = r"(.*)-(\d+)-of-\d+"
@@ -28,7 +29,8 @@ def reshard(
     spark = files.sparkSession
     records = read_payloads(files.where(F.col("subset").isin(*subsets))).where("record_no > 0")
     with Versions(spark, output).draft() as version:
-        write_payloads(records, version.path, "subset", subsets, shards)
+        at_offsets = can_write_at_offsets(spark, version.path)
+        write_payloads(records, version.path, "subset", subsets, shards, at_offsets)
 
     written = list_record_files(spark, version.path).selectExpr(
         "*",
