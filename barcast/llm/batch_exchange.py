@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.batches import owners_of
+from barcast.llm.batches import Entries, owners_of, tally
+from barcast.llm.bigram_table import PACK_SCHEMA, in_bulk, keys_of, pack, sides_of
 from barcast.llm.word_classes import (
     BOUNDARY,
     MIN_GAIN,
@@ -49,12 +50,15 @@ def cluster_units(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class and the class bigrams, from a stored ``count`` per ``left`` and ``right``.
 
+    The counts may be plain rows or the packs of ``bigram_table``.
+
     A sweep offers every unit every class, until none moves or ``max_sweeps`` are done. Units should
     be numbered by falling frequency, which gives a better start.
     """
     ship_package(bigrams.sparkSession)
-    classes, pairs = _seed(bigrams, n_units, n_classes, max_sweeps)
-    batches = _neighbours(bigrams)
+    table, n_bigrams = _among_first_units(bigrams, min(_SEED_UNITS + 1, n_units))
+    classes, pairs = _seed(table, n_units, n_classes, max_sweeps)
+    batches = _neighbours(bigrams, n_bigrams)
     for _ in range(max_sweeps):
         start = classes
         for batch in batches:
@@ -64,31 +68,45 @@ def cluster_units(
     return classes, pairs
 
 
+def _among_first_units(bigrams: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """The counts between ``size`` units, whose last stands for the rest; the number of bigrams."""
+
+    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+        for keys, counts in in_bulk([batch]):
+            left, right = (np.minimum(side, size - 1) for side in sides_of(keys))
+            yield left * size + right, counts
+            yield np.array([size * size]), len(keys)
+
+    cells = tally(bigrams, entries, size * size + 1)
+    return cells[:-1].reshape(size, size), int(cells[-1])
+
+
 def _seed(
-    bigrams: DataFrame, n_units: int, n_classes: int, max_sweeps: int
+    table: np.ndarray, n_units: int, n_classes: int, max_sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Classes to start from, and their bigrams: the first units clustered, the rest as one."""
-    last = min(_SEED_UNITS, n_units - 1)
-    sides = [F.least(side, F.lit(last)).alias(side) for side in ("left", "right")]
-    cells = bigrams.groupBy(*sides).agg(F.sum("count")).toArrow()
-    left, right, counts = (column.to_numpy() for column in cells.columns)
-    table = np.zeros((last + 1, last + 1))
-    table[left, right] = counts
     classes = exchange_clustering(table, n_classes, max_sweeps)
-    padded = np.pad(classes.astype(np.min_scalar_type(n_classes)), (0, n_units - last - 1), "edge")
+    narrow = classes.astype(np.min_scalar_type(n_classes))
+    padded = np.pad(narrow, (0, n_units - len(table)), "edge")
     return padded, class_bigrams(table, classes, n_classes)
 
 
-def _neighbours(bigrams: DataFrame) -> list[DataFrame]:
+def _neighbours(bigrams: DataFrame, n_bigrams: int) -> list[DataFrame]:
     """For each batch of units, a stored table of its blocks."""
     spark = bigrams.sparkSession
-    per_batch = math.ceil(2 * bigrams.count() / (_BATCHES * _TASK_NEIGHBOURS))
+    per_batch = math.ceil(2 * n_bigrams / (_BATCHES * _TASK_NEIGHBOURS))
     n_tasks = _BATCHES * max(per_batch, 1)
-    both_ways = bigrams.selectExpr(
-        "stack(2, `left`, false, `right`, `right`, true, `left`) AS (unit, is_before, other)",
-        "count",
-    )
-    dealt = both_ways.where(F.col("unit") != BOUNDARY).repartitionById(n_tasks, F.col("unit"))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A unit has two runs of neighbours; a key here holds the run and the neighbour."""
+        for keys, counts in in_bulk(batches):
+            left, right = sides_of(keys)
+            for is_before, (units, others) in enumerate([(left, right), (right, left)]):
+                moves = units != BOUNDARY
+                by_run = keys_of(2 * units + is_before, others)
+                yield pack(by_run[moves], counts[moves], units[moves] % n_tasks)
+
+    dealt = bigrams.mapInArrow(both_ways, PACK_SCHEMA).repartitionById(n_tasks, "part")
     blocks = dealt.mapInArrow(
         _pack, "units binary, sizes binary, others binary, counts binary, batch long"
     )
@@ -99,19 +117,20 @@ def _neighbours(bigrams: DataFrame) -> list[DataFrame]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (received := list(batches)):
-        return
-    owners, is_before, others, counts = (c.to_numpy() for c in pa.Table.from_batches(received))
-    runs = 2 * owners.astype(np.int64) + is_before
-    order = np.argsort(runs)
-    starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
-    for rows in np.split(order, starts[_BLOCK_UNITS::_BLOCK_UNITS]):
-        units, places = np.unique(owners[rows], return_inverse=True)
-        sizes = np.bincount(2 * places + is_before[rows], minlength=2 * len(units))
-        narrow = counts[rows].astype(np.min_scalar_type(counts[rows].max()))
-        block = _Block(units, sizes.astype(np.int32), others[rows], narrow)
-        packed = {name: [part.tobytes()] for name, part in block._asdict().items()}
-        yield pa.record_batch(packed | {"batch": [int(units[0]) % _BATCHES]})
+    for keys, counts in in_bulk(batches, math.inf):
+        # Sorting each run with its row's number is several times faster than an indirect sort.
+        ordered = np.sort(keys_of(keys >> 32, np.arange(len(keys))))
+        starts = np.flatnonzero(np.diff(ordered >> 33, prepend=-1))
+        for part in np.split(ordered, starts[_BLOCK_UNITS::_BLOCK_UNITS]):
+            runs, rows = sides_of(part)
+            is_first = np.diff(runs >> 1, prepend=-1) != 0
+            units, places = runs[is_first] >> 1, np.cumsum(is_first) - 1
+            sizes = np.bincount(2 * places + (runs & 1), minlength=2 * len(units))
+            numbers = (own.astype(np.int32) for own in (units, sizes, sides_of(keys[rows])[1]))
+            own = counts[rows]
+            block = _Block(*numbers, own.astype(np.min_scalar_type(own.max())))
+            packed = {name: [values.tobytes()] for name, values in block._asdict().items()}
+            yield pa.record_batch(packed | {"batch": [int(units[0]) % _BATCHES]})
 
 
 def _exchange(

@@ -33,6 +33,15 @@ from barcast.llm.batches import (
     struct_array,
     valid_text,
 )
+from barcast.llm.bigram_table import (
+    PACK_SCHEMA,
+    PART_BIGRAMS,
+    keys_of,
+    pack_by_hash,
+    pack_rows,
+    sides_of,
+    sum_packs,
+)
 from barcast.llm.rows import in_stages, transient_shuffles, with_fields
 from barcast.llm.word_classes import BOUNDARY
 from barcast.runtime import materialize, materialize_observed, scratch_scope, ship_package
@@ -128,8 +137,11 @@ class ClassModel:
             is_listed = F.col("count") >= int(counts[-1]) if len(words) > 1 else F.lit(False)
             is_further = is_single & ~is_listed
             further = _with_units(vocabulary.where(is_further), first=len(words))
+            n_parts = 1 + seen["n_tokens"] // PART_BIGRAMS
             with scratch_scope(docs.sparkSession):
-                bigrams = in_stages(docs.sparkSession, lambda: _bigrams(texts, singles, further))
+                bigrams = in_stages(
+                    docs.sparkSession, lambda: _bigrams(texts, singles, further, n_parts)
+                )
                 classes, pairs = cluster_units(bigrams, lexicon.n_units, n_classes, max_sweeps)
             others = vocabulary.where(~is_further).withColumn("unit", F.lit(-1))
             vocabulary = materialize(_with_classes(others.union(further), singles, classes))
@@ -275,46 +287,64 @@ def _with_units(words: DataFrame, first: int) -> DataFrame:
     return stored.select("word", "count", unit.cast("int").alias("unit"))
 
 
-def _bigrams(texts: DataFrame, lexicon: Lexicon, further: DataFrame) -> DataFrame:
-    """The ``count`` per ``left`` and ``right`` unit; ``further`` has the singles not listed."""
-    partial = _partial_bigrams(texts, lexicon, pending=False)
+def _bigrams(texts: DataFrame, lexicon: Lexicon, further: DataFrame, n_parts: int) -> DataFrame:
+    """Packs with the count of each pair of units; ``further`` has the singles not listed."""
+    partial = _decided_bigrams(texts, lexicon, n_parts)
     if not lexicon.has_all_singles:
-        pending = _partial_bigrams(texts, lexicon, pending=True)
+        pending = _pending_bigrams(texts, lexicon)
         for side in "left", "right":
             pending, word = materialize(pending), F.col(f"{side}_word")
             units = further.select("word", "unit")
             joined = pending.where(word.isNotNull()).join(units, word == F.col("word"), "left")
             joined = joined.withColumn(side, F.coalesce("unit", side)).select(pending.columns)
             pending = pending.where(word.isNull()).union(joined)
-        partial = partial.union(pending.select(partial.columns))
-    return partial.groupBy("left", "right").agg(F.sum("count").alias("count"))
+        partial = partial.union(pack_rows(pending, n_parts))
+    return sum_packs(partial, n_parts)
+
+
+def _decided_bigrams(texts: DataFrame, lexicon: Lexicon, n_parts: int) -> DataFrame:
+    """Packed counts per chunk of the bigrams whose units the lexicon decides."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, codes, _), units, is_open in _looked_up(batches, lexicon):
+            own, decided = units[codes], ~is_open[codes]
+            keys = keys_of(np.roll(own, 1), own)[decided & np.roll(decided, 1)]
+            yield pack_by_hash(*np.unique(keys, return_counts=True), n_parts)
+
+    return texts.mapInArrow(count, PACK_SCHEMA)
 
 
-def _partial_bigrams(texts: DataFrame, lexicon: Lexicon, pending: bool) -> DataFrame:
-    """Counts per chunk of the bigrams whose units the lexicon decides, or of the ``pending`` rest.
+def _pending_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Counts per chunk of the other bigrams.
 
     An undecided side has its word, and its spelling group for the case that it isn't single.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                distinct, codes, _ = _tokens(chunk)
-                places, units = lexicon.look_up(distinct)
-                is_open = (places < 0) & (not lexicon.has_all_singles)
-                before = np.roll(codes, 1).astype(np.int64)
-                wanted = (is_open[before] | is_open[codes]) == pending
-                keys, counts = np.unique((before << 32 | codes)[wanted], return_counts=True)
-                sides = {"left": keys >> 32, "right": keys & 0xFFFFFFFF}
-                found = {side: units[own].astype(np.int32) for side, own in sides.items()}
-                found["count"] = counts
-                if pending:
-                    for side, own in sides.items():
-                        found[f"{side}_word"] = distinct.take(pa.array(own, mask=~is_open[own]))
-                yield pa.record_batch(found)
-
-    spelled = ", left_word string, right_word string" if pending else ""
-    return texts.mapInArrow(count, f"left int, right int, count long{spelled}")
+        for (distinct, codes, _), units, is_open in _looked_up(batches, lexicon):
+            before = np.roll(codes, 1)
+            wanted = is_open[before] | is_open[codes]
+            keys, counts = np.unique(keys_of(before, codes)[wanted], return_counts=True)
+            sides = dict(zip(("left", "right"), sides_of(keys)))
+            found = {side: units[own].astype(np.int32) for side, own in sides.items()}
+            found["count"] = counts
+            for side, own in sides.items():
+                found[f"{side}_word"] = distinct.take(pa.array(own, mask=~is_open[own]))
+            yield pa.record_batch(found)
+
+    schema = "left int, right int, count long, left_word string, right_word string"
+    return texts.mapInArrow(count, schema)
+
+
+def _looked_up(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon
+) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
+    """Per chunk, its tokens, and each distinct word's unit and whether that is still open."""
+    for batch in batches:
+        for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            tokens = _tokens(chunk)
+            places, units = lexicon.look_up(tokens.distinct)
+            yield tokens, units, (places < 0) & (not lexicon.has_all_singles)
 
 
 def _with_classes(words: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> DataFrame:

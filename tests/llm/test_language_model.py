@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barcast.llm import batch_exchange
+from barcast.llm import batch_exchange, bigram_table
 from barcast.llm.language_model import END, ClassModel
 from barcast.llm.word_classes import BOUNDARY, class_bigrams, exchange_clustering
+from barcast.runtime import ship_package
 from tests.llm.corpus import documents, lower_words, odd_rows, vocabulary, with_clashing_columns
 
 PARTS = [sorted(set(vocabulary(syllables, 12))) for syllables in ("ta te", "mo mu", "ri ra")]
@@ -59,6 +60,19 @@ def test_batches_of_moves_end_where_no_single_exchange_improves(spark, monkeypat
             assert likelihood(bigrams, moved, 5) <= likelihood(bigrams, classes, 5) + 1e-5
 
 
+def test_bigrams_are_summed_exactly_in_a_few_packs(spark):
+    rows = spark.range(60_000, numPartitions=4).selectExpr(
+        "int(id % 101) AS left", "int(2147483647 - id % 199) AS right", "id * id AS count"
+    )
+    ship_package(spark)
+    packs = bigram_table.pack_rows(rows, n_parts=3)
+    assert packs.count() == 4 * 3
+    summed = bigram_table.sum_packs(packs, 3).toArrow()
+    ((keys, counts),) = bigram_table.in_bulk(summed.to_batches())
+    expected = rows.groupBy("left", "right").sum("count").collect()
+    assert sorted(zip(*bigram_table.sides_of(keys), counts)) == sorted(map(tuple, expected))
+
+
 @pytest.mark.parametrize("broadcast_words", [1100, 10_000])
 def test_thousands_of_words_spelled_alike_are_placed_by_their_contexts(spark, broadcast_words):
     nouns, verbs = ([f"ka{n}o" for n in range(start, 3000, 2)] for start in (0, 1))
