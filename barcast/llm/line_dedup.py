@@ -7,7 +7,8 @@ Only built-in functions run on the executors.
 
 Two exact reductions keep that affordable. Equal lines are represented by the earliest of them. And
 k edits leave one of k + 1 pieces of a line intact, so a line that shares no piece with another line
-has no partner and needn't emit its variants.
+has no partner and needn't emit its variants. One character edit even leaves all pieces but one
+intact, however many there are, which rules out most of the remaining lines.
 """
 
 from collections.abc import Callable
@@ -32,6 +33,7 @@ from barcast.operators.joins import attach
 from barcast.runtime import materialize, task_count
 
 _CHUNK = 128
+_FINE_PIECES = 6
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, max_word_edits: int = 0) -> DataFrame:
@@ -146,7 +148,25 @@ def _with_texts(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(ordered.drop("place").withColumn("rank", F.monotonically_increasing_id()))
 
 
+def _alike_but_for_a_piece(lines: DataFrame) -> DataFrame:
+    """The lines that agree with another before and after one of ``_FINE_PIECES`` pieces.
+
+    Pieces are cut by the length of the shorter line, which is a line's own or one less.
+    """
+    hashes = []
+    for length in F.col("length"), F.col("length") - 1:
+        cuts = [(length * n / _FINE_PIECES).cast("int") for n in range(_FINE_PIECES + 1)]
+        for piece, (start, end) in enumerate(pairwise(cuts)):
+            around = F.left("line", start), F.right("line", cuts[-1] - end)
+            hashes.append(F.xxhash64(length, F.lit(piece), *around))
+    measured = lines.withColumn("length", F.length("line").cast("long"))
+    hashed = materialize(measured.select("line_id", F.array(*hashes).alias("pieces")))
+    return materialize(lines.join(_sharing_a_piece(hashed), "line_id", "semi"))
+
+
 def _copies_by_character(lines: DataFrame, max_edits: int) -> DataFrame:
+    if max_edits == 1:
+        lines = _alike_but_for_a_piece(lines)
     variants = _variants(lines.repartition(task_count(lines.sparkSession), "rank"), max_edits)
     # The lines are distinct, so only their length and the alphabet bound those with one variant.
     same_key = Window.partitionBy("key")

@@ -34,6 +34,20 @@ def test_equals_brute_force(spark, max_edits):
     assert bag(found) == bag(deduplicated_lines(rows, max_edits))
 
 
+def test_lines_that_only_share_a_half_emit_no_character_variants(spark, monkeypatch):
+    spelled_out, variants = [], line_dedup._variants
+
+    def watched_variants(lines, max_edits):
+        spelled_out.extend(row.line for row in lines.collect())
+        return variants(lines, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_variants", watched_variants)
+    lines = ["x" * 40 + ending for ending in ("a" * 20, "a" * 19, "b" * 20, "c" * 20)]
+    found = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert dict(found.select("doc_id", "n_removed").collect()) == {0: 0, 1: 1, 2: 0, 3: 0}
+    assert sorted(spelled_out) == sorted(lines[:2])
+
+
 def test_two_edits_across_chunks_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CHUNK", 4)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
