@@ -24,11 +24,13 @@ from barcast.llm.word_classes import (
     move_gains,
 )
 from barcast.runtime import scratch_folder, ship_package
+from barcast.worker import tune_worker
 
 _BATCHES = 3
 _SEED_UNITS = 1024
 _TASK_NEIGHBOURS = 1 << 21
 _BLOCK_UNITS = 2048
+_BLOCK_NEIGHBOURS = 1 << 18
 
 
 class _Block(NamedTuple):
@@ -117,20 +119,43 @@ def _neighbours(bigrams: DataFrame, n_bigrams: int) -> list[DataFrame]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, counts in in_bulk(batches, math.inf):
-        # Sorting each run with its row's number is several times faster than an indirect sort.
-        ordered = np.sort(keys_of(keys >> 32, np.arange(len(keys))))
-        starts = np.flatnonzero(np.diff(ordered >> 33, prepend=-1))
-        for part in np.split(ordered, starts[_BLOCK_UNITS::_BLOCK_UNITS]):
-            runs, rows = sides_of(part)
-            is_first = np.diff(runs >> 1, prepend=-1) != 0
-            units, places = runs[is_first] >> 1, np.cumsum(is_first) - 1
-            sizes = np.bincount(2 * places + (runs & 1), minlength=2 * len(units))
-            numbers = (own.astype(np.int32) for own in (units, sizes, sides_of(keys[rows])[1]))
-            own = counts[rows]
-            block = _Block(*numbers, own.astype(np.min_scalar_type(own.max())))
-            packed = {name: [values.tobytes()] for name, values in block._asdict().items()}
-            yield pa.record_batch(packed | {"batch": [int(units[0]) % _BATCHES]})
+    narrowed = [
+        ((keys >> 32).astype(np.uint32), keys.astype(np.int32), _narrowest(counts))
+        for keys, counts in in_bulk(batches, _BLOCK_NEIGHBOURS)
+    ]
+    if not narrowed:
+        return
+    runs, others, counts = map(np.concatenate, zip(*narrowed))
+    del narrowed
+    # Sorting each run with its row's number is several times faster than an indirect sort.
+    ordered = np.left_shift(runs, 32, dtype=np.int64)
+    del runs
+    ordered |= np.arange(len(ordered), dtype=np.uint32)
+    ordered.sort()
+    for part in _whole_units(ordered):
+        runs, rows = sides_of(part)
+        units = np.unique(np.append(runs[:-1][runs[:-1] != runs[1:]], runs[-1]) >> 1)
+        ends = np.searchsorted(runs, (2 * units[:, None] + [1, 2]).ravel())
+        numbers = (own.astype(np.int32) for own in (units, np.diff(ends, prepend=0)))
+        block = _Block(*numbers, others[rows], _narrowest(counts[rows]))
+        packed = {name: [values.tobytes()] for name, values in block._asdict().items()}
+        yield pa.record_batch(packed | {"batch": [int(units[0]) % _BATCHES]})
+
+
+def _narrowest(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _whole_units(ordered: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut sorted keys between units, once a block has enough units or enough neighbours.
+
+    The first units are the most frequent, so by units alone one block would get most neighbours.
+    """
+    while len(ordered):
+        units = ordered[:_BLOCK_NEIGHBOURS] >> 33
+        last = units[np.diff(units, prepend=-1) != 0][:_BLOCK_UNITS][-1]
+        part, ordered = np.split(ordered, [np.searchsorted(ordered, (last + 1) << 33)])
+        yield part
 
 
 def _exchange(
@@ -160,6 +185,7 @@ def _gather(batch: DataFrame, compute: Callable, returns: str, *state) -> pa.Tab
     shared = batch.sparkSession.sparkContext.broadcast(state)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tune_worker()
         blocks = (_Block.read(**row) for part in parts for row in part.to_pylist())
         return compute(blocks, *shared.value)
 

@@ -7,11 +7,13 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.binary import run_together, sizes_of
 from barcast.llm.expressions import whole_text
 from barcast.runtime import ship_package
 
@@ -129,6 +131,34 @@ class Words(NamedTuple):
         return cls(encoded.dictionary, codes, np.bincount(owners, minlength=len(texts)))
 
 
+class WordIndex:
+    """Finds words in a long list of distinct ones, whose hash table is built only once."""
+
+    def __init__(self, listed: pa.Array):
+        hashes = pd.Index(_hash_of_ends(listed))
+        is_later = hashes.duplicated()
+        self._listed, self._hashes = listed, hashes[~is_later]
+        self._first, self._later = np.flatnonzero(~is_later), np.flatnonzero(is_later)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the list, or -1. Hashes only suggest one; the words are compared."""
+        words = words.cast(self._listed.type)
+        places = self._first[self._hashes.get_indexer(_hash_of_ends(words))]
+        places[np.asarray(pc.not_equal(self._listed.take(places), words))] = -1
+        later = pc.index_in(words, self._listed.take(self._later))
+        places[np.asarray(later.is_valid())] = self._later[later.drop_null().to_numpy()]
+        return places
+
+
+def _hash_of_ends(words: pa.Array) -> np.ndarray:
+    """A hash of each word's size and its first and last eight bytes."""
+    sizes, data = sizes_of(words), run_together(words).to_pybytes()
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    starts, unused = offsets_of(sizes)[:-1], (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    first, last = eights[starts] << unused, eights[starts + np.maximum(sizes - 8, 0)] << unused
+    return scramble(first + sizes.astype(np.uint64)) ^ last
+
+
 def folded_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' characters in a row, and how many entries each text has.
 

@@ -14,6 +14,7 @@ the counts, units and classes of the rest stay in tables and are joined, with th
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from barcast.llm.batch_exchange import cluster_units
 from barcast.llm.batches import (
+    WordIndex,
     Words,
     chunks,
     list_array,
@@ -42,15 +44,18 @@ from barcast.llm.bigram_table import (
     sides_of,
     sum_packs,
 )
-from barcast.llm.rows import in_stages, transient_shuffles, with_fields
+from barcast.llm.rows import in_stages, small_batches, transient_shuffles, with_fields
 from barcast.llm.word_classes import BOUNDARY
 from barcast.runtime import materialize, materialize_observed, scratch_scope, ship_package
+from barcast.worker import tune_worker
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
 
-# Looking up a chunk's words costs a pass over the lexicon, which larger chunks repay.
+# A chunk's repeated words and bigrams are looked up and sent on only once, which large ones repay.
 _CHUNK_BYTES = 4 << 20
+# Just under two chunks, so that a batch doesn't end in a tiny third one.
+_BATCH_BYTES = 15 << 19
 
 
 @dataclass(frozen=True)
@@ -80,12 +85,18 @@ class Lexicon:
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place in the lexicon and its unit, or else -1 and its spelling group's."""
-        places = pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
+        places = self._index.places(words)
+        is_grouped = (places < 0) | (places >= self.n_single)
+        units, words = places.copy(), words.filter(is_grouped)
         ends = pc.utf8_slice_codeunits(words, 0, 2), pc.utf8_slice_codeunits(words, -1)
         shapes = pc.binary_join_element_wise(*ends, pa.scalar("", words.type)).dictionary_encode()
         groups = [xxh3_64_intdigest(s.encode()) % self.n_groups for s in shapes.dictionary.tolist()]
-        grouped = self.n_single + np.array(groups, np.int32)[shapes.indices.to_numpy()]
-        return places, np.where((places >= 0) & (places < self.n_single), places, grouped)
+        units[is_grouped] = self.n_single + np.array(groups, np.int32)[shapes.indices.to_numpy()]
+        return places, units
+
+    @cached_property
+    def _index(self) -> WordIndex:
+        return WordIndex(self.words)
 
 
 @dataclass(frozen=True)
@@ -123,7 +134,7 @@ class ClassModel:
         ship_package(docs.sparkSession)
         texts = docs.select(valid_text())
         is_single = (F.col("count") >= min_count) & (F.col("word") != END)
-        with transient_shuffles(docs.sparkSession):
+        with transient_shuffles(docs.sparkSession), small_batches(docs.sparkSession, _BATCH_BYTES):
             partial = texts.mapInArrow(_token_counts, "word string, count long")
             vocabulary, seen = materialize_observed(
                 partial.groupBy("word").agg(F.sum("count").alias("count")),
@@ -171,7 +182,8 @@ class ClassModel:
         scorer = _Scorer(self.lexicon, self.classes, self.log_transitions - self.log_class_sizes)
         summed = per_text(docs.sparkSession, scorer, scorer.RETURNS, _CHUNK_BYTES)
         rows = with_fields(docs.select("doc_id", "text"), summed).drop("text")
-        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        with small_batches(docs.sparkSession, _BATCH_BYTES):
+            rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = self._rare_terms(rows, scorer.class_terms)
         both = rows.drop("rare_words").join(rare, "row", "left").fillna(0, rare.columns)
         numerators = F.col("frequent") + F.col("rare")
@@ -246,7 +258,10 @@ class _Scorer:
 
 def _tokens(texts: pa.Array) -> Words:
     """Each text's words and its end. Rolled by one place, every text thus starts after an end."""
+    tune_worker()
     distinct, codes, per_text = Words.of(texts)
+    # Arrow would keep the memory that splitting took, where NumPy and later tasks can't use it.
+    pa.default_memory_pool().release_unused()
     ended = np.insert(codes, np.cumsum(per_text), len(distinct))
     return Words(pa.concat_arrays([distinct, pa.array([END], distinct.type)]), ended, per_text + 1)
 
@@ -289,51 +304,69 @@ def _with_units(words: DataFrame, first: int) -> DataFrame:
 
 def _bigrams(texts: DataFrame, lexicon: Lexicon, further: DataFrame, n_parts: int) -> DataFrame:
     """Packs with the count of each pair of units; ``further`` has the singles not listed."""
-    partial = _decided_bigrams(texts, lexicon, n_parts)
-    if not lexicon.has_all_singles:
-        pending = _pending_bigrams(texts, lexicon)
-        for side in "left", "right":
-            pending, word = materialize(pending), F.col(f"{side}_word")
-            units = further.select("word", "unit")
-            joined = pending.where(word.isNotNull()).join(units, word == F.col("word"), "left")
-            joined = joined.withColumn(side, F.coalesce("unit", side)).select(pending.columns)
-            pending = pending.where(word.isNull()).union(joined)
-        partial = partial.union(pack_rows(pending, n_parts))
-    return sum_packs(partial, n_parts)
-
-
-def _decided_bigrams(texts: DataFrame, lexicon: Lexicon, n_parts: int) -> DataFrame:
-    """Packed counts per chunk of the bigrams whose units the lexicon decides."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, codes, _), units, is_open in _looked_up(batches, lexicon):
-            own, decided = units[codes], ~is_open[codes]
-            keys = keys_of(np.roll(own, 1), own)[decided & np.roll(decided, 1)]
-            yield pack_by_hash(*np.unique(keys, return_counts=True), n_parts)
+    counted = _chunk_bigrams(texts, lexicon, n_parts)
+    packed = "part", "keys", "counts"
+    if lexicon.has_all_singles:
+        return sum_packs(counted.select(*packed), n_parts)
+    counted = materialize(counted.withColumn("chunk", F.monotonically_increasing_id()))
+    decided = counted.where("part IS NOT NULL").select(*packed)
+    return sum_packs(decided.union(_settled(counted, further, lexicon.n_units, n_parts)), n_parts)
 
-    return texts.mapInArrow(count, PACK_SCHEMA)
 
+def _chunk_bigrams(texts: DataFrame, lexicon: Lexicon, n_parts: int) -> DataFrame:
+    """Per chunk, packs of the bigrams whose units the lexicon decides, and one row of the others.
 
-def _pending_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Counts per chunk of the other bigrams.
-
-    An undecided side has its word, and its spelling group for the case that it isn't single.
+    That row lists the undecided ``words``, and their spelling ``groups`` for the case that they
+    aren't single. Its keys number these words on from the last unit.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (distinct, codes, _), units, is_open in _looked_up(batches, lexicon):
-            before = np.roll(codes, 1)
-            wanted = is_open[before] | is_open[codes]
-            keys, counts = np.unique(keys_of(before, codes)[wanted], return_counts=True)
-            sides = dict(zip(("left", "right"), sides_of(keys)))
-            found = {side: units[own].astype(np.int32) for side, own in sides.items()}
-            found["count"] = counts
-            for side, own in sides.items():
-                found[f"{side}_word"] = distinct.take(pa.array(own, mask=~is_open[own]))
-            yield pa.record_batch(found)
-
-    schema = "left int, right int, count long, left_word string, right_word string"
-    return texts.mapInArrow(count, schema)
+            own = np.where(is_open, lexicon.n_units + np.cumsum(is_open) - 1, units)[codes]
+            keys, counts = np.unique(keys_of(np.roll(own, 1), own), return_counts=True)
+            waits = np.maximum(*sides_of(keys)) >= lexicon.n_units
+            packs = pack_by_hash(keys[~waits], counts[~waits], n_parts)
+            pending = {
+                "open_keys": [keys[waits].tobytes()],
+                "open_counts": [counts[waits].tobytes()],
+                "groups": [units[is_open].astype(np.int32).tobytes()],
+                "words": pa.ListArray.from_arrays([0, is_open.sum()], distinct.filter(is_open)),
+            }
+            both = pa.table(packs), pa.table(pending).slice(0, int(waits.any()))
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+    added = "open_keys binary, open_counts binary, groups binary, words array<string>"
+    return texts.mapInArrow(count, f"{PACK_SCHEMA}, {added}")
+
+
+def _settled(counted: DataFrame, further: DataFrame, n_units: int, n_parts: int) -> DataFrame:
+    """Packs of the undecided bigrams. A word is joined once per chunk, not once per bigram."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts, groups, singles in zip(*batch.columns):
+                units = np.frombuffer(groups.as_buffer(), np.int32).copy()
+                if singles.is_valid:
+                    places, own = singles.values.flatten()
+                    units[places.to_numpy()] = own.to_numpy()
+                keys, counts = (np.frombuffer(v.as_buffer(), np.int64) for v in (keys, counts))
+                sides = np.stack(sides_of(keys))
+                is_open = sides >= n_units
+                sides[is_open] = units[sides[is_open] - n_units]
+                yield pack_by_hash(keys_of(*sides), counts, n_parts)
+
+    found = (
+        counted.select("chunk", F.posexplode("words").alias("place", "word"))
+        .join(further, "word")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("place", "unit")).alias("singles"))
+    )
+    return (
+        counted.where("groups IS NOT NULL")
+        .join(found, "chunk", "left")
+        .select("open_keys", "open_counts", "groups", "singles")
+        .mapInArrow(settle, PACK_SCHEMA)
+    )
 
 
 def _looked_up(

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from barcast.llm import batch_exchange, bigram_table
-from barcast.llm.language_model import END, ClassModel
+from barcast.llm.language_model import END, ClassModel, Lexicon
 from barcast.llm.word_classes import BOUNDARY, class_bigrams, exchange_clustering
 from barcast.runtime import ship_package
 from tests.llm.corpus import documents, lower_words, odd_rows, vocabulary, with_clashing_columns
@@ -73,6 +74,56 @@ def test_bigrams_are_summed_exactly_in_a_few_packs(spark):
     assert sorted(zip(*bigram_table.sides_of(keys), counts)) == sorted(map(tuple, expected))
 
 
+def test_neighbours_of_frequent_units_are_packed_in_small_blocks_and_little_memory():
+    runs, others = np.divmod(np.random.default_rng(0).permutation(2_000_000), 5000)
+    keys, counts = bigram_table.keys_of(2 + runs, others), 1 + others % 300
+    packs = bigram_table.pack(keys, counts, np.arange(len(keys)) // 30_000)
+    tracemalloc.start()
+    packed = list(batch_exchange._pack([packs]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rows = pa.Table.from_batches(packed).drop_columns("batch").to_pylist()
+    blocks = [batch_exchange._Block.read(**row) for row in rows]
+    whole = batch_exchange._Block(*map(np.concatenate, zip(*blocks)))
+    assert whole.units.tolist() == list(range(1, 201)) and whole.sizes.tolist() == [5000] * 400
+    assert np.array_equal(whole.others, others[np.argsort(runs, kind="stable")])
+    assert np.array_equal(whole.counts, 1 + whole.others % 300)
+    assert max(len(block.others) for block in blocks) <= 300_000
+    assert peak < 1.5 * packs.nbytes
+
+
+def test_words_that_differ_only_in_their_middle_are_told_apart():
+    alike = [f"beginning{n}and-the-end" for n in range(4)]
+    listed = [END, "a", "a\0", *alike[:3], "école"]
+    lexicon = Lexicon(pa.array(listed), np.ones(len(listed), int), len(listed), 8)
+    asked = [*listed[::-1], *alike, "\0", "a\0\0", "ecole"]
+    places, _ = lexicon.look_up(pa.array(["skipped", *asked])[1:])
+    assert places.tolist() == [listed.index(word) if word in listed else -1 for word in asked]
+
+
+def test_joined_words_give_the_same_model_as_words_in_memory(spark):
+    docs = documents(spark, sentences(3, 40) + odd_rows()).repartition(3)
+    joined, held = (ClassModel.fit(docs, 6, broadcast_words=n, max_sweeps=1) for n in (9, 10_000))
+    assert not joined.lexicon.has_all_singles and held.lexicon.has_all_singles
+    assert np.array_equal(joined.classes, held.classes)
+    assert np.array_equal(joined.log_transitions, held.log_transitions)
+
+
+def test_fitting_reads_the_texts_twice_and_leaves_the_settings_as_they_were(spark):
+    reads, settings = spark.sparkContext.accumulator(0), spark.conf.getAll
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, sentences(1, 50))
+    ClassModel.fit(docs.mapInArrow(counted, docs.schema), 4, broadcast_words=5, max_sweeps=1)
+    assert reads.value == 2 * 50
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    assert spark.conf.get(limit, None) == settings.get(limit)
+
+
 @pytest.mark.parametrize("broadcast_words", [1100, 10_000])
 def test_thousands_of_words_spelled_alike_are_placed_by_their_contexts(spark, broadcast_words):
     nouns, verbs = ([f"ka{n}o" for n in range(start, 3000, 2)] for start in (0, 1))
