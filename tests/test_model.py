@@ -1,5 +1,7 @@
 """The network, the trainer and saved models."""
 
+import tracemalloc
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -53,6 +55,29 @@ def test_each_partial_derivative_matches_a_finite_difference():
         assert gradient[place] == pytest.approx((up - down) / 2e-6, rel=1e-5, abs=1e-6)
 
 
+def test_a_further_batch_reuses_the_work_arrays_and_finds_nothing_left_in_them():
+    weights = network.fresh_weights(0)
+    rows, other = np.random.default_rng(0).normal(size=(2, 32, 182)).astype(np.float32)
+    _, expected = network.error_gradient(weights, rows[:, :-1], rows[:, -1])
+    network.error_gradient(weights, other[:, :-1] * np.nan, other[:, -1])
+    tracemalloc.start()
+    _, gradient = network.error_gradient(weights, rows[:, :-1], rows[:, -1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(gradient, expected) and peak < 10 * weights.nbytes
+
+
+def test_threads_do_not_share_work_arrays():
+    weights, blocks = network.fresh_weights(0), np.random.default_rng(0).normal(size=(24, 32, 182))
+
+    def gradient(rows):
+        return network.error_gradient(weights, rows[:, :-1], rows[:, -1])[1]
+
+    with ThreadPoolExecutor(4) as pool:
+        together = list(pool.map(gradient, blocks))
+    assert np.array_equal(together, list(map(gradient, blocks)))
+
+
 def test_equal_inputs_give_equal_bits_wherever_they_lie():
     random = np.random.default_rng(0)
     model, row = Forecaster(random.normal(0, 0.3, network.N_WEIGHTS)), random.normal(size=181)
