@@ -70,6 +70,7 @@ def search_options(
     stored = materialize(samples)
     counts = required_counts(stored, "train", "val", "test")
     shards = SampleShards.deal(stored, RECORD_KEY, counts, base)
+    by_length = {length: shards.shortened(length) for length in history_lengths}
     trials = [
         replace(shards.settle(base), batch_size=batch_size, history_length=length)
         for batch_size, length in product(sorted(batch_sizes), sorted(history_lengths))
@@ -78,7 +79,8 @@ def search_options(
     def train(options: TrainingOptions) -> Progress:
         name = f"batch-{options.batch_size}-history-{options.history_length}"
         log = MetricLog(spark, f"{output}/logs/{name}")
-        return fit(shards, options, on_epoch=lambda progress: log.log_epoch(progress, counts))
+        own = by_length[options.history_length]
+        return fit(own, options, on_epoch=lambda progress: log.log_epoch(progress, counts))
 
     runs = dict(zip(trials, in_parallel(spark, train, trials)))
     chosen = min(trials, key=lambda options: runs[options].best_val_loss)
